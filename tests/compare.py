@@ -21,9 +21,11 @@ def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _norm(v):
+def _norm(v, date_column: bool = False):
     if v is None:
         return None
+    if date_column and isinstance(v, (pd.Timestamp, dt.datetime)):
+        return v.date()
     if isinstance(v, float) and math.isnan(v):
         return float("nan")
     if isinstance(v, pd.Timestamp):
@@ -41,9 +43,10 @@ def _norm(v):
     return v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
+def _rows(df: pd.DataFrame, date_columns: set[str]) -> list[tuple]:
+    flags = [c in date_columns for c in df.columns]
     df = df.astype(object).where(pd.notna(df), None)
-    return [tuple(_norm(v) for v in row) for row in df.itertuples(index=False)]
+    return [tuple(_norm(v, f) for v, f in zip(row, flags)) for row in df.itertuples(index=False)]
 
 
 def _key(row: tuple) -> tuple:
@@ -73,7 +76,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> Non
     """Assert equal column names and equal rows, order ignored."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = sorted(_rows(got), key=_key), sorted(_rows(expected), key=_key)
+    dates = {f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"}
+    g, e = sorted(_rows(got, dates), key=_key), sorted(_rows(expected, dates), key=_key)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for row_g, row_e in zip(g, e):
         assert all(_same(a, b, rel) for a, b in zip(row_g, row_e)), (row_g, row_e)
