@@ -18,8 +18,14 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers start from this environment; let them import the package.
+    paths = [REPO_ROOT, *filter(None, os.environ.get("PYTHONPATH", "").split(os.pathsep))]
+    os.environ["PYTHONPATH"] = os.pathsep.join(paths)
     scratch = tempfile.mkdtemp(prefix="pulsekit-tests-")
     session = (
         SparkSession.builder.master("local[4]")
