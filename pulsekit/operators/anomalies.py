@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.operators.joins import DEFAULT_BROADCAST_ROWS, sized_dimension, within_rows
 from pulsekit.operators.windows import GOLD_COLUMNS
 
 
@@ -20,26 +19,21 @@ def anomaly_log(flagged: DataFrame, logged_at: Column | None = None) -> DataFram
     return flagged.withColumn("logged_at", clock.cast("timestamp"))
 
 
-def timeline_positions(
-    df: DataFrame,
-    time_col: str,
-    tie_col: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def timeline_positions(df: DataFrame, time_col: str, tie_col: str) -> DataFrame:
     """Add ``position`` 1, 2, ... in order of ``time_col``, ties by ``tie_col``.
 
     Rows are numbered within each distinct time, and each time's offset is a
-    running total over the per-time counts.  Only that small per-time table
-    is ever ordered as a whole, so no task receives all rows; the offsets are
-    broadcast when their row count has been checked.
+    running total over the per-time counts.  Only that per-time table (one
+    row per distinct time) is ever ordered as a whole, so no task receives
+    all rows.  Adaptive execution measures the offsets after they are built
+    and broadcasts them only if they turn out small.
     """
     counts = df.groupBy(time_col).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(time_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(time_col).orderBy(F.col(tie_col).asc())
     numbered = df.withColumn("_within", F.row_number().over(within))
-    small = within_rows(counts, max_broadcast_rows)
-    joined = numbered.join(sized_dimension(offsets, small), time_col)
+    joined = numbered.join(offsets, time_col)
     return joined.select(
         (F.col("_offset") + F.col("_within")).cast("long").alias("position"), *df.columns
     )

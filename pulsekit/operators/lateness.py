@@ -4,8 +4,9 @@ A streaming aggregation with a watermark drops a reading whose window has
 already closed when the reading arrives.  The watermark in force for a
 micro-batch is the largest event time seen in earlier batches minus the
 delay.  Here micro-batches are modelled as consecutive trigger intervals of
-arrival time, so the report needs only a small per-interval table ordered
-as a whole, never the readings themselves.
+arrival time, so the report needs only a per-interval table (one row per
+trigger interval) ordered as a whole, never the readings themselves;
+adaptive execution broadcasts it once its measured size is small.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.operators.joins import DEFAULT_BROADCAST_ROWS, sized_dimension, within_rows
 
 
 def watermark_drops(
@@ -21,7 +21,6 @@ def watermark_drops(
     trigger_seconds: int = 10,
     delay_minutes: int = 10,
     window_minutes: int = 5,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Readings whose window had closed by their arrival, with that watermark.
 
@@ -49,8 +48,7 @@ def watermark_drops(
             "watermark"
         ),
     )
-    small = within_rows(per_batch, max_broadcast_rows)
-    joined = rows.join(sized_dimension(marks, small), "_batch")
+    joined = rows.join(marks, "_batch")
     return joined.where(F.col("window_end") <= F.col("watermark")).select(
         "device_id", "event_timestamp", "arrival_time", "window_start", "window_end", "watermark"
     )

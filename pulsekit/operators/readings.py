@@ -43,9 +43,15 @@ def decode_json_events(records: DataFrame, payload: str = "data", keep: tuple[st
     """The seven reading fields of each record's JSON payload, one row per record.
 
     ``keep`` names record columns (say ``arrival_time``) carried alongside.
+
+    The parsed struct is unpacked by a generator (``inline`` of a one-element
+    array).  That keeps the optimizer from splitting the parse into one
+    pruned ``from_json`` per referenced field and from pushing validation
+    filters below it, so each payload is parsed exactly once, wherever the
+    scan's rows have been spread to.
     """
-    decoded = records.select(*keep, payload_struct(F.col(payload)).alias("_r"))
-    return decoded.select(*keep, *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
+    parsed = F.inline(F.array(payload_struct(F.col(payload))))
+    return records.select(*keep, parsed).select(*keep, *READING_COLUMNS)
 
 
 def normalize_event_time(bronze: DataFrame) -> DataFrame:

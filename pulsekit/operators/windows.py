@@ -45,17 +45,38 @@ def tumbling_window(silver: DataFrame, size: str = WINDOW) -> DataFrame:
     )
 
 
+# Temperature and humidity are range-checked in silver, so their window means
+# can be summed exactly as decimals of this type.
+EXACT_MEAN_BOUND = 1000.0
+EXACT_MEAN_TYPE = "decimal(16,13)"
+
+
+def exact_mean(name: str) -> Column:
+    """Mean that does not depend on the order rows are summed in.
+
+    Values are summed as decimals with 13 places and the quotient is rounded
+    once to a double, so a task retry or a different partitioning gives the
+    same bits (and the same text when a report rounds the mean).  A window
+    holding a value beyond +/-1000 or NaN falls back to the plain double mean.
+    """
+    c = F.col(name)
+    fits = F.abs(c) < F.lit(EXACT_MEAN_BOUND)
+    exact = F.avg(F.when(fits, c.cast(EXACT_MEAN_TYPE))).cast("double")
+    outliers = F.count(F.when(c.isNotNull() & ~fits, F.lit(1)))
+    return F.when(outliers == 0, exact).otherwise(F.avg(c))
+
+
 def device_window_metrics(silver: DataFrame, size: str = WINDOW) -> DataFrame:
     """Count and temperature mean, min, max and population deviation per
     device and window, plus means of the other four sensors."""
     grouped = silver.groupBy("device_id", F.window("event_timestamp", size).alias("_w"))
     return grouped.agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.avg("temperature").alias("avg_temperature"),
+        exact_mean("temperature").alias("avg_temperature"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
         F.stddev_pop("temperature").alias("std_temperature"),
-        F.avg("humidity").alias("avg_humidity"),
+        exact_mean("humidity").alias("avg_humidity"),
         F.avg("air_quality").alias("avg_air_quality"),
         F.avg("light").alias("avg_light"),
         F.avg("loudness").alias("avg_loudness"),

@@ -29,7 +29,7 @@ def _clock(at: dt.datetime | None) -> F.Column:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, tables.SENSOR_RECORDS)
+    return tables.read_records(spark, data_dir)
 
 
 def decode_json_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,11 +64,11 @@ WITH raw AS (
 ), metrics AS (
     SELECT device_id, epoch_ms(ws_ms) AS window_start, epoch_ms(ws_ms + 300000) AS window_end,
            count(*) AS event_count,
-           avg(temperature) AS avg_temperature,
+           avg(CAST(temperature AS DECIMAL(16, 13))) AS avg_temperature,
            min(temperature) AS min_temperature,
            max(temperature) AS max_temperature,
            CASE WHEN min(temperature) = max(temperature) THEN 0.0 ELSE stddev_pop(temperature) END AS std_temperature,
-           avg(humidity) AS avg_humidity, avg(air_quality) AS avg_air_quality,
+           avg(CAST(humidity AS DECIMAL(16, 13))) AS avg_humidity, avg(air_quality) AS avg_air_quality,
            avg(light) AS avg_light, avg(loudness) AS avg_loudness
     FROM windowed GROUP BY device_id, ws_ms
 ), scored AS (

@@ -219,7 +219,7 @@ def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float = 300.0)
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings a 10-second, 10-minute-watermark stream drops as too late."""
-    records = tables.read_table(spark, data_dir, tables.SENSOR_RECORDS)
+    records = tables.read_records(spark, data_dir)
     decoded = readings.decode_json_events(records, keep=("arrival_time",))
     silver = readings.silver_readings(decoded, keep=("arrival_time",))
     return lateness.watermark_drops(silver)

@@ -45,6 +45,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that arrives in fewer splits than cores.
+
+    A scan yields one task per file split; a small table stored as one large
+    row group would otherwise be decoded by a single task.  Inputs that are
+    already split at least as finely as the session's parallelism (any large
+    table) are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sensor record table, spread so payload decoding runs in parallel."""
+    return spread(read_table(spark, data_dir, SENSOR_RECORDS))
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
