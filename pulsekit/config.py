@@ -12,12 +12,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every pulsekit job expects.  Times are computed in UTC by the
-# operators themselves; the session time zone only affects display.
+# Settings pulsekit jobs are tuned for.  Adaptive execution sizes shuffle
+# partitions from measured data, splits skewed join keys and turns joins
+# with a small measured side into broadcasts.  Window state of the gold
+# stream lives in RocksDB, so many devices do not strain executor heaps.
+# Times are computed in UTC by the operators; the zone only affects display.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

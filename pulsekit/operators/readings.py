@@ -171,13 +171,16 @@ def silver_rejects(records: DataFrame, ranges: dict = SENSOR_RANGES) -> DataFram
 
 
 def redelivered_record_dedupe(records: DataFrame) -> DataFrame:
-    """One row per (shard, sequence number); copies of a record are identical.
-
-    Deduplication aggregates partially before the shuffle, and redeliveries
-    of one record mostly sit in the same input split, so most copies are
-    dropped before they cross the network.
+    """One row per (shard, sequence number).
+
+    A stream redelivers a record byte for byte, so the copies of one
+    (shard, sequence number) are identical rows and removing duplicate rows
+    removes exactly the redeliveries; records resent by the producer carry a
+    new sequence number and all stay.  Whole-row deduplication runs as a
+    hash aggregate with no buffers (a per-key ``first`` of the payload would
+    need two sorts), and it combines copies before the shuffle.
     """
-    return records.dropDuplicates(["shard_id", "sequence_number"])
+    return records.dropDuplicates()
 
 
 def readings_per_device_hour(silver: DataFrame) -> DataFrame:

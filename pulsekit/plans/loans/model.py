@@ -19,15 +19,16 @@ class LoanModel:
     """Cleaned dimensions, audits and the master table of one set of extracts.
 
     ``branches``, ``customers`` and ``loans`` are raw extracts; their column
-    names are normalised on construction.  ``broadcast_branches`` may only be
-    true after the branch extract's size has been checked
-    (see :meth:`from_tables`).
+    names are normalised on construction.  The cleaned branch dimension is
+    broadcast to the joins only when the raw extract has at most
+    ``max_broadcast_rows`` rows (checked on first use); otherwise, or when
+    ``max_broadcast_rows`` is None, the planner chooses the join strategy.
     """
 
     branches: DataFrame
     customers: DataFrame
     loans: DataFrame
-    broadcast_branches: bool = False
+    max_broadcast_rows: int | None = joins.DEFAULT_BROADCAST_ROWS
 
     def __post_init__(self) -> None:
         self.branches = normalize_columns(self.branches)
@@ -41,19 +42,21 @@ class LoanModel:
         data_dir: str,
         max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS,
     ) -> "LoanModel":
-        """Load the three extracts from ``data_dir``.
-
-        The branch extract is broadcast to the joins only when it has at most
-        ``max_broadcast_rows`` rows; otherwise the planner chooses.
-        """
-        branches = tables.read_table(spark, data_dir, tables.BRANCHES)
+        """Load the three extracts from ``data_dir``."""
         return cls(
-            branches=branches,
+            branches=tables.read_table(spark, data_dir, tables.BRANCHES),
             customers=tables.read_table(spark, data_dir, tables.CUSTOMERS),
             loans=tables.read_table(spark, data_dir, tables.LOANS),
-            broadcast_branches=joins.within_rows(branches, max_broadcast_rows),
+            max_broadcast_rows=max_broadcast_rows,
         )
 
+    @cached_property
+    def broadcast_branches(self) -> bool:
+        """Whether the branch extract is proven small enough to broadcast."""
+        if self.max_broadcast_rows is None:
+            return False
+        return joins.within_rows(self.branches, self.max_broadcast_rows)
+
     # -- cleaning -----------------------------------------------------------
     @cached_property
     def loans_with_keys(self) -> DataFrame:
