@@ -97,3 +97,19 @@ def device_temperature_range(windows: DataFrame) -> DataFrame:
 
 def temperature_humidity_points(windows: DataFrame) -> DataFrame:
     return windows.select("avg_temperature", "avg_humidity")
+
+
+def anomaly_rate_by_hour(gold: DataFrame) -> DataFrame:
+    """Per UTC hour of day (0-23) of the window start: windows, flagged ones, share.
+
+    Shows whether spikes cluster at certain times of day (heating cycles,
+    sun on enclosures) rather than being spread evenly.
+    """
+    micros = F.unix_micros("window_start")
+    hour = (F.pmod(micros, F.lit(86_400_000_000)) / 3_600_000_000).cast("int")
+    flagged = F.coalesce(F.col("is_anomaly"), F.lit(False))
+    counts = gold.groupBy(hour.alias("hour_utc")).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count(F.when(flagged, F.lit(1))).alias("anomalies"),
+    )
+    return counts.withColumn("anomaly_share", F.col("anomalies") / F.col("windows"))

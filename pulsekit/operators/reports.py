@@ -190,3 +190,21 @@ def loan_totals_reconcile(
         & (F.col("master_total") == F.col("customer_total"))
         & (F.col("master_total") == F.col("state_total")),
     )
+
+
+def state_spelling_variants(branches: DataFrame) -> DataFrame:
+    """Branch states written more than one way (case or surrounding spaces).
+
+    Reports group states by exact text, so ``Texas`` and ``texas `` split one
+    state's totals.  One row per spelling of a state that has several:
+    ``state_key`` (trimmed, lower-cased), the spelling, and how many branch
+    rows use it.
+    """
+    key = F.lower(F.trim(F.col("branch_state")))
+    spellings = (
+        branches.where(F.col("branch_state").isNotNull())
+        .groupBy(key.alias("state_key"), F.col("branch_state").alias("spelling"))
+        .agg(F.count(F.lit(1)).alias("branch_rows"))
+    )
+    variants = spellings.groupBy("state_key").agg(F.count(F.lit(1)).alias("_spellings"))
+    return spellings.join(variants.where(F.col("_spellings") > 1), "state_key").drop("_spellings")

@@ -140,6 +140,11 @@ def preview_master_rows(spark: SparkSession, data_dir: str, n: int = 20) -> Data
     return _model(spark, data_dir).master.limit(n)
 
 
+def state_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch states written several ways, which split state totals."""
+    return reports.state_spelling_variants(_model(spark, data_dir).filled_branches)
+
+
 def branch_dedupe_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).branch_dedupe_choices
 

@@ -195,6 +195,15 @@ UNION ALL SELECT 'loan_per_state', count(*) FROM (SELECT DISTINCT branch_state F
 UNION ALL SELECT 'top_5_customers', least(count(*), 5) FROM by_customer
 """
 
+STATE_SPELLING_VARIANTS = CLEAN_TABLES + """
+, sp AS (
+    SELECT lower(trim(branch_state, ' ')) AS state_key, branch_state AS spelling, count(*) AS branch_rows
+    FROM b GROUP BY 1, 2
+)
+SELECT state_key, spelling, branch_rows FROM sp
+WHERE state_key IN (SELECT state_key FROM sp GROUP BY state_key HAVING count(*) > 1)
+"""
+
 # Query name -> reference statement.
 BY_QUERY = {
     "normalize_columns": NORMALIZED_BRANCH_COLUMNS,
@@ -222,4 +231,5 @@ BY_QUERY = {
     "loan_data_quality_summary": LOAN_DATA_QUALITY_SUMMARY,
     "branch_dedupe_choices": BRANCH_DEDUPE_CHOICES,
     "csv_report_export": CSV_REPORT_ROW_COUNTS,
+    "state_spelling_variants": STATE_SPELLING_VARIANTS,
 }

@@ -123,6 +123,10 @@ def anomaly_count_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_count_by_device(device_stats(spark, data_dir))
 
 
+def anomaly_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.anomaly_rate_by_hour(device_stats(spark, data_dir))
+
+
 def approx_z_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.approx_z_score_quantiles(device_stats(spark, data_dir))
 

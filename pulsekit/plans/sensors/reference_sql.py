@@ -207,6 +207,13 @@ SELECT device_id, count(*) AS windows,
 FROM gold GROUP BY device_id
 """
 
+ANOMALY_RATE_BY_HOUR = SENSOR_LAYERS + """
+SELECT CAST(hour(window_start) AS INTEGER) AS hour_utc, count(*) AS windows,
+       count(*) FILTER (WHERE is_anomaly) AS anomalies,
+       count(*) FILTER (WHERE is_anomaly) / count(*) AS anomaly_share
+FROM gold GROUP BY 1
+"""
+
 MANUAL_WINDOW_ROWS = SENSOR_LAYERS + "SELECT * FROM manual"
 
 MANUAL_ROWS_WITHOUT_TEST_DEVICE = SENSOR_LAYERS + """
@@ -270,4 +277,5 @@ BY_QUERY = {
     "manual_window_append": MANUAL_WINDOW_ROWS,
     "device_rows_delete": MANUAL_ROWS_WITHOUT_TEST_DEVICE,
     "alert_messages": ALERT_MESSAGES,
+    "anomaly_rate_by_hour": ANOMALY_RATE_BY_HOUR,
 }

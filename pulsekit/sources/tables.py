@@ -53,10 +53,12 @@ def spread(df: DataFrame) -> DataFrame:
     already split at least as finely as the session's parallelism (any large
     table) are returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
