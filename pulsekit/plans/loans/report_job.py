@@ -7,6 +7,8 @@ and a lost executor only recomputes the stage it was running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,19 @@ REPORT_OUTPUTS = (
 )
 
 
+def run_together(writes: list[Callable[[], None]], parallel: int = 4) -> None:
+    """Submit independent write jobs side by side and wait for all of them.
+
+    Small outputs each leave most of the cluster idle; running them as
+    concurrent Spark jobs overlaps their scheduling and I/O.  The first
+    failure is raised once every job has finished.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write) for write in writes]
+    for future in futures:
+        future.result()
+
+
 @dataclass
 class StagedLoans:
     """Cleaned tables written once and read back for every later step."""
@@ -42,21 +57,26 @@ class StagedLoans:
     @classmethod
     def write(cls, model: LoanModel, folder: str) -> "StagedLoans":
         spark = model.loans.sparkSession
-        paths = {}
-        for name, df in (
-            ("clean_branches", model.clean_branches),
-            ("clean_customers", model.clean_customers),
-            ("clean_loans", model.clean_loans),
-        ):
-            paths[name] = f"{folder}/{name}"
-            df.write.mode("overwrite").parquet(paths[name])
+        frames = {
+            "clean_branches": model.clean_branches,
+            "clean_customers": model.clean_customers,
+            "clean_loans": model.clean_loans,
+        }
+        paths = {name: f"{folder}/{name}" for name in frames}
+        broadcast = model.broadcast_branches
+        run_together(
+            [
+                (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path))
+                for name, df in frames.items()
+            ]
+        )
         return cls(
             spark=spark,
             folder=folder,
             branches=spark.read.parquet(paths["clean_branches"]),
             customers=spark.read.parquet(paths["clean_customers"]),
             loans=spark.read.parquet(paths["clean_loans"]),
-            broadcast_branches=model.broadcast_branches,
+            broadcast_branches=broadcast,
         )
 
     def persist(self, df: DataFrame, name: str) -> DataFrame:
@@ -95,10 +115,10 @@ def _export_from_staged(staged: StagedLoans, out_dir: str) -> dict[str, str]:
         "loan_per_state": rep.total_by_state,
         "top_5_customers": rep.top_customers.drop("rank"),
     }
-    written = {}
-    for name in REPORT_OUTPUTS:
-        written[name] = f"{out_dir}/{name}"
-        write_csv(frames[name], written[name])
+    written = {name: f"{out_dir}/{name}" for name in REPORT_OUTPUTS}
+    run_together(
+        [(lambda name=name: write_csv(frames[name], written[name])) for name in REPORT_OUTPUTS]
+    )
     return written
 
 
@@ -110,15 +130,16 @@ def run_loan_report(model: LoanModel, out_dir: str) -> DataFrame:
     reports, all as headered CSV.  Audit findings are written, never raised.
     """
     staged = StagedLoans.write(model, f"{out_dir}/_staging")
-    write_csv(model.duplicate_keys, f"{out_dir}/audit_duplicate_keys")
-    write_csv(
-        joins.orphans(staged.loans, staged.customers, "customer_id"),
-        f"{out_dir}/audit_orphan_customer_loans",
-    )
-    write_csv(
-        joins.orphans(staged.loans, staged.branches, "branch_id", staged.broadcast_branches),
-        f"{out_dir}/audit_orphan_branch_loans",
+    audits = {
+        "audit_duplicate_keys": model.duplicate_keys,
+        "audit_orphan_customer_loans": joins.orphans(staged.loans, staged.customers, "customer_id"),
+        "audit_orphan_branch_loans": joins.orphans(
+            staged.loans, staged.branches, "branch_id", staged.broadcast_branches
+        ),
+        "loan_data_quality_summary": model.quality_summary,
+    }
+    run_together(
+        [(lambda name=name, df=df: write_csv(df, f"{out_dir}/{name}")) for name, df in audits.items()]
     )
-    write_csv(model.quality_summary, f"{out_dir}/loan_data_quality_summary")
     _export_from_staged(staged, out_dir)
     return staged.spark.read.parquet(f"{out_dir}/_staging/master")
