@@ -22,17 +22,62 @@ READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
 SENSOR_COLUMNS = ["temperature", "humidity", "air_quality", "light", "loudness"]
 
 
+def _value_is_text(text: Column, field: str) -> Column:
+    """True when ``field`` appears in the raw JSON with a quoted (string) value."""
+    return text.rlike(f'"{field}"\\s*:\\s*"')
+
+
+def strict_sensor(value: Column, text: Column, field: str) -> Column:
+    """Null for a NaN or infinite sensor that the payload sent as a string.
+
+    Spark's reader turns the strings ``"NaN"`` and ``"Infinity"`` into special
+    doubles; sensors must be JSON numbers (bare ``NaN`` included), so a quoted
+    value is null like any other string.  Only rows already holding a special
+    value look at the raw text.
+    """
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(special & _value_is_text(text, field), F.lit(None).cast("double")).otherwise(value)
+
+
+def strict_device_id(value: Column, text: Column) -> Column:
+    """Device id as sent: a string, or the literal text of a number.
+
+    Spark's reader returns a boolean, object or array as its JSON text and
+    re-prints numbers (``7.50`` as ``7.5``); only strings and numbers are
+    ids, and a number keeps the digits the device wrote.  Only values that
+    look like those cases consult the raw text.
+    """
+    quoted = _value_is_text(text, "device_id")
+    structural = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+    first = F.substring(value, 1, 1)
+    second = F.substring(value, 2, 1)
+    numeric = first.between("0", "9") | ((first == "-") & second.between("0", "9"))
+    literal = F.regexp_extract(text, '"device_id"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (
+        F.when(structural & ~quoted, F.lit(None).cast("string"))
+        .when(numeric & ~quoted, literal)
+        .otherwise(value)
+    )
+
+
+def ends_after_object(text: Column) -> Column:
+    """True when nothing but JSON white space follows the payload's closing brace."""
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+
+
 def payload_struct(payload: Column) -> Column:
     """Parse a binary or text payload into a struct of the reading fields.
 
     Runs in the JVM with Spark's JSON reader in permissive mode:
 
     * anything that is not a JSON object (malformed, truncated, an array, a
-      scalar, ``null``, empty or blank text) gives a struct of nulls;
+      scalar, ``null``, empty or blank text, or text after the object) gives
+      no struct;
     * fields match by exact, case-sensitive name; others are ignored;
     * a field of the wrong JSON type is null on its own, the rest stay:
       ``event_time`` needs an integer, sensors need a number or ``NaN``;
     * ``device_id`` keeps a string as written after unescaping, and the text
       of a number (``7`` gives ``"7"``).
     """
-    return F.from_json(payload.cast("string"), READING_SCHEMA)
+    text = payload.cast("string")
+    return F.when(ends_after_object(text), F.from_json(text, READING_SCHEMA))

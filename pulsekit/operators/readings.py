@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.functions.payload import READING_COLUMNS, SENSOR_COLUMNS, payload_struct
+from pulsekit.functions.payload import (
+    READING_COLUMNS,
+    SENSOR_COLUMNS,
+    payload_struct,
+    strict_device_id,
+    strict_sensor,
+)
 from pulsekit.functions.timeparts import (
     millis_to_timestamp,
     usable_millis,
@@ -51,7 +57,14 @@ def decode_json_events(records: DataFrame, payload: str = "data", keep: tuple[st
     scan's rows have been spread to.
     """
     parsed = F.inline(F.array(payload_struct(F.col(payload))))
-    return records.select(*keep, parsed).select(*keep, *READING_COLUMNS)
+    text = F.col("_text")
+    raw = F.col(payload).cast("string").alias("_text")
+    return records.select(*keep, raw, parsed).select(
+        *keep,
+        "event_time",
+        *[strict_sensor(F.col(c), text, c).alias(c) for c in SENSOR_COLUMNS],
+        strict_device_id(F.col("device_id"), text).alias("device_id"),
+    )
 
 
 def normalize_event_time(bronze: DataFrame) -> DataFrame:

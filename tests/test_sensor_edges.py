@@ -30,7 +30,10 @@ def decode_one(spark, payload: bytes):
     return readings.decode_json_events(records(spark, [payload])).collect()[0]
 
 
-@pytest.mark.parametrize("payload", [b"{bad", b'[{"temperature": 1}]', b"null", b"", b"  ", b"5", b'"x"'])
+@pytest.mark.parametrize(
+    "payload",
+    [b"{bad", b'[{"temperature": 1}]', b"null", b"", b"  ", b"5", b'"x"', b'{"temperature": 1} x'],
+)
 def test_non_objects_decode_to_all_null(spark, payload):
     assert all(v is None for v in decode_one(spark, payload))
 
@@ -43,6 +46,18 @@ def test_field_types(spark):
     assert row.temperature is None and math.isnan(row.light) and row.device_id == "a-b"
 
 
+def test_quoted_special_numbers_and_non_text_ids_are_null(spark):
+    row = decode_one(spark, b'{"temperature": "NaN", "humidity": "Infinity", "light": -Infinity, "device_id": true}')
+    assert row.temperature is None and row.humidity is None and row.light == float("-inf")
+    assert row.device_id is None
+    assert decode_one(spark, b'{"device_id": {"a": 1}}').device_id is None
+    assert decode_one(spark, b'{"device_id": "true"}').device_id == "true"
+    assert decode_one(spark, b'{"device_id": "{x"}').device_id == "{x"
+    assert decode_one(spark, b'{"device_id": 7.50}').device_id == "7.50"
+    assert decode_one(spark, b'{"device_id": -1e3, "light": 2}').device_id == "-1e3"
+    assert decode_one(spark, b'{"light": 2, "device_id": "7"}\n\t ').device_id == "7"
+
+
 def test_pretty_printed_payload(spark):
     row = decode_one(spark, b'{\n "event_time": 5,\n "loudness": 1.25\n}')
     assert row.event_time == 5 and row.loudness == 1.25
