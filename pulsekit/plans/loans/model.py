@@ -50,6 +50,28 @@ class LoanModel:
             max_broadcast_rows=max_broadcast_rows,
         )
 
+    @classmethod
+    def from_csv(
+        cls,
+        spark: SparkSession,
+        branches_path: str,
+        customers_path: str,
+        loans_path: str,
+        max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS,
+    ) -> "LoanModel":
+        """Load the three extracts from headered CSV files.
+
+        Columns are read with declared types (ids and phone numbers as text,
+        amounts as 64-bit integers), so no inference pass runs and leading
+        zeros survive; files must list the columns in the declared order.
+        """
+        return cls(
+            branches=tables.read_csv_table(spark, branches_path, tables.BRANCH_SCHEMA),
+            customers=tables.read_csv_table(spark, customers_path, tables.CUSTOMER_SCHEMA),
+            loans=tables.read_csv_table(spark, loans_path, tables.LOAN_SCHEMA),
+            max_broadcast_rows=max_broadcast_rows,
+        )
+
     @cached_property
     def broadcast_branches(self) -> bool:
         """Whether the branch extract is proven small enough to broadcast."""

@@ -16,7 +16,12 @@ from pulsekit.config import new_run_folder
 from pulsekit.operators import alerts, anomalies, readings, windows
 from pulsekit.sources import tables
 from pulsekit.sources.catalog import create_database
-from pulsekit.sources.manual_windows import append_rows, create_manual_table, delete_device_rows
+from pulsekit.sources.manual_windows import (
+    append_rows,
+    as_window_rows,
+    create_manual_table,
+    delete_device_rows,
+)
 
 # Clock used when a query stamps rows (logging or alert time) and the
 # caller passes none, so that reruns give identical rows.
@@ -162,8 +167,13 @@ def device_rows_delete(spark: SparkSession, data_dir: str, device_id: str = TEST
     return spark.table(name)
 
 
+def typed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed window rows as the manual table holds them, without writing it."""
+    return as_window_rows(tables.read_table(spark, data_dir, tables.MANUAL_WINDOWS))
+
+
 def alert_messages(spark: SparkSession, data_dir: str, alert_time: dt.datetime | None = None) -> DataFrame:
     """Alert text for flagged gold windows and flagged typed rows."""
-    typed = anomalies.anomalous_windows(manual_window_append(spark, data_dir))
+    typed = anomalies.anomalous_windows(typed_windows(spark, data_dir))
     flagged = anomalous_windows(spark, data_dir).unionByName(typed)
     return alerts.alert_messages(flagged, _clock(alert_time))

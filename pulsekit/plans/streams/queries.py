@@ -171,7 +171,7 @@ def webhook_alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     from pulsekit.plans.sensors import queries as batch
 
     streams = SensorStreams.create(spark, "webhook_alert_sink")
-    typed = anomalies.anomalous_windows(spark.table(streams.manual_windows(data_dir)))
+    typed = anomalies.anomalous_windows(batch.typed_windows(spark, data_dir))
     flagged = batch.anomalous_windows(spark, data_dir).unionByName(typed)
     out = f"{streams.root}/deliveries"
     alerts.deliver(alerts.alert_messages(flagged), _sender(streams)).write.parquet(out)

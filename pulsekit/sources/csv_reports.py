@@ -9,8 +9,8 @@ written as empty fields and empty strings as ``""``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from pulsekit.sources.tables import read_csv_table
 
 CSV_OPTIONS = {
     "header": "true",
@@ -25,29 +25,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-# Spark's reader maps a quoted empty field to the null token unless told
-# otherwise; it is read as this marker and turned back into empty text.
-_EMPTY_MARKER = "\u0000"
-
-
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder written by :func:`write_csv` with the given DDL schema.
 
     Empty fields read as null and quoted empty fields (``""``) as empty text,
     the inverse of what :func:`write_csv` writes.
     """
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("emptyValue", _EMPTY_MARKER)
-        .schema(schema)
-        .csv(path)
-    )
-    return raw.select(
-        *[
-            F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, StringType)
-            else F.col(f.name)
-            for f in raw.schema.fields
-        ]
-    )
+    return read_csv_table(spark, path, schema)

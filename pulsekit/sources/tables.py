@@ -8,6 +8,8 @@ column pruning and predicate pushdown from Catalyst for free.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 BRANCHES = "bank_branches"
 CUSTOMERS = "bank_customers"
@@ -66,6 +68,11 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, SENSOR_RECORDS))
 
 
+# Spark's CSV reader maps a quoted empty field to the null token unless told
+# otherwise; it is read as this marker and turned back into empty text.
+_EMPTY_MARKER = "\u0000"
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
@@ -77,7 +84,8 @@ def read_csv_table(
     Pass ``schema`` (a DDL string in file column order) to skip inference;
     ``infer=True`` reproduces type inference for exploratory use, at the cost
     of an extra pass and of numeric-looking ids losing leading zeros.
-    Surrounding white space inside fields is kept.
+    Surrounding white space inside fields is kept, an empty field reads as
+    null and a quoted empty field (``""``) as empty text.
     """
     reader = (
         spark.read.option("header", True)
@@ -85,9 +93,20 @@ def read_csv_table(
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("emptyValue", _EMPTY_MARKER)
     )
     if schema:
         reader = reader.schema(schema)
     elif infer:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    raw = reader.csv(path)
+    return raw.select(
+        *[
+            F.when(F.col(f"`{f.name}`") == _EMPTY_MARKER, F.lit(""))
+            .otherwise(F.col(f"`{f.name}`"))
+            .alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f"`{f.name}`")
+            for f in raw.schema.fields
+        ]
+    )

@@ -10,6 +10,8 @@ and stop.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +23,19 @@ WATERMARK_DELAY = "10 minutes"
 FILE_FORMATS = ("parquet", "json", "csv", "orc", "text")
 
 
+def options_from_env(prefix: str = "PULSEKIT_SOURCE_") -> dict[str, str]:
+    """Source options taken from environment variables named ``<prefix><OPTION>``.
+
+    Keeps credentials (for example access keys of a managed stream) out of
+    code and job arguments; source option names are case-insensitive.
+    """
+    return {
+        name[len(prefix):].lower(): value
+        for name, value in os.environ.items()
+        if name.startswith(prefix) and len(name) > len(prefix)
+    }
+
+
 def record_stream(
     spark: SparkSession,
     path: str | None = None,

@@ -170,3 +170,16 @@ def test_approximate_reports_within_bounds(spark, mid_dir):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks, "quantile must be a value of the state"
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_csv_extracts_give_the_same_master(spark, small_dir, tmp_path):
+    from pulsekit.sources import tables
+
+    paths = {}
+    for name in (tables.BRANCHES, tables.CUSTOMERS, tables.LOANS):
+        paths[name] = str(tmp_path / name)
+        write_csv(tables.read_table(spark, small_dir, name), paths[name])
+    from_csv = LoanModel.from_csv(spark, paths[tables.BRANCHES], paths[tables.CUSTOMERS], paths[tables.LOANS])
+    from_parquet = LoanModel.from_tables(spark, small_dir)
+    assert from_csv.branches.columns == ["branch_id", "branch_name", "branch_state"]
+    assert sorted(map(tuple, from_csv.master.collect())) == sorted(map(tuple, from_parquet.master.collect()))

@@ -151,3 +151,11 @@ def test_watermark_drops_match_simulation(spark):
                 expected.append(ts)
         seen_max = max([seen_max] * (seen_max is not None) + batches[b])
     assert got == sorted(expected) and got
+
+
+def test_source_options_from_environment(monkeypatch):
+    # Made-up credentials for the test.
+    monkeypatch.setenv("PULSEKIT_SOURCE_AWSACCESSKEY", "example-key")
+    monkeypatch.setenv("PULSEKIT_SOURCE_STREAMNAME", "sensors")
+    options = jobs.options_from_env()
+    assert options["awsaccesskey"] == "example-key" and options["streamname"] == "sensors"
