@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsekit.config import ensure_checkpoint_dir
 from pulsekit.operators.windows import GOLD_COLUMNS
 
 
@@ -19,29 +20,45 @@ def anomaly_log(flagged: DataFrame, logged_at: Column | None = None) -> DataFram
     return flagged.withColumn("logged_at", clock.cast("timestamp"))
 
 
-def timeline_positions(df: DataFrame, time_col: str, tie_col: str) -> DataFrame:
-    """Add ``position`` 1, 2, ... in order of ``time_col``, ties by ``tie_col``.
+def number_in_order(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
+    """Add ``name`` = 1, 2, ... following ``order``, which must be unique per row.
 
-    Rows are numbered within each distinct time, and each time's offset is a
-    running total over the per-time counts.  Only that per-time table (one
-    row per distinct time) is ever ordered as a whole, so no task receives
-    all rows.  Adaptive execution measures the offsets after they are built
-    and broadcasts them only if they turn out small.
+    Rows are range-partitioned and sorted on ``order`` (a unique order keeps
+    partitions balanced however skewed any single column is), then written
+    once with ``checkpoint()`` to the shared checkpoint folder, which fixes
+    each row's partition and position within it.  A row's number is its
+    position plus the rows of all earlier partitions, read from a table of
+    one row per partition, so no task ever holds more than its own range.
     """
-    counts = df.groupBy(time_col).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(time_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(time_col).orderBy(F.col(tie_col).asc())
-    numbered = df.withColumn("_within", F.row_number().over(within))
-    joined = numbered.join(offsets, time_col)
+    ensure_checkpoint_dir(df.sparkSession)
+    columns = [F.col(c) for c in order]
+    ranged = (
+        df.repartitionByRange(*columns)
+        .sortWithinPartitions(*columns)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    staged = ranged.checkpoint(eager=True)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        staged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
+    # One row per partition: bounded by the shuffle partition count, not the data.
+    joined = staged.join(F.broadcast(offsets), "_part")
+    local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
     return joined.select(
-        (F.col("_offset") + F.col("_within")).cast("long").alias("position"), *df.columns
+        (F.col("_offset") + local + 1).cast("long").alias(name), *df.columns
     )
 
 
 def anomaly_timeline(flagged: DataFrame) -> DataFrame:
-    """Flagged windows numbered oldest first, ties by device id."""
-    return timeline_positions(flagged.select(*GOLD_COLUMNS), "window_start", "device_id")
+    """Flagged windows numbered oldest first, ties by device id.
+
+    (window_start, device_id) is the gold key, so the order is total.
+    """
+    return number_in_order(flagged.select(*GOLD_COLUMNS), ["window_start", "device_id"])
 
 
 def z_score_histogram(gold: DataFrame, width: float = 0.5) -> DataFrame:

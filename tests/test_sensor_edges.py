@@ -192,3 +192,16 @@ def test_exact_window_mean_ignores_partitioning(spark):
         windows.device_stats(silver.repartition(n)).collect()[0].avg_temperature for n in (1, 3, 7, 16)
     }
     assert len(means) == 1
+
+
+def test_numbering_with_one_hot_time(spark):
+    hot = dt.datetime(2026, 2, 3, 10, 0)
+    rows = [(hot, f"dev-{i:04d}") for i in range(600)]
+    rows += [(hot + dt.timedelta(minutes=5 * k), "dev-0001") for k in range(1, 40)]
+    rows += [(hot - dt.timedelta(minutes=5 * k), "dev-0002") for k in range(1, 40)]
+    df = spark.createDataFrame(rows, "window_start TIMESTAMP, device_id STRING").repartition(7)
+    got = anomalies.number_in_order(df, ["window_start", "device_id"]).collect()
+    expected = sorted(rows)
+    assert sorted((r.position, r.window_start, r.device_id) for r in got) == [
+        (i + 1, w, d) for i, (w, d) in enumerate(expected)
+    ]
