@@ -52,3 +52,16 @@ def watermark_drops(
     return joined.where(F.col("window_end") <= F.col("watermark")).select(
         "device_id", "event_timestamp", "arrival_time", "window_start", "window_end", "watermark"
     )
+
+
+def late_drops_by_device(drops: DataFrame) -> DataFrame:
+    """Per device: readings dropped as too late and how far behind they were.
+
+    ``max_behind_ms`` is the largest gap between a dropped reading's window
+    end and the watermark in force when it arrived.
+    """
+    behind_us = F.unix_micros("watermark") - F.unix_micros("window_end")
+    return drops.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("dropped_readings"),
+        F.max((behind_us / 1000).cast("long")).alias("max_behind_ms"),
+    )

@@ -223,3 +223,8 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = readings.decode_json_events(records, keep=("arrival_time",))
     silver = readings.silver_readings(decoded, keep=("arrival_time",))
     return lateness.watermark_drops(silver)
+
+
+def late_drops_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, valid readings the watermarked stream drops as too late."""
+    return lateness.late_drops_by_device(stream_late_data(spark, data_dir))

@@ -183,3 +183,17 @@ def test_csv_extracts_give_the_same_master(spark, small_dir, tmp_path):
     from_parquet = LoanModel.from_tables(spark, small_dir)
     assert from_csv.branches.columns == ["branch_id", "branch_name", "branch_state"]
     assert sorted(map(tuple, from_csv.master.collect())) == sorted(map(tuple, from_parquet.master.collect()))
+
+
+def test_cleaning_is_idempotent_and_ignores_partitioning(spark, odd_dir):
+    from pulsekit.operators import cleaning
+
+    m = LoanModel.from_tables(spark, odd_dir)
+    once = m.clean_customers
+    twice = cleaning.clean(once, cleaning.CUSTOMER)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    shuffled = LoanModel(m.branches.repartition(5), m.customers.repartition(3), m.loans.repartition(11))
+    for attr in ("master", "duplicate_keys", "quality_summary"):
+        a = sorted(map(tuple, getattr(m, attr).collect()), key=str)
+        b = sorted(map(tuple, getattr(shuffled, attr).collect()), key=str)
+        assert a == b, attr

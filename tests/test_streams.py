@@ -151,6 +151,9 @@ def test_watermark_drops_match_simulation(spark):
                 expected.append(ts)
         seen_max = max([seen_max] * (seen_max is not None) + batches[b])
     assert got == sorted(expected) and got
+    summary = lateness.late_drops_by_device(lateness.watermark_drops(df)).collect()
+    assert [(r.device_id, r.dropped_readings) for r in summary] == [("d1", len(expected))]
+    assert summary[0].max_behind_ms > 0
 
 
 def test_source_options_from_environment(monkeypatch):
