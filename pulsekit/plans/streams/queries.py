@@ -91,20 +91,23 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_after BIGINT")
 
 
-def _closed_batch_gold(spark: SparkSession, data_dir: str, silver: DataFrame) -> DataFrame:
-    """Batch gold over all silver readings, limited to windows the watermark closed."""
-    horizon = silver.agg(F.max("event_timestamp").alias("_m")).select(
-        (F.col("_m") - F.expr(f"INTERVAL {jobs.WATERMARK_DELAY}")).alias("_horizon")
-    )
-    batch = windows.device_stats(silver)
-    return batch.join(F.broadcast(horizon), F.col("window_end") <= F.col("_horizon")).drop("_horizon")
+def closed_batch_gold(silver: DataFrame) -> DataFrame:
+    """Batch gold over all silver readings, limited to windows the watermark closed.
+
+    The horizon (largest event time minus the watermark delay) is a scalar
+    subquery, so the limit is a plain filter.
+    """
+    horizon = silver.agg(
+        (F.max("event_timestamp") - F.expr(f"INTERVAL {jobs.WATERMARK_DELAY}")).alias("_horizon")
+    ).scalar()
+    return windows.device_stats(silver).where(F.col("window_end") <= horizon)
 
 
 def stream_batch_gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed windows where stream gold and batch gold disagree, with the issue."""
     streams = _medallion(spark, data_dir, "stream_batch_gold_reconcile")
     stream = streams.read("gold")
-    batch = _closed_batch_gold(spark, data_dir, streams.read("silver"))
+    batch = closed_batch_gold(streams.read("silver"))
     key = ["device_id", "window_start"]
     s = stream.select(*key, F.struct(*VALUE_COLUMNS).alias("s"))
     b = batch.select(*key, F.struct(*VALUE_COLUMNS).alias("b"))
