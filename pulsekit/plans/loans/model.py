@@ -130,35 +130,36 @@ class LoanModel:
 
     @cached_property
     def quality_summary(self) -> DataFrame:
-        """One audit row per extract: raw, null-key, duplicated and clean counts."""
-        rows = []
-        for entity, raw in ((BRANCH, self.branches), (CUSTOMER, self.customers), (LOAN, self.loans)):
-            rows.append(cleaning.key_profile(raw, entity).withColumn("table_name", F.lit(entity.name)))
-        profile = rows[0].unionByName(rows[1]).unionByName(rows[2])
-        orphan_row = (
-            self.orphan_customer_loans.select(
-                F.lit(1).alias("_c"), F.lit(None).cast("int").alias("_b")
+        """One audit row per extract: raw, null-key, duplicated and clean counts.
+
+        Per-extract profiles and the loan orphan counts are stacked and merged
+        by table name, one small aggregation with no join.
+        """
+        orphan_cols = ("orphan_customer_loans", "orphan_branch_loans")
+        parts = [
+            cleaning.key_profile(raw, entity).select(
+                F.lit(entity.name).alias("table_name"),
+                "*",
+                *[F.lit(None).cast("long").alias(c) for c in orphan_cols],
             )
+            for entity, raw in ((BRANCH, self.branches), (CUSTOMER, self.customers), (LOAN, self.loans))
+        ]
+        orphans = (
+            self.orphan_customer_loans.select(F.lit(1).alias("_c"), F.lit(None).cast("int").alias("_b"))
             .unionByName(
-                self.orphan_branch_loans.select(
-                    F.lit(None).cast("int").alias("_c"), F.lit(1).alias("_b")
-                )
+                self.orphan_branch_loans.select(F.lit(None).cast("int").alias("_c"), F.lit(1).alias("_b"))
             )
             .agg(
                 F.count("_c").alias("orphan_customer_loans"),
                 F.count("_b").alias("orphan_branch_loans"),
             )
-            .withColumn("table_name", F.lit("loan"))
-        )
-        return profile.join(orphan_row, "table_name", "left").select(
-            "table_name",
-            "raw_rows",
-            "null_key_rows",
-            "duplicate_keys",
-            "clean_rows",
-            "orphan_customer_loans",
-            "orphan_branch_loans",
         )
+        parts.append(orphans.select(F.lit(LOAN.name).alias("table_name"), *orphan_cols))
+        stacked = parts[0]
+        for part in parts[1:]:
+            stacked = stacked.unionByName(part, allowMissingColumns=True)
+        values = ["raw_rows", "null_key_rows", "duplicate_keys", "clean_rows", *orphan_cols]
+        return stacked.groupBy("table_name").agg(*[F.max(c).alias(c) for c in values])
 
     # -- joins ----------------------------------------------------------------
     @cached_property
