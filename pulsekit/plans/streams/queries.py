@@ -155,10 +155,21 @@ def temperature_humidity_points(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _sender(streams: SensorStreams):
-    """The webhook named by the environment, else an outbox folder in the run."""
+    """The webhook named by the environment, else an outbox folder in the run.
+
+    The outbox is written with plain file I/O, so it needs the shared folder
+    to be a mounted file system; elsewhere the webhook address is required.
+    """
     if os.environ.get(alerts.WEBHOOK_URL_ENV):
         return alerts.WebhookSender.from_env()
-    return alerts.OutboxSender(f"{streams.root}/outbox".removeprefix("file:"))
+    folder = f"{streams.root}/outbox"
+    if folder.startswith("file:"):
+        folder = folder.removeprefix("file:")
+    if "://" in folder or not folder.startswith("/"):
+        raise RuntimeError(
+            f"set {alerts.WEBHOOK_URL_ENV}: the shared folder {streams.root} is not a mounted file system"
+        )
+    return alerts.OutboxSender(folder)
 
 
 def webhook_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
