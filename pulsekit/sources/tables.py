@@ -47,25 +47,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Use every core on an input that arrives in fewer splits than cores.
 
     A scan yields one task per file split; a small table stored as one large
     row group would otherwise be decoded by a single task.  Inputs that are
     already split at least as finely as the session's parallelism (any large
-    table) are returned unchanged, so no shuffle is added at scale.
+    table) are returned unchanged, so no shuffle is added at scale.  With
+    ``keys`` (a unique or near-unique key) rows are hash-spread on them,
+    which needs no sort to be repeatable and already groups copies of a row.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
         return df
-    return df if splits >= cores else df.repartition(cores)
+    if splits >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sensor record table, spread so payload decoding runs in parallel."""
-    return spread(read_table(spark, data_dir, SENSOR_RECORDS))
+    return spread(read_table(spark, data_dir, SENSOR_RECORDS), ("shard_id", "sequence_number"))
 
 
 # Spark's CSV reader maps a quoted empty field to the null token unless told
