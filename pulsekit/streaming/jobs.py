@@ -84,11 +84,20 @@ def start_bronze(
     payload: str = "data",
     fmt: str = "parquet",
     trigger: dict | None = None,
+    spread_to: int | None = None,
+    spread_keys: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Decode each record's JSON payload and append the readings to bronze.
 
     Nothing is filtered or deduplicated, and no record metadata is kept.
+    ``spread_to`` spreads each micro-batch over that many tasks before
+    decoding; use it only for sources that deliver fewer partitions than
+    there are cores (one file, a few shards), since it adds a shuffle.
+    ``spread_keys`` (a record key) hash-spreads instead of dealing rows out
+    round-robin, which avoids the sort that makes round-robin repeatable.
     """
+    if spread_to:
+        records = records.repartition(spread_to, *spread_keys)
     bronze = readings.decode_json_events(records, payload)
     return append_to_table(bronze, table, checkpoint, fmt, trigger, "bronze")
 
