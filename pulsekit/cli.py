@@ -1,9 +1,9 @@
 """Command-line runner for the batch loan job and the sensor streams.
 
-    spark-submit --py-files pulsekit.zip -m pulsekit loan-report \\
+    spark-submit --py-files pulsekit.zip pulsekit/cli.py loan-report \\
         --tables /data/tables --out /data/reports
-    spark-submit ... -m pulsekit loan-report --csv branches.csv customers.csv loans.csv --out ...
-    spark-submit ... -m pulsekit sensor-streams --source-format kinesis \\
+    spark-submit ... pulsekit/cli.py loan-report --csv branches.csv customers.csv loans.csv --out ...
+    spark-submit ... pulsekit/cli.py sensor-streams --source-format kinesis \\
         --database iot --checkpoints hdfs:///ckpt/iot
 
 Both read the cluster's settings from spark-submit; ``sensor-streams`` runs
