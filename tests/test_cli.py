@@ -22,3 +22,29 @@ def test_loan_report_command_writes_every_output(spark, small_dir, tmp_path):
     loans = read_csv(spark, os.path.join(out, "loan_per_customer"), REPORT_SCHEMAS["loan_per_customer"])
     assert master.count() > 0 and loans.count() >= master.count()
     assert master.select("loan_id").distinct().count() == master.count()
+
+
+def test_sensor_streams_command_runs_the_chain(spark, small_dir, tmp_path):
+    import threading
+    import time
+
+    from pulsekit.sources import tables
+
+    source = str(tmp_path / "records")
+    tables.read_table(spark, small_dir, tables.SENSOR_RECORDS).write.parquet(source)
+    args = ["sensor-streams", "--source-format", "parquet", "--source-path", source,
+            "--database", "cli_streams", "--checkpoints", str(tmp_path / "ckpt"), "--no-alerts"]
+    outcome = {}
+    runner = threading.Thread(target=lambda: outcome.setdefault("code", main(args)))
+    runner.start()
+    deadline = time.time() + 240
+    while time.time() < deadline:
+        if spark.catalog.tableExists("cli_streams.anomaly_log") and spark.table("cli_streams.gold").count():
+            break
+        time.sleep(2)
+    for query in spark.streams.active:
+        query.stop()
+    runner.join(60)
+    assert outcome.get("code") == 0
+    assert spark.table("cli_streams.bronze").count() == spark.read.parquet(source).count()
+    assert spark.table("cli_streams.gold").count() > 0
