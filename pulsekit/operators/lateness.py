@@ -21,16 +21,22 @@ def watermark_drops(
     trigger_seconds: int = 10,
     delay_minutes: int = 10,
     window_minutes: int = 5,
+    batch_col: str | None = None,
 ) -> DataFrame:
     """Readings whose window had closed by their arrival, with that watermark.
 
-    Expects silver columns plus ``arrival_time``.  Returns ``device_id``,
+    Expects silver columns plus ``arrival_time``.  Micro-batches are
+    consecutive ``trigger_seconds`` intervals of arrival time, or the values
+    of ``batch_col`` (ascending) when given.  Returns ``device_id``,
     ``event_timestamp``, ``arrival_time``, ``window_start``, ``window_end``
     and ``watermark``.
     """
-    step_us = trigger_seconds * 1_000_000
-    arrival_us = F.unix_micros("arrival_time")
-    batch = ((arrival_us - F.pmod(arrival_us, F.lit(step_us))) / step_us).cast("long")
+    if batch_col:
+        batch = F.col(batch_col).cast("long")
+    else:
+        step_us = trigger_seconds * 1_000_000
+        arrival_us = F.unix_micros("arrival_time")
+        batch = ((arrival_us - F.pmod(arrival_us, F.lit(step_us))) / step_us).cast("long")
     w = F.window("event_timestamp", f"{window_minutes} minutes")
     rows = silver_with_arrival.select(
         "device_id",

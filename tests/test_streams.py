@@ -162,3 +162,39 @@ def test_source_options_from_environment(monkeypatch):
     monkeypatch.setenv("PULSEKIT_SOURCE_STREAMNAME", "sensors")
     options = jobs.options_from_env()
     assert options["awsaccesskey"] == "example-key" and options["streamname"] == "sensors"
+
+
+def test_stream_drops_what_the_lateness_model_predicts(spark, small_dir):
+    """Real silver rows fed to the gold stream in five arrival-ordered batches."""
+    from pyspark.sql import Window
+
+    from pulsekit.operators import readings, windows
+    from pulsekit.sources import tables
+
+    records = tables.read_table(spark, small_dir, tables.SENSOR_RECORDS)
+    decoded = readings.decode_json_events(records, keep=("arrival_time", "sequence_number"))
+    silver = readings.silver_readings(decoded, keep=("arrival_time", "sequence_number"))
+    arrival_order = Window.orderBy("arrival_time", "sequence_number")
+    ordered = silver.withColumn("_batch", F.ntile(5).over(arrival_order)).cache()
+    streams = SensorStreams.create(spark, "test_multi_batch")
+    table = streams.table("silver")
+    spark.createDataFrame([], SILVER_DDL).write.format("parquet").option(
+        "path", f"{streams.root}/tables/silver"
+    ).saveAsTable(table)
+    for b in range(1, 6):
+        ordered.where(F.col("_batch") == b).select(*readings.SILVER_COLUMNS).write.insertInto(table)
+        jobs.finish(streams.gold())
+    jobs.finish(streams.gold())
+
+    drops = lateness.watermark_drops(ordered, batch_col="_batch")
+    assert drops.count() > 0
+    reading_key = ["device_id", "event_timestamp", "arrival_time"]
+    kept = ordered.join(drops.select(*reading_key).distinct(), reading_key, "left_anti")
+    horizon = ordered.agg(F.max("event_timestamp")).first()[0] - dt.timedelta(minutes=10)
+    expected = windows.device_stats(kept.select(*readings.SILVER_COLUMNS)).where(
+        F.col("window_end") <= F.lit(horizon)
+    )
+    key = ["device_id", "window_start", "event_count"]
+    got = sorted(map(tuple, streams.read("gold").select(*key).collect()))
+    assert got == sorted(map(tuple, expected.select(*key).collect()))
+    ordered.unpersist()
