@@ -38,7 +38,7 @@ def silver_validate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     streams = SensorStreams.create(spark, "silver_validate_stream")
     jobs.finish(streams.bronze(data_dir))
     jobs.finish(streams.silver())
-    return streams.read("silver")
+    return streams.read("silver").select(*readings.SILVER_COLUMNS)
 
 
 def gold_device_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,13 +63,20 @@ def append_to_table(
     fmt: str = "parquet",
     trigger: dict | None = None,
     name: str | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
-    """Append a stream to a named table, tracking progress in ``checkpoint``."""
+    """Append a stream to a named table, tracking progress in ``checkpoint``.
+
+    ``partition_by`` lays the table out in one folder per value, so readers
+    filtering on those columns skip the rest.
+    """
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if trigger:
         writer = writer.trigger(**trigger)
     if name:
@@ -109,10 +116,16 @@ def start_silver(
     checkpoint: str,
     fmt: str = "parquet",
     trigger: dict | None = None,
+    partition_by: tuple[str, ...] = ("event_date",),
 ) -> StreamingQuery:
-    """Validate bronze rows incrementally and append them to silver."""
+    """Validate bronze rows incrementally and append them to silver.
+
+    Silver is partitioned by UTC event date by default, so date-bounded
+    reports read only their days.  Partition columns are listed last when
+    the table is read back.
+    """
     silver = readings.silver_readings(spark.readStream.table(bronze_table))
-    return append_to_table(silver, table, checkpoint, fmt, trigger, "silver")
+    return append_to_table(silver, table, checkpoint, fmt, trigger, "silver", partition_by)
 
 
 def start_gold(
