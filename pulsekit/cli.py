@@ -45,6 +45,8 @@ def _sensor_streams(args: argparse.Namespace) -> int:
         jobs.start_bronze(records, f"{db}.bronze", f"{ckpt}/bronze", payload=args.payload,
                           fmt=args.table_format),
     ]
+    started.append(jobs.start_quarantine(records, f"{db}.quarantine", f"{ckpt}/quarantine",
+                                         fmt=args.table_format))
     started.append(jobs.start_silver(spark, f"{db}.bronze", f"{db}.silver", f"{ckpt}/silver",
                                      fmt=args.table_format))
     started.append(jobs.start_gold(spark, f"{db}.silver", f"{db}.gold", f"{ckpt}/gold",

@@ -109,6 +109,22 @@ def start_bronze(
     return append_to_table(bronze, table, checkpoint, fmt, trigger, "bronze")
 
 
+def start_quarantine(
+    records: DataFrame,
+    table: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append every record silver rejects, with its id and first failed rule.
+
+    Reads the raw records (bronze keeps no record ids), so a rejected reading
+    can be traced back to its shard and sequence number.
+    """
+    rejects = readings.silver_rejects(records)
+    return append_to_table(rejects, table, checkpoint, fmt, trigger, "quarantine")
+
+
 def start_silver(
     spark: SparkSession,
     bronze_table: str,

@@ -39,7 +39,8 @@ def test_sensor_streams_command_runs_the_chain(spark, small_dir, tmp_path):
     runner.start()
     deadline = time.time() + 240
     while time.time() < deadline:
-        if spark.catalog.tableExists("cli_streams.anomaly_log") and spark.table("cli_streams.gold").count():
+        ready = all(spark.catalog.tableExists(f"cli_streams.{t}") for t in ("anomaly_log", "quarantine"))
+        if ready and spark.table("cli_streams.gold").count():
             break
         time.sleep(2)
     for query in spark.streams.active:
@@ -48,3 +49,5 @@ def test_sensor_streams_command_runs_the_chain(spark, small_dir, tmp_path):
     assert outcome.get("code") == 0
     assert spark.table("cli_streams.bronze").count() == spark.read.parquet(source).count()
     assert spark.table("cli_streams.gold").count() > 0
+    quarantined = spark.table("cli_streams.quarantine").count()
+    assert quarantined + spark.table("cli_streams.silver").count() == spark.read.parquet(source).count()

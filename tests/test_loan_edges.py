@@ -197,3 +197,17 @@ def test_cleaning_is_idempotent_and_ignores_partitioning(spark, odd_dir):
         a = sorted(map(tuple, getattr(m, attr).collect()), key=str)
         b = sorted(map(tuple, getattr(shuffled, attr).collect()), key=str)
         assert a == b, attr
+
+
+def test_hot_keys_keep_whole_results(spark):
+    # Made-up extracts: one customer holds a third of all loans, one loan id a third of all rows.
+    loans = [(f"L{i}", "C1" if i % 3 == 0 else f"C{i % 50 + 2}", f"B{i % 4}", i) for i in range(3000)]
+    loans += [("LHOT", f"C{k % 50 + 2}", "B1", k) for k in range(1500)]
+    customers = [(f"C{i}", "F", "L", "X", "1", "Nurse") for i in range(1, 60)]
+    branches = [(f"B{i}", f"Branch {i}", "Ohio") for i in range(4)]
+    m = model(spark, branches, customers, loans)
+    totals = {r.customer_id: r.total_loan_amount for r in reports.loan_total_by_customer(m.master).collect()}
+    assert totals["C1"] == sum(i for i in range(3000) if i % 3 == 0)
+    hot = [r for r in m.clean_loans.collect() if r.loan_id == "LHOT"]
+    assert hot == [("LHOT", "C10", "B1", 8)]
+    assert m.master.count() == 3001
