@@ -8,7 +8,7 @@ process all available input, and returns the resulting table.
 from __future__ import annotations
 
 import os
-import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,18 +208,15 @@ def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float = 300.0)
         "anomaly_log": (streams.anomaly_log(trigger=jobs.TEN_SECONDS), "10 seconds"),
         "alerts": (streams.alerts(_sender(streams), trigger=jobs.TEN_SECONDS), "10 seconds"),
     }
-    deadline = time.time() + timeout_s
     try:
-        # Upstream jobs first, so each downstream job sees everything before it drains.
-        for name in ("bronze", "silver", "gold", "anomaly_log", "alerts"):
-            query = started[name][0]
-            query.processAllAvailable()
-            if name == "gold":
-                # A no-data batch closes the windows the final watermark passed.
-                time.sleep(11)
-                query.processAllAvailable()
-            if time.time() > deadline:
-                raise TimeoutError("streams did not drain in time")
+        started["bronze"][0].processAllAvailable()
+        started["silver"][0].processAllAvailable()
+        jobs.wait_for_empty_batch(started["gold"][0], timeout_s)
+        # The log and alerts fire on the same 10-second cadence; drain them together.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            waits = [pool.submit(started[n][0].processAllAvailable) for n in ("anomaly_log", "alerts")]
+        for wait in waits:
+            wait.result()
     finally:
         for query, _ in started.values():
             query.stop()

@@ -230,6 +230,27 @@ def finish(query: StreamingQuery, timeout_s: float = 600.0) -> StreamingQuery:
     return query
 
 
+def wait_for_empty_batch(query: StreamingQuery, timeout_s: float = 120.0) -> None:
+    """Wait until ``query`` runs a micro-batch with no new input.
+
+    With a watermark, that batch is the one that emits the windows the last
+    data batch closed.  Call after the query has seen all available input.
+    """
+    import time
+
+    query.processAllAvailable()
+    seen = {p["batchId"] for p in query.recentProgress}
+    deadline = time.time() + timeout_s
+    while time.time() < deadline:
+        progress = query.lastProgress
+        if progress and progress["batchId"] not in seen and progress["numInputRows"] == 0:
+            return
+        if query.exception() is not None:
+            raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
+        time.sleep(0.5)
+    raise TimeoutError(f"stream {query.name} ran no empty batch in {timeout_s}s")
+
+
 def drain(query: StreamingQuery) -> StreamingQuery:
     """Process everything available on a running query, then stop it."""
     query.processAllAvailable()
