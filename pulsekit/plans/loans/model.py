@@ -130,7 +130,11 @@ class LoanModel:
 
     @cached_property
     def quality_summary(self) -> DataFrame:
-        """One audit row per extract: raw, null-key, duplicated and clean counts.
+        """One audit row per extract: raw, null-key, duplicated and clean counts."""
+        return self.quality_summary_with(self.orphan_customer_loans, self.orphan_branch_loans)
+
+    def quality_summary_with(self, orphan_customers: DataFrame, orphan_branches: DataFrame) -> DataFrame:
+        """The quality summary, taking the two orphan audits as given.
 
         Per-extract profiles and the loan orphan counts are stacked and merged
         by table name, one small aggregation with no join.
@@ -145,9 +149,9 @@ class LoanModel:
             for entity, raw in ((BRANCH, self.branches), (CUSTOMER, self.customers), (LOAN, self.loans))
         ]
         orphans = (
-            self.orphan_customer_loans.select(F.lit(1).alias("_c"), F.lit(None).cast("int").alias("_b"))
+            orphan_customers.select(F.lit(1).alias("_c"), F.lit(None).cast("int").alias("_b"))
             .unionByName(
-                self.orphan_branch_loans.select(F.lit(None).cast("int").alias("_c"), F.lit(1).alias("_b"))
+                orphan_branches.select(F.lit(None).cast("int").alias("_c"), F.lit(1).alias("_b"))
             )
             .agg(
                 F.count("_c").alias("orphan_customer_loans"),

@@ -17,7 +17,7 @@ from pulsekit.operators import joins
 from pulsekit.plans.loans.model import LoanModel, LoanReports
 from pulsekit.sources.csv_reports import write_csv
 
-# CSV outputs of the report export, by file name, in the order written.
+# CSV outputs of the report export, by folder name.
 REPORT_OUTPUTS = (
     "final_table",
     "loan_per_customer",
@@ -96,7 +96,9 @@ def export_reports(model: LoanModel, out_dir: str) -> dict[str, str]:
     return _export_from_staged(staged, out_dir)
 
 
-def _export_from_staged(staged: StagedLoans, out_dir: str) -> dict[str, str]:
+def _export_from_staged(
+    staged: StagedLoans, out_dir: str, extra: dict[str, DataFrame] | None = None
+) -> dict[str, str]:
     loan_customer = staged.persist(
         joins.attach(staged.loans, staged.customers, "customer_id"), "loan_customer"
     )
@@ -115,11 +117,10 @@ def _export_from_staged(staged: StagedLoans, out_dir: str) -> dict[str, str]:
         "loan_per_state": rep.total_by_state,
         "top_5_customers": rep.top_customers.drop("rank"),
     }
-    written = {name: f"{out_dir}/{name}" for name in REPORT_OUTPUTS}
-    run_together(
-        [(lambda name=name: write_csv(frames[name], written[name])) for name in REPORT_OUTPUTS]
-    )
-    return written
+    frames.update(extra or {})
+    written = {name: f"{out_dir}/{name}" for name in frames}
+    run_together([(lambda name=name: write_csv(frames[name], written[name])) for name in frames])
+    return {name: written[name] for name in REPORT_OUTPUTS}
 
 
 def run_loan_report(model: LoanModel, out_dir: str) -> DataFrame:
@@ -130,16 +131,15 @@ def run_loan_report(model: LoanModel, out_dir: str) -> DataFrame:
     reports, all as headered CSV.  Audit findings are written, never raised.
     """
     staged = StagedLoans.write(model, f"{out_dir}/_staging")
+    orphan_customers = joins.orphans(staged.loans, staged.customers, "customer_id")
+    orphan_branches = joins.orphans(
+        staged.loans, staged.branches, "branch_id", staged.broadcast_branches
+    )
     audits = {
         "audit_duplicate_keys": model.duplicate_keys,
-        "audit_orphan_customer_loans": joins.orphans(staged.loans, staged.customers, "customer_id"),
-        "audit_orphan_branch_loans": joins.orphans(
-            staged.loans, staged.branches, "branch_id", staged.broadcast_branches
-        ),
-        "loan_data_quality_summary": model.quality_summary,
+        "audit_orphan_customer_loans": orphan_customers,
+        "audit_orphan_branch_loans": orphan_branches,
+        "loan_data_quality_summary": model.quality_summary_with(orphan_customers, orphan_branches),
     }
-    run_together(
-        [(lambda name=name, df=df: write_csv(df, f"{out_dir}/{name}")) for name, df in audits.items()]
-    )
-    _export_from_staged(staged, out_dir)
+    _export_from_staged(staged, out_dir, audits)
     return staged.spark.read.parquet(f"{out_dir}/_staging/master")
