@@ -22,6 +22,13 @@ def test_loan_report_command_writes_every_output(spark, small_dir, tmp_path):
     loans = read_csv(spark, os.path.join(out, "loan_per_customer"), REPORT_SCHEMAS["loan_per_customer"])
     assert master.count() > 0 and loans.count() >= master.count()
     assert master.select("loan_id").distinct().count() == master.count()
+    from pulsekit.plans.loans import queries
+
+    summary_ddl = ("table_name STRING, raw_rows BIGINT, null_key_rows BIGINT, duplicate_keys BIGINT, "
+                   "clean_rows BIGINT, orphan_customer_loans BIGINT, orphan_branch_loans BIGINT")
+    written = read_csv(spark, os.path.join(out, "loan_data_quality_summary"), summary_ddl)
+    expected = queries.loan_data_quality_summary(spark, small_dir)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_sensor_streams_command_runs_the_chain(spark, small_dir, tmp_path):
