@@ -60,9 +60,3 @@ def utc_text(ts: Column) -> Column:
         two(F.pmod(seconds, F.lit(60)).cast("int")),
     )
 
-
-def window_start_of(ts: Column, minutes: int) -> Column:
-    """Start of the epoch-aligned ``minutes`` window holding ``ts``."""
-    size = minutes * 60 * 1_000_000
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))
