@@ -22,8 +22,22 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.timeparts import utc_text
 
-# Lines of an alert, in order; the value follows each label.
+# Alert text: the title line, then one line per field, label then value, in
+# this order; the window line joins its bounds with the separator, and the
+# two averages carry their units.
 ALERT_TITLE = "🚨 *Sensor Anomaly Detected!*"
+ALERT_LABELS = (
+    "*Device:* ",
+    "*Window:* ",
+    "*Avg Temp:* ",
+    "*Avg Humidity:* ",
+    "*Z-Score:* ",
+    "*Status:* ",
+)
+WINDOW_SEPARATOR = " → "
+TEMPERATURE_UNIT = " °C"
+HUMIDITY_UNIT = "%"
+
 WEBHOOK_URL_ENV = "PULSEKIT_WEBHOOK_URL"
 
 DELIVERY_SCHEMA = "device_id STRING, window_start TIMESTAMP, text STRING, alert_time TIMESTAMP"
@@ -44,21 +58,20 @@ def two_decimals(c: Column) -> Column:
 
 def alert_text() -> Column:
     """The seven-line alert of one window row."""
-    lines = [
-        F.lit(ALERT_TITLE),
-        F.concat(F.lit("*Device:* "), _or_null(F.col("device_id"))),
+    values = (
+        _or_null(F.col("device_id")),
         F.concat(
-            F.lit("*Window:* "),
             _or_null(utc_text(F.col("window_start"))),
-            F.lit(" → "),
+            F.lit(WINDOW_SEPARATOR),
             _or_null(utc_text(F.col("window_end"))),
         ),
-        F.concat(F.lit("*Avg Temp:* "), two_decimals(F.col("avg_temperature")), F.lit(" °C")),
-        F.concat(F.lit("*Avg Humidity:* "), two_decimals(F.col("avg_humidity")), F.lit("%")),
-        F.concat(F.lit("*Z-Score:* "), two_decimals(F.col("temperature_z_score"))),
-        F.concat(F.lit("*Status:* "), _or_null(F.col("status"))),
-    ]
-    return F.concat_ws("\n", *lines)
+        F.concat(two_decimals(F.col("avg_temperature")), F.lit(TEMPERATURE_UNIT)),
+        F.concat(two_decimals(F.col("avg_humidity")), F.lit(HUMIDITY_UNIT)),
+        two_decimals(F.col("temperature_z_score")),
+        _or_null(F.col("status")),
+    )
+    lines = [F.concat(F.lit(label), value) for label, value in zip(ALERT_LABELS, values)]
+    return F.concat_ws("\n", F.lit(ALERT_TITLE), *lines)
 
 
 def alert_messages(windows: DataFrame, alert_time: Column | None = None) -> DataFrame:
