@@ -45,25 +45,29 @@ def tumbling_window(silver: DataFrame, size: str = WINDOW) -> DataFrame:
     )
 
 
-# Temperature and humidity are range-checked in silver, so their window means
-# can be summed exactly as decimals of this type.
-EXACT_MEAN_BOUND = 1000.0
-EXACT_MEAN_TYPE = "decimal(16,13)"
+# Window means of temperature and humidity are summed as whole millionths.
+EXACT_MEAN_SCALE = 1_000_000
 
 
 def exact_mean(name: str) -> Column:
     """Mean that does not depend on the order rows are summed in.
 
-    Values are summed as decimals with 13 places and the quotient is rounded
-    once to a double, so a task retry or a different partitioning gives the
-    same bits (and the same text when a report rounds the mean).  A window
-    holding a value beyond +/-1000 or NaN falls back to the plain double mean.
+    Each value becomes a whole number of millionths (exact for readings with
+    up to six decimals), integer sums are associative, and the quotient is
+    formed once per group in decimal and rounded once to a double, so a task
+    retry or a different partitioning gives the same bits (and the same text
+    when a report rounds the mean).  A window holding a value that has no
+    such form (NaN, infinite or beyond 64 bits) takes the plain double mean.
     """
     c = F.col(name)
-    fits = F.abs(c) < F.lit(EXACT_MEAN_BOUND)
-    exact = F.avg(F.when(fits, c.cast(EXACT_MEAN_TYPE))).cast("double")
-    outliers = F.count(F.when(c.isNotNull() & ~fits, F.lit(1)))
-    return F.when(outliers == 0, exact).otherwise(F.avg(c))
+    scaled = F.round(c * F.lit(EXACT_MEAN_SCALE)).try_cast("long")
+    total = F.try_sum(scaled)
+    exact = (
+        total.cast("decimal(19,0)")
+        / (F.count(scaled) * F.lit(EXACT_MEAN_SCALE)).cast("decimal(19,0)")
+    ).cast("double")
+    every_value_scaled = (F.count(scaled) == F.count(c)) & total.isNotNull()
+    return F.when(every_value_scaled, exact).otherwise(F.avg(c))
 
 
 def device_window_metrics(silver: DataFrame, size: str = WINDOW) -> DataFrame:
