@@ -83,9 +83,18 @@ def alert_messages(windows: DataFrame, alert_time: Column | None = None) -> Data
     return with_text.withColumn("body", F.to_json(F.struct("text")))
 
 
+def alert_key(device_id: str | None, window_start) -> str:
+    """Key a receiver can use to drop repeated deliveries of one alert."""
+    return f"{device_id}|{window_start}"
+
+
 @dataclass(frozen=True)
 class WebhookSender:
-    """POSTs JSON bodies to a webhook with a timeout and bounded retries."""
+    """POSTs JSON bodies to a webhook with a timeout and bounded retries.
+
+    Each request carries the alert's key in an ``Idempotency-Key`` header,
+    so a receiver can drop the repeats that at-least-once delivery allows.
+    """
 
     url: str
     timeout: float = 5.0
@@ -99,17 +108,17 @@ class WebhookSender:
             raise RuntimeError(f"set {variable} to the webhook address")
         return cls(url, **kwargs)
 
-    def __call__(self, bodies: list[str]) -> None:
-        for body in bodies:
-            self._send(body)
+    def __call__(self, alerts: list[tuple[str, str]]) -> None:
+        for key, body in alerts:
+            self._send(key, body)
 
-    def _send(self, body: str) -> None:
+    def _send(self, key: str, body: str) -> None:
         last: Exception | None = None
         for attempt in range(self.attempts):
             request = urllib.request.Request(
                 self.url,
                 data=body.encode("utf-8"),
-                headers={"Content-Type": "application/json"},
+                headers={"Content-Type": "application/json", "Idempotency-Key": key},
                 method="POST",
             )
             try:
@@ -125,7 +134,8 @@ class WebhookSender:
 
 @dataclass(frozen=True)
 class OutboxSender:
-    """Writes JSON bodies as lines of files in a folder every executor mounts.
+    """Writes alerts as JSON lines ``{"key": ..., "body": {...}}`` in a folder
+    every executor mounts.
 
     Useful where no webhook is reachable: another process can forward the
     outbox later.  Each call writes one new file.
@@ -133,20 +143,21 @@ class OutboxSender:
 
     folder: str
 
-    def __call__(self, bodies: list[str]) -> None:
-        if not bodies:
+    def __call__(self, alerts: list[tuple[str, str]]) -> None:
+        if not alerts:
             return
         os.makedirs(self.folder, exist_ok=True)
         path = os.path.join(self.folder, f"alerts-{uuid.uuid4().hex}.jsonl")
         with open(path, "w", encoding="utf-8") as out:
-            for body in bodies:
-                out.write(body + "\n")
+            for key, body in alerts:
+                out.write(json.dumps({"key": key, "body": json.loads(body)}, ensure_ascii=False) + "\n")
 
 
 def deliver(alerts: DataFrame, sender) -> DataFrame:
     """Send each alert's body through ``sender``; one delivery row per alert.
 
-    ``sender`` takes a list of bodies and raises when any cannot be
+    ``sender`` takes a list of ``(key, body)`` pairs, the key naming the
+    device and window (see :func:`alert_key`), and raises when any cannot be
     delivered.  ``alert_time`` of a delivery row is the time its batch was
     sent.  Delivery is at least once: a retried task sends its rows again,
     and the device id and window start let the receiver drop repeats.
@@ -154,7 +165,8 @@ def deliver(alerts: DataFrame, sender) -> DataFrame:
 
     def send_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sender(batch["body"].tolist())
+            keys = [alert_key(d, w) for d, w in zip(batch["device_id"], batch["window_start"])]
+            sender(list(zip(keys, batch["body"].tolist())))
             sent_at = pd.Timestamp.now(tz="UTC")
             yield pd.DataFrame(
                 {

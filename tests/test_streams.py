@@ -88,7 +88,7 @@ def test_delete_keeps_other_and_null_devices(spark):
     assert spark.table(table).count() == 3
 
 
-def failing_sender(bodies):
+def failing_sender(alerts):
     raise RuntimeError("webhook unreachable")
 
 
@@ -110,23 +110,24 @@ def test_outbox_delivery_one_row_per_alert(spark, small_dir, tmp_path):
         streams.table("manual_windows")
     ).where("coalesce(is_anomaly, false)").count()
     assert delivered.count() == flagged
-    bodies = [line for f in os.listdir(tmp_path) for line in open(tmp_path / f, encoding="utf-8")]
-    assert len(bodies) == flagged
-    assert {json.loads(b)["text"] for b in bodies} == {r.text for r in delivered.collect()}
+    lines = [json.loads(line) for f in os.listdir(tmp_path) for line in open(tmp_path / f, encoding="utf-8")]
+    assert len(lines) == flagged
+    assert {line["body"]["text"] for line in lines} == {r.text for r in delivered.collect()}
+    assert all(line["key"].count("|") == 1 for line in lines)
 
 
 def test_webhook_sender_retries_then_fails(monkeypatch):
     calls = []
 
     def refuse(request, timeout):
-        calls.append(timeout)
+        calls.append((timeout, request.get_header("Idempotency-key")))
         raise OSError("connection refused")
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     sender = alerts.WebhookSender("http://alerts.invalid/hook", attempts=3, backoff=0.0)
     with pytest.raises(RuntimeError):
-        sender(['{"text": "x"}'])
-    assert calls == [5.0, 5.0, 5.0]
+        sender([("d1|2026-02-02 00:00:00", '{"text": "x"}')])
+    assert calls == [(5.0, "d1|2026-02-02 00:00:00")] * 3
 
 
 def test_watermark_drops_match_simulation(spark):
