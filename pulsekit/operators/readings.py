@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.payload import (
-    READING_COLUMNS,
     SENSOR_COLUMNS,
     payload_struct,
     strict_device_id,
