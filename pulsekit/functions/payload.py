@@ -18,7 +18,6 @@ READING_SCHEMA = StructType(
         StructField("device_id", StringType()),
     ]
 )
-READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
 SENSOR_COLUMNS = ["temperature", "humidity", "air_quality", "light", "loudness"]
 
 

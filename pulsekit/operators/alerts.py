@@ -180,8 +180,3 @@ def deliver(alerts: DataFrame, sender) -> DataFrame:
     return alerts.select("device_id", "window_start", "text", "body").mapInPandas(
         send_batches, DELIVERY_SCHEMA
     )
-
-
-def body_text(body: str) -> str:
-    """The ``text`` field of an alert body."""
-    return json.loads(body)["text"]

@@ -53,7 +53,6 @@ LOAN = Entity(
     defaults={"loan_amount": 0},
     order=("customer_id", "branch_id", "loan_amount"),
 )
-ENTITIES = (BRANCH, CUSTOMER, LOAN)
 
 
 def has_null_key(entity: Entity) -> Column:

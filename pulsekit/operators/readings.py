@@ -40,9 +40,6 @@ SILVER_COLUMNS = [
     *SENSOR_COLUMNS,
 ]
 
-# Checks a reading must pass, in the order a rejection reports them.
-REJECT_ORDER = ("event_time", "device_id", *SENSOR_COLUMNS)
-
 
 def decode_json_events(records: DataFrame, payload: str = "data", keep: tuple[str, ...] = ()) -> DataFrame:
     """The seven reading fields of each record's JSON payload, one row per record.

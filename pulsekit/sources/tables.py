@@ -29,13 +29,6 @@ RECORD_SCHEMA = (
     "arrival_time TIMESTAMP, data BINARY"
 )
 
-SCHEMAS = {
-    BRANCHES: BRANCH_SCHEMA,
-    CUSTOMERS: CUSTOMER_SCHEMA,
-    LOANS: LOAN_SCHEMA,
-    SENSOR_RECORDS: RECORD_SCHEMA,
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
