@@ -52,8 +52,15 @@ def two_decimals(c: Column) -> Column:
 
     Spark's ``round`` works on the value's shortest decimal form (2.675 gives
     2.68) and the cast prints it shortest (22.4, 23.0); null prints null.
+    From 10 million up, where that cast switches to exponent notation, the
+    value is printed through a two-place decimal with one trailing zero
+    dropped (10000000.0, 123456789.13).  Values that round to zero print
+    0.0, without a sign.
     """
-    return _or_null(F.round(c.cast("double"), 2).cast("string"))
+    rounded = F.round(c.cast("double"), 2)
+    plain = F.regexp_replace(rounded.cast("decimal(38,2)").cast("string"), "([.][0-9])0$", "$1")
+    text = F.when(F.abs(rounded) >= F.lit(1e7), plain).otherwise(rounded.cast("string"))
+    return _or_null(text)
 
 
 def alert_text() -> Column:

@@ -205,3 +205,13 @@ def test_numbering_with_one_hot_time(spark):
     assert sorted((r.position, r.window_start, r.device_id) for r in got) == [
         (i + 1, w, d) for i, (w, d) in enumerate(expected)
     ]
+
+
+def test_alert_numbers_print_without_exponent(spark):
+    from pulsekit.operators.alerts import two_decimals
+
+    values = [1e7, 123456789.125, 22.4, 23.0, -0.001, 2.675, None]
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    got = [r[0] for r in df.select(two_decimals(F.col("x"))).collect()]
+    # Decimal rounding has no negative zero: -0.001 prints 0.0.
+    assert got == ["10000000.0", "123456789.13", "22.4", "23.0", "0.0", "2.68", "null"]
