@@ -39,6 +39,8 @@ def _sensor_streams(args: argparse.Namespace) -> int:
     spark = build_session("pulsekit-sensor-streams")
     db, ckpt = args.database, args.checkpoints.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    # Wait below for these jobs only, not for queries that ended earlier in the session.
+    spark.streams.resetTerminated()
     options = jobs.options_from_env()
     records = jobs.record_stream(spark, args.source_path, args.source_format, options)
     started = [

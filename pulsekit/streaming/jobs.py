@@ -11,6 +11,7 @@ and stop.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -79,8 +80,8 @@ def append_to_table(
         writer = writer.partitionBy(*partition_by)
     if trigger:
         writer = writer.trigger(**trigger)
-    if name:
-        writer = writer.queryName(name)
+    # Active query names must be unique in a session; name each by its table.
+    writer = writer.queryName(f"{name}:{table}" if name else table)
     return writer.toTable(table)
 
 
@@ -207,7 +208,7 @@ def start_alerts(
     writer = (
         flagged.writeStream.foreachBatch(send_batch)
         .option("checkpointLocation", checkpoint)
-        .queryName("alerts")
+        .queryName(f"alerts:{delivery_table}")
     )
     if trigger:
         writer = writer.trigger(**trigger)
@@ -236,8 +237,6 @@ def wait_for_empty_batch(query: StreamingQuery, timeout_s: float = 120.0) -> Non
     With a watermark, that batch is the one that emits the windows the last
     data batch closed.  Call after the query has seen all available input.
     """
-    import time
-
     query.processAllAvailable()
     seen = {p["batchId"] for p in query.recentProgress}
     deadline = time.time() + timeout_s
