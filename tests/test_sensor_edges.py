@@ -15,6 +15,10 @@ from pulsekit.operators.alerts import alert_messages
 T0 = 1_770_000_000_000 - (1_770_000_000_000 % 300_000)
 
 
+# Every payload in this file is made up for the test; several are
+# deliberately malformed or mistyped JSON.
+
+
 def records(spark, payloads):
     return spark.createDataFrame([(p,) for p in payloads], "data BINARY")
 

@@ -89,6 +89,7 @@ def test_delete_keeps_other_and_null_devices(spark):
 
 
 def failing_sender(alerts):
+    # Stands in for a webhook that is down.
     raise RuntimeError("webhook unreachable")
 
 
