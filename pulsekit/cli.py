@@ -33,7 +33,7 @@ def _loan_report(args: argparse.Namespace) -> int:
 
 
 def _sensor_streams(args: argparse.Namespace) -> int:
-    from pulsekit.operators.alerts import DELIVERY_SCHEMA, WebhookSender
+    from pulsekit.operators.alerts import WebhookSender
     from pulsekit.streaming import jobs
 
     spark = build_session("pulsekit-sensor-streams")
@@ -57,11 +57,9 @@ def _sensor_streams(args: argparse.Namespace) -> int:
                                           f"{ckpt}/anomaly_log", fmt=args.table_format))
     if not args.no_alerts:
         deliveries = f"{db}.alert_deliveries"
-        if not spark.catalog.tableExists(deliveries):
-            spark.createDataFrame([], DELIVERY_SCHEMA).write.saveAsTable(deliveries)
         manual = f"{db}.manual_windows" if spark.catalog.tableExists(f"{db}.manual_windows") else None
         started.append(jobs.start_alerts(spark, f"{db}.gold", manual, WebhookSender.from_env(),
-                                         deliveries, f"{ckpt}/alerts"))
+                                         deliveries, f"{ckpt}/alerts", fmt=args.table_format))
     spark.streams.awaitAnyTermination()
     failed = [q for q in started if q.exception() is not None]
     for query in started:

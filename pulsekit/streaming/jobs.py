@@ -187,32 +187,25 @@ def start_alerts(
     sender,
     delivery_table: str,
     checkpoint: str,
+    fmt: str = "parquet",
     trigger: dict | None = TEN_SECONDS,
 ) -> StreamingQuery:
     """Send one webhook alert per flagged window of gold and the manual table.
 
-    Each micro-batch builds the messages, delivers them from the executors
-    (see :func:`pulsekit.operators.alerts.deliver`) and appends one row per
-    sent alert to ``delivery_table``.  A send that keeps failing fails the
-    batch, and the stream stops with that error.
+    Messages are built and delivered from the executors inside the stream
+    (see :func:`pulsekit.operators.alerts.deliver`), and one row per sent
+    alert is appended to ``delivery_table`` by the file sink, whose commit
+    log records each micro-batch once: a batch replayed after a failure may
+    send some alerts again (receivers drop repeats by key) but leaves a
+    single copy in the table.  A send that keeps failing fails the batch,
+    and the stream stops with that error.
     """
     source = spark.readStream.table(gold_table)
     if manual_table:
         source = source.unionByName(spark.readStream.table(manual_table))
     flagged = anomalies.anomalous_windows(source)
-
-    def send_batch(batch: DataFrame, batch_id: int) -> None:
-        delivered = alerts.deliver(alerts.alert_messages(batch), sender)
-        delivered.write.insertInto(delivery_table)
-
-    writer = (
-        flagged.writeStream.foreachBatch(send_batch)
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"alerts:{delivery_table}")
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    delivered = alerts.deliver(alerts.alert_messages(flagged), sender)
+    return append_to_table(delivered, delivery_table, checkpoint, fmt, trigger, "alerts")
 
 
 def finish(query: StreamingQuery, timeout_s: float = 600.0) -> StreamingQuery:

@@ -200,3 +200,16 @@ def test_stream_drops_what_the_lateness_model_predicts(spark, small_dir):
     got = sorted(map(tuple, streams.read("gold").select(*key).collect()))
     assert got == sorted(map(tuple, expected.select(*key).collect()))
     ordered.unpersist()
+
+
+def test_alert_restart_sends_and_records_nothing_new(spark, small_dir, tmp_path):
+    streams = SensorStreams.create(spark, "test_alert_restart")
+    streams.run_medallion(small_dir)
+    streams.manual_windows(small_dir)
+    outbox = alerts.OutboxSender(str(tmp_path))
+    jobs.finish(streams.alerts(outbox))
+    recorded = streams.read("alert_deliveries").count()
+    sent = sum(1 for f in os.listdir(tmp_path) for _ in open(tmp_path / f, encoding="utf-8"))
+    jobs.finish(streams.alerts(outbox))
+    assert streams.read("alert_deliveries").count() == recorded == sent > 0
+    assert sum(1 for f in os.listdir(tmp_path) for _ in open(tmp_path / f, encoding="utf-8")) == sent
