@@ -32,6 +32,17 @@ def _loan_report(args: argparse.Namespace) -> int:
     return 0
 
 
+def _sensor_backfill(args: argparse.Namespace) -> int:
+    from pulsekit.plans.sensors.backfill import run_sensor_backfill
+    from pulsekit.sources import tables
+
+    spark = build_session("pulsekit-sensor-backfill")
+    records = tables.read_records(spark, args.tables)
+    paths = run_sensor_backfill(records, args.out)
+    print("written: " + ", ".join(f"{name} -> {path}" for name, path in paths.items()))
+    return 0
+
+
 def _sensor_streams(args: argparse.Namespace) -> int:
     from pulsekit.operators.alerts import WebhookSender
     from pulsekit.streaming import jobs
@@ -79,6 +90,11 @@ def main(argv: list[str] | None = None) -> int:
     loan.add_argument("--out", required=True, help="output folder (replaced on rerun)")
     loan.set_defaults(run=_loan_report)
 
+    backfill = commands.add_parser("sensor-backfill", help="rebuild all sensor layers in one batch")
+    backfill.add_argument("--tables", required=True, help="folder with sensor_records.parquet")
+    backfill.add_argument("--out", required=True, help="output folder (layers replaced on rerun)")
+    backfill.set_defaults(run=_sensor_backfill)
+
     streams = commands.add_parser("sensor-streams", help="run bronze, silver, gold, log and alerts")
     streams.add_argument("--source-format", required=True)
     streams.add_argument("--source-path", default=None)

@@ -58,3 +58,24 @@ def test_sensor_streams_command_runs_the_chain(spark, small_dir, tmp_path):
     assert spark.table("cli_streams.gold").count() > 0
     quarantined = spark.table("cli_streams.quarantine").count()
     assert quarantined + spark.table("cli_streams.silver").count() == spark.read.parquet(source).count()
+
+
+def test_sensor_backfill_writes_every_layer(spark, small_dir, tmp_path):
+    from pulsekit.operators import readings
+    from pulsekit.plans.sensors import queries as sensors
+
+    out = str(tmp_path / "layers")
+    assert main(["sensor-backfill", "--tables", small_dir, "--out", out]) == 0
+    from .compare import assert_same_rows
+
+    silver = spark.read.parquet(os.path.join(out, "silver")).select(*readings.SILVER_COLUMNS)
+    assert_same_rows(silver, sensors.silver_readings(spark, small_dir).toPandas())
+    gold = spark.read.parquet(os.path.join(out, "gold"))
+    expected = sensors.device_stats(spark, small_dir)
+    key = ["device_id", "window_start", "event_count", "is_anomaly"]
+    assert sorted(map(tuple, gold.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
+    log = spark.read.parquet(os.path.join(out, "anomaly_log"))
+    assert log.count() == expected.where("is_anomaly").count()
+    bronze = spark.read.parquet(os.path.join(out, "bronze")).count()
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    assert bronze == quarantine + silver.count()
