@@ -7,14 +7,13 @@ and a lost executor only recomputes the stage it was running.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.operators import joins
 from pulsekit.plans.loans.model import LoanModel, LoanReports
+from pulsekit.plans.parallel import run_together
 from pulsekit.sources.csv_reports import write_csv
 
 # CSV outputs of the report export, by folder name.
@@ -30,19 +29,6 @@ REPORT_OUTPUTS = (
 )
 
 
-def run_together(writes: list[Callable[[], None]], parallel: int = 4) -> None:
-    """Submit independent write jobs side by side and wait for all of them.
-
-    Small outputs each leave most of the cluster idle; running them as
-    concurrent Spark jobs overlaps their scheduling and I/O.  The first
-    failure is raised once every job has finished.
-    """
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = [pool.submit(write) for write in writes]
-    for future in futures:
-        future.result()
-
-
 @dataclass
 class StagedLoans:
     """Cleaned tables written once and read back for every later step."""

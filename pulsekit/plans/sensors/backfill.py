@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.operators import anomalies, readings, windows
-from pulsekit.plans.loans.report_job import run_together
+from pulsekit.plans.parallel import run_together
 
 LAYERS = ("bronze", "quarantine", "silver", "gold", "anomaly_log")
 
