@@ -219,3 +219,24 @@ def test_alert_numbers_print_without_exponent(spark):
     got = [r[0] for r in df.select(two_decimals(F.col("x"))).collect()]
     # Decimal rounding has no negative zero: -0.001 prints 0.0.
     assert got == ["10000000.0", "123456789.13", "22.4", "23.0", "0.0", "2.68", "null"]
+
+
+def test_windows_before_1970(spark):
+    payloads = [reading(ms=-1), reading(ms=-300_000), reading(ms=-300_001), reading(ms=0)]
+    out = windows.tumbling_window(silver_of(spark, payloads)).collect()
+    starts = sorted(int((r.window_start - dt.datetime(1970, 1, 1)).total_seconds()) for r in out)
+    assert starts == [-600, -300, -300, 0]
+
+
+def test_alert_window_text_ignores_session_time_zone(spark):
+    row = spark.createDataFrame(
+        [("d1", dt.datetime(2026, 2, 3, 23, 55), dt.datetime(2026, 2, 4, 0, 0), 1.0, 1.0, 1.0, "ANOMALY")],
+        "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, avg_temperature DOUBLE, "
+        "avg_humidity DOUBLE, temperature_z_score DOUBLE, status STRING",
+    )
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        text = alert_messages(row, F.lit(dt.datetime(2026, 2, 9))).collect()[0].text
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert "*Window:* 2026-02-03 23:55:00 → 2026-02-04 00:00:00" in text.split("\n")
