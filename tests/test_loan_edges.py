@@ -211,3 +211,26 @@ def test_hot_keys_keep_whole_results(spark):
     hot = [r for r in m.clean_loans.collect() if r.loan_id == "LHOT"]
     assert hot == [("LHOT", "C10", "B1", 8)]
     assert m.master.count() == 3001
+
+
+def test_exported_csv_reads_back_exactly(spark, odd_dir, tmp_path):
+    from pulsekit.plans.loans import queries
+    from pulsekit.plans.loans.report_job import export_reports
+
+    model = LoanModel.from_tables(spark, odd_dir)
+    written = export_reports(model, str(tmp_path / "export"))
+    rep = LoanReports(model.master)
+    expected = {
+        "final_table": model.master,
+        "loan_per_customer": model.loan_customer,
+        "loan_per_branch": rep.total_by_branch,
+        "loan_per_customer_amount": rep.total_by_customer,
+        "avg_loan_per_branch": rep.avg_by_branch,
+        "avg_loan_per_occupation": rep.avg_by_occupation,
+        "loan_per_state": rep.total_by_state,
+        "top_5_customers": rep.top_customers.drop("rank"),
+    }
+    for name, df in expected.items():
+        back = read_csv(spark, written[name], queries.REPORT_SCHEMAS[name])
+        assert back.columns == df.columns, name
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str), name
