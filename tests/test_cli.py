@@ -79,3 +79,21 @@ def test_sensor_backfill_writes_every_layer(spark, small_dir, tmp_path):
     bronze = spark.read.parquet(os.path.join(out, "bronze")).count()
     quarantine = spark.read.parquet(os.path.join(out, "quarantine")).count()
     assert bronze == quarantine + silver.count()
+
+
+def test_loan_report_command_reads_csv_extracts(spark, small_dir, tmp_path):
+    from pulsekit.sources import tables
+    from pulsekit.sources.csv_reports import write_csv
+
+    paths = []
+    for name in (tables.BRANCHES, tables.CUSTOMERS, tables.LOANS):
+        paths.append(str(tmp_path / name))
+        write_csv(tables.read_table(spark, small_dir, name), paths[-1])
+    out = str(tmp_path / "reports")
+    assert main(["loan-report", "--csv", *paths, "--out", out]) == 0
+    from pulsekit.plans.loans import queries
+
+    master = read_csv(spark, os.path.join(out, "final_table"), REPORT_SCHEMAS["final_table"])
+    assert sorted(map(tuple, master.collect())) == sorted(
+        map(tuple, queries.loan_master(spark, small_dir).collect())
+    )

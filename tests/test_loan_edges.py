@@ -234,3 +234,15 @@ def test_exported_csv_reads_back_exactly(spark, odd_dir, tmp_path):
         back = read_csv(spark, written[name], queries.REPORT_SCHEMAS[name])
         assert back.columns == df.columns, name
         assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str), name
+
+
+def test_csv_inference_reads_typed_columns(spark, tmp_path):
+    from pulsekit.sources.tables import read_csv_table
+
+    # Made-up branch extract with an upper-case header, as delivered.
+    path = tmp_path / "branches.csv"
+    path.write_text('BRANCH_ID,BRANCH_NAME,BRANCH_STATE,OPENED\nB00001,"North, Old",Ohio,1999\n', encoding="utf-8")
+    df = normalize_columns(read_csv_table(spark, str(path), infer=True))
+    assert df.columns == ["branch_id", "branch_name", "branch_state", "opened"]
+    assert dict(df.dtypes)["opened"] == "int"
+    assert df.collect()[0].branch_name == "North, Old"
