@@ -197,7 +197,8 @@ def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float = 300.0)
 
     Bronze and silver use the default trigger; gold, the anomaly log and
     alerts fire every 10 seconds.  Returns, per job, its trigger, the number
-    of micro-batches run and the input rows they processed.
+    of micro-batches run, the input rows they processed and the rows its
+    watermark dropped as too late (from the query's progress reports).
     """
     streams = SensorStreams.create(spark, "stream_trigger")
     streams.manual_windows(data_dir)
@@ -224,8 +225,17 @@ def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float = 300.0)
     for name, (query, trigger) in started.items():
         progress = query.recentProgress
         batches = len({p["batchId"] for p in progress})
-        rows.append((name, trigger, batches, sum(int(p.get("numInputRows", 0)) for p in progress)))
-    return spark.createDataFrame(rows, "job STRING, trigger STRING, batches BIGINT, input_rows BIGINT")
+        input_rows = sum(int(p.get("numInputRows", 0)) for p in progress)
+        dropped = sum(
+            int(op.get("numRowsDroppedByWatermark", 0))
+            for p in progress
+            for op in p.get("stateOperators", [])
+        )
+        rows.append((name, trigger, batches, input_rows, dropped))
+    return spark.createDataFrame(
+        rows,
+        "job STRING, trigger STRING, batches BIGINT, input_rows BIGINT, late_rows_dropped BIGINT",
+    )
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
