@@ -197,8 +197,10 @@ def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float = 300.0)
 
     Bronze and silver use the default trigger; gold, the anomaly log and
     alerts fire every 10 seconds.  Returns, per job, its trigger, the number
-    of micro-batches run, the input rows they processed and the rows its
-    watermark dropped as too late (from the query's progress reports).
+    of micro-batches run, the input rows they processed, and the rows its
+    state operator dropped as too late (Spark's progress metric; for the
+    window aggregation these are partial aggregates, not readings: see
+    ``stream_late_data`` for the readings).
     """
     streams = SensorStreams.create(spark, "stream_trigger")
     streams.manual_windows(data_dir)
@@ -234,7 +236,7 @@ def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float = 300.0)
         rows.append((name, trigger, batches, input_rows, dropped))
     return spark.createDataFrame(
         rows,
-        "job STRING, trigger STRING, batches BIGINT, input_rows BIGINT, late_rows_dropped BIGINT",
+        "job STRING, trigger STRING, batches BIGINT, input_rows BIGINT, late_state_rows_dropped BIGINT",
     )
 
 
