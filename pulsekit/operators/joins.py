@@ -23,24 +23,91 @@ def sized_dimension(dim: DataFrame, broadcast: bool) -> DataFrame:
     return F.broadcast(dim) if broadcast else dim
 
 
+def hot_keys(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """Keys holding more than 1/(4 * parts) of all rows, with their salt count.
+
+    At most ``4 * parts`` keys qualify, so the result is small by
+    construction.  ``_salts`` is about the number of partitions a key's rows
+    would fill (at least 2), so a hot key is spread over that many tasks.
+    Counting aggregates partially, so even the hottest key costs one row per
+    input split.
+    """
+    per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    salts = F.greatest(F.lit(2), F.ceil(F.col("_n") * F.lit(parts) / total)).cast("int")
+    return per_key.where(F.col("_n") * F.lit(4 * parts) > total).select(key, salts.alias("_salts"))
+
+
+def _salted(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides: hot keys get one of their salts per fact row
+    (a hash of the row, so retries repeat it) and one dimension row per salt;
+    other keys get salt 0."""
+    flags = F.broadcast(hot)
+    f = fact.join(flags, key, "left").select(
+        *fact.columns,
+        F.when(
+            F.col("_salts").isNotNull(),
+            F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col("_salts")),
+        )
+        .otherwise(F.lit(0))
+        .cast("int")
+        .alias("_salt"),
+    )
+    d = dim.join(flags, key, "left").select(
+        *dim.columns,
+        F.explode(
+            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(
+                F.array(F.lit(0))
+            )
+        ).alias("_salt"),
+    )
+    return f, d
+
+
+def _parts(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def orphans(
-    fact: DataFrame, dim: DataFrame, key: str, broadcast: bool = False
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    broadcast: bool = False,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Fact rows whose ``key`` matches no dimension row, fact columns only.
 
     Written as a left anti join rather than a left join plus null test, which
-    Spark does not rewrite on its own.
+    Spark does not rewrite on its own.  Without a broadcast, keys that hold a
+    large share of the fact rows are salted (see :func:`hot_keys`, counted on
+    ``hot_source``, default ``fact``) so no task receives all of a hot key.
     """
-    keys = sized_dimension(dim.select(key), broadcast)
-    return fact.join(keys, key, "left_anti").select(*fact.columns)
+    keys = dim.select(key)
+    if broadcast:
+        return fact.join(F.broadcast(keys), key, "left_anti").select(*fact.columns)
+    hot = hot_keys(fact if hot_source is None else hot_source, key, _parts(fact))
+    f, d = _salted(fact, keys, key, hot)
+    return f.join(d, [key, "_salt"], "left_anti").select(*fact.columns)
 
 
 def attach(
-    fact: DataFrame, dim: DataFrame, key: str, broadcast: bool = False
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    broadcast: bool = False,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join on ``key``: key first, then fact columns, then dimension columns.
 
-    Without a checked size the planner picks the strategy; adaptive execution
-    splits skewed keys of a sort-merge join.
+    ``dim`` holds one row per key.  With a checked size it is broadcast.
+    Otherwise keys holding a large share of the fact rows are split over
+    several tasks by salting (see :func:`hot_keys`, counted on
+    ``hot_source``, default ``fact``): Spark's adaptive skew handling cannot
+    split these joins, because the dimension arrives already partitioned by
+    its deduplication.
     """
-    return fact.join(sized_dimension(dim, broadcast), key, "inner")
+    if broadcast:
+        return fact.join(F.broadcast(dim), key, "inner")
+    hot = hot_keys(fact if hot_source is None else hot_source, key, _parts(fact))
+    f, d = _salted(fact, dim, key, hot)
+    return f.join(d, [key, "_salt"], "inner").drop("_salt")

@@ -116,12 +116,18 @@ class LoanModel:
 
     @cached_property
     def orphan_customer_loans(self) -> DataFrame:
-        return joins.orphans(self.clean_loans, self.clean_customers, "customer_id")
+        return joins.orphans(
+            self.clean_loans, self.clean_customers, "customer_id", hot_source=self.loans_with_keys
+        )
 
     @cached_property
     def orphan_branch_loans(self) -> DataFrame:
         return joins.orphans(
-            self.clean_loans, self.clean_branches, "branch_id", self.broadcast_branches
+            self.clean_loans,
+            self.clean_branches,
+            "branch_id",
+            self.broadcast_branches,
+            hot_source=self.loans_with_keys,
         )
 
     @cached_property
@@ -168,12 +174,19 @@ class LoanModel:
     # -- joins ----------------------------------------------------------------
     @cached_property
     def loan_customer(self) -> DataFrame:
-        return joins.attach(self.clean_loans, self.clean_customers, "customer_id")
+        """Hot customers (counted on the keyed raw loans) are salted in the join."""
+        return joins.attach(
+            self.clean_loans, self.clean_customers, "customer_id", hot_source=self.loans_with_keys
+        )
 
     @cached_property
     def master(self) -> DataFrame:
         return joins.attach(
-            self.loan_customer, self.clean_branches, "branch_id", self.broadcast_branches
+            self.loan_customer,
+            self.clean_branches,
+            "branch_id",
+            self.broadcast_branches,
+            hot_source=self.loans_with_keys,
         )
 
 

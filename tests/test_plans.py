@@ -45,8 +45,16 @@ def test_reports_use_no_nested_loop_joins(spark, small_dir):
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
-    plan = physical_plan(loans.loan_total_by_state(spark, small_dir))
-    loan_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "loan_id" in line]
-    assert loan_scan and all("loan_amount" in line for line in loan_scan)
-    branch_scan = [line for line in plan.splitlines() if "ReadSchema: struct<BRANCH_ID" in line]
-    assert branch_scan
+    gold = physical_plan(sensors.device_stats(spark, small_dir))
+    record_scans = [line for line in gold.splitlines() if "ReadSchema" in line]
+    assert record_scans and all("partition_key" not in l and "arrival_time" not in l for l in record_scans)
+    loans_plan = physical_plan(loans.loan_master(spark, small_dir))
+    loan_scans = [line for line in loans_plan.splitlines() if "ReadSchema: struct<loan_id" in line]
+    # The hot-key count reads the keys only; the join input reads the amount too.
+    assert any("loan_amount" not in line for line in loan_scans)
+    assert any("loan_amount" in line for line in loan_scans)
+
+
+def test_hot_keys_are_salted_in_unbroadcast_joins(spark, small_dir):
+    plan = physical_plan(loans.loan_customer(spark, small_dir))
+    assert "_salt" in plan and "xxhash64" in plan
