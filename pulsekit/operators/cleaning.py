@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsekit.operators.joins import attach
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -135,8 +137,8 @@ def dedupe_choices(df: DataFrame, entity: Entity) -> DataFrame:
 
     Expects rows already past :func:`drop_null_keys` and :func:`fill_defaults`.
     Exact copies of the kept row show ``kept`` false after the first.  Per-key
-    winners come from a partial aggregation and are joined back, so a hot key
-    is never gathered into one task.
+    winners come from a partial aggregation and are joined back with hot keys
+    salted, so a hot key is never gathered into one task.
     """
     cols = df.columns
     tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
@@ -149,7 +151,7 @@ def dedupe_choices(df: DataFrame, entity: Entity) -> DataFrame:
             ),
         )
         .where(F.col("_rows") > 1)
-        .select("_wkey", F.col("_first._row_id").alias("_kept_id"))
+        .select(F.col("_wkey").alias(entity.key), F.col("_first._row_id").alias("_kept_id"))
     )
-    joined = tagged.join(winners, tagged[entity.key] == winners["_wkey"], "inner")
+    joined = attach(tagged, winners, entity.key)
     return joined.select(*cols, (F.col("_row_id") == F.col("_kept_id")).alias("kept"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsekit.operators.joins import attach
+
 
 
 def watermark_drops(
@@ -54,7 +56,8 @@ def watermark_drops(
             "watermark"
         ),
     )
-    joined = rows.join(marks, "_batch")
+    # Salted join: one trigger interval may carry a burst of readings.
+    joined = attach(rows, marks, "_batch")
     return joined.where(F.col("window_end") <= F.col("watermark")).select(
         "device_id", "event_timestamp", "arrival_time", "window_start", "window_end", "watermark"
     )
