@@ -24,7 +24,7 @@ def sized_dimension(dim: DataFrame, broadcast: bool) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str, parts: int) -> DataFrame:
-    """Keys holding more than 1/(4 * parts) of all rows, with their salt count.
+    """Keys holding more than 1/(4 * parts) of the keyed rows, with their salt count.
 
     At most ``4 * parts`` keys qualify, so the result is small by
     construction.  ``_salts`` is about the number of partitions a key's rows
@@ -33,7 +33,7 @@ def hot_keys(rows: DataFrame, key: str, parts: int) -> DataFrame:
     input split.
     """
     per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    total = per_key.agg(F.sum("_n")).scalar()
     salts = F.greatest(F.lit(2), F.ceil(F.col("_n") * F.lit(parts) / total)).cast("int")
     return per_key.where(F.col("_n") * F.lit(4 * parts) > total).select(key, salts.alias("_salts"))
 
