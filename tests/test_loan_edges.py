@@ -246,3 +246,23 @@ def test_csv_inference_reads_typed_columns(spark, tmp_path):
     assert df.columns == ["branch_id", "branch_name", "branch_state", "opened"]
     assert dict(df.dtypes)["opened"] == "int"
     assert df.collect()[0].branch_name == "North, Old"
+
+
+def test_hot_keys_are_bounded_and_sized(spark):
+    from pyspark.sql import functions as F
+
+    from pulsekit.operators.joins import hot_keys
+
+    # Made-up rows: key "k0" holds half, nine keys 5% each, 1000 keys share the rest.
+    n = 40_000
+    df = spark.range(n).select(
+        F.when(F.col("id") < n // 2, F.lit("k0"))
+        .when(F.col("id") < n // 2 + 9 * n // 20, F.concat(F.lit("h"), (F.col("id") % 9).cast("string")))
+        .otherwise(F.concat(F.lit("c"), (F.col("id") % 1000).cast("string")))
+        .alias("key")
+    )
+    hot = {r.key: r._salts for r in hot_keys(df, "key", 8).collect()}
+    assert set(hot) == {"k0"} | {f"h{i}" for i in range(9)}
+    assert hot["k0"] == 4 and all(hot[f"h{i}"] == 2 for i in range(9))
+    uniform = spark.range(n).select((F.col("id") % 1000).cast("string").alias("key"))
+    assert hot_keys(uniform, "key", 8).count() == 0
