@@ -88,14 +88,20 @@ def rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     return rate
 
 
-def mixing_rates(documents: DataFrame, labelled: DataFrame, shares: dict[str, float]) -> DataFrame:
+def mixing_rates(
+    documents: DataFrame, labelled: DataFrame, shares: dict[str, float], whole: str | None = None
+) -> DataFrame:
     """Return doc_id, n_tokens, posterior, rate and copies for every document.
 
     ``labelled`` has text and domain; ``shares`` gives each domain's target
     share of all words (domains it does not name get none).  posterior maps
     domain to probability.  rate is how often the document should be seen on
     average; copies is that rate made whole by a fixed draw per doc_id, so that
-    the mix can be written out.  Null and blank texts have no words: they get
+    the mix can be written out.
+
+    The mix has as many words as the documents.  With ``whole``, it has as many
+    as give that domain's words a rate of about one, and each document most
+    likely of that domain has one copy at least.  Null and blank texts have no words: they get
     the posterior of an empty text, and weigh nothing in the fit.
     """
     model, domains = train_domains(labelled)
@@ -109,7 +115,11 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, shares: dict[str, fl
         "mix-posteriors",
     )
     wanted = np.array([shares.get(domain, 0.0) for domain in domains])
-    amount = tokens.agg(F.sum("n_tokens")).first()[0] or 0
+    if whole is not None and not shares.get(whole):
+        raise ValueError(f"{whole!r} has no target share")
+    at = domains.index(whole) if whole else None
+    counted = F.col("n_tokens") if whole is None else F.col("n_tokens") * F.get("posterior", F.lit(at)) / (shares[whole] / sum(shares.values()))
+    amount = tokens.agg(F.sum(counted)).first()[0] or 0
     steps = fit_rates(tokens, wanted / wanted.sum() * amount) if amount else []
 
     rate = F.lit(1.0)
@@ -122,10 +132,13 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, shares: dict[str, fl
         ),
     )
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    copies = F.floor(F.col("rate") + draw).cast("int")
+    if whole is not None:
+        copies = F.when(F.get("posterior", F.lit(at)) == F.array_max("posterior"), F.greatest(copies, F.lit(1))).otherwise(copies)
     return tokens.withColumn("rate", moved).select(
         "doc_id",
         "n_tokens",
         F.map_from_arrays(F.lit(domains), "posterior").alias("posterior"),
         "rate",
-        F.floor(F.col("rate") + draw).cast("int").alias("copies"),
+        copies.alias("copies"),
     )
