@@ -115,11 +115,12 @@ def _shingle_sets(documents: DataFrame, features: DataFrame, postings: DataFrame
     )
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
-    """Of candidate pairs (a, b), those that agree on signature and full sets.
+def _compared(pairs: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
+    """(a, b, share, linked) of the candidate pairs that agree on their signatures.
 
     The signatures are looked up rather than merged from the lists, and sort
-    out most false candidates before any set is moved.
+    out most false candidates before any full set is moved.  share is the
+    similarity of the full sets.
     """
     signed = lambda name: sets.select(
         F.col("doc_id").alias(name), F.col("signature").alias(f"_s{name}"), F.size("shingles").alias(f"_n{name}")
@@ -132,8 +133,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
     )
     full = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"_{name}"))
     common = F.size(F.array_intersect("_a", "_b"))
-    either = F.size("_a") + F.size("_b") - common
-    return likely.join(full("a"), "a").join(full("b"), "b").where(100 * common >= rule.percent * either).select("a", "b")
+    measured = likely.join(full("a"), "a").join(full("b"), "b").select("a", "b", common.alias("_common"), (F.size("_a") + F.size("_b")).alias("_all"))
+    either = F.col("_all") - F.col("_common")
+    return staged(
+        measured.select("a", "b", (F.col("_common") / either).alias("share"), (100 * F.col("_common") >= rule.percent * either).alias("linked")),
+        "near-links",
+    )
 
 
 def _joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -163,7 +168,9 @@ def near_duplicates(documents: DataFrame, rule: NearCopies = NearCopies(), leade
     ``leaders`` times as many each pass, are compared with the texts of other
     components.  A list ends when all its texts are connected or all have been
     compared, so no link between components is lost, while a large group of
-    copies costs about as many comparisons as it has texts.
+    copies costs about as many comparisons as it has texts.  Two texts whose
+    similarities to the first text of their list differ by more than a link
+    allows are not compared: distances of sets obey the triangle inequality.
     """
     documents = documents.where("doc_id IS NOT NULL")
     features = _features(documents, rule)
@@ -178,11 +185,16 @@ def near_duplicates(documents: DataFrame, rule: NearCopies = NearCopies(), leade
     roots, tried = None, 0
     pairs = postings.where("doc <> lead").select(F.col("lead").alias("a"), F.col("doc").alias("b")).distinct()
     while True:
-        roots = _joined(roots, staged(_linked(pairs, sets, rule), "near-links"))
+        compared = _compared(pairs, sets, rule)
+        if not tried:
+            to_lead = compared.select(F.col("a").alias("lead"), F.col("b").alias("doc"), "share")
+            share = F.when(F.col("doc") == F.col("lead"), 1.0).otherwise(F.col("share"))
+            postings = staged(postings.join(to_lead, ["lead", "doc"], "left").withColumn("share", share), "near-postings")
+        roots = _joined(roots, compared.where("linked").select("a", "b"))
         placed = staged(
             postings.where(F.col("size") > tried)
             .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-            .select("value", "size", "doc", F.coalesce("component", "doc").alias("component")),
+            .select("value", "size", "doc", "share", F.coalesce("component", "doc").alias("component")),
             "near-placed",
         )
         ends = placed.groupBy("value").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
@@ -192,12 +204,13 @@ def near_duplicates(documents: DataFrame, rule: NearCopies = NearCopies(), leade
         postings = staged(placed.join(unsettled, "value"), "near-postings")
         reach = max(tried, 1) * leaders
         leading = postings.where((turn >= tried) & (turn < reach)).select(
-            "value", F.col("doc").alias("_doc"), F.col("component").alias("_component")
+            "value", F.col("doc").alias("_doc"), F.col("component").alias("_component"), F.col("share").alias("_share")
         )
+        too_far = F.abs(F.col("share") - F.col("_share")) > 1 - rule.percent / 100 + 1e-9
         pairs = (
-            postings.select("value", "doc", "component")
+            postings.select("value", "doc", "component", "share")
             .join(leading, "value")
-            .where("component <> _component")
+            .where((F.col("component") != F.col("_component")) & ~F.coalesce(too_far, F.lit(False)))
             .select(F.least("doc", "_doc").alias("a"), F.greatest("doc", "_doc").alias("b"))
             .distinct()
         )
