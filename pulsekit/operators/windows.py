@@ -52,12 +52,12 @@ EXACT_MEAN_SCALE = 1_000_000
 def exact_mean(name: str) -> Column:
     """Mean that does not depend on the order rows are summed in.
 
-    Each value becomes a whole number of millionths (exact for readings with
-    up to six decimals), integer sums are associative, and the quotient is
-    formed once per group in decimal and rounded once to a double, so a task
-    retry or a different partitioning gives the same bits (and the same text
-    when a report rounds the mean).  A window holding a value that has no
-    such form (NaN, infinite or beyond 64 bits) takes the plain double mean.
+    Readings with up to six decimals are summed as whole millionths: integer
+    sums are associative, and the quotient is formed once per group in decimal
+    and rounded once to a double, so a task retry or a different partitioning
+    gives the same bits (and the same text when a report rounds the mean).  A
+    window holding any other value (more decimals, NaN, infinite or beyond 64
+    bits) takes the plain double mean.
     """
     c = F.col(name)
     scaled = F.round(c * F.lit(EXACT_MEAN_SCALE)).try_cast("long")
@@ -66,10 +66,16 @@ def exact_mean(name: str) -> Column:
         total.cast("decimal(19,0)")
         / (F.count(scaled) * F.lit(EXACT_MEAN_SCALE)).cast("decimal(19,0)")
     ).cast("double")
-    every_value_scaled = (F.count(scaled) == F.count(c)) & total.isNotNull()
+    same = F.when(scaled / F.lit(float(EXACT_MEAN_SCALE)) == c, 1)
+    every_value_scaled = (F.count(same) == F.count(c)) & total.isNotNull()
     return F.when(every_value_scaled, exact).otherwise(F.avg(c))
 
 
+def exact_deviation(name: str) -> Column:
+    """Population deviation that is exactly 0 when all values are equal."""
+    return F.when(F.min(name) == F.max(name), F.lit(0.0)).otherwise(F.stddev_pop(name))
+
+
 def device_window_metrics(silver: DataFrame, size: str = WINDOW) -> DataFrame:
     """Count and temperature mean, min, max and population deviation per
     device and window, plus means of the other four sensors."""
@@ -79,7 +85,7 @@ def device_window_metrics(silver: DataFrame, size: str = WINDOW) -> DataFrame:
         exact_mean("temperature").alias("avg_temperature"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
-        F.stddev_pop("temperature").alias("std_temperature"),
+        exact_deviation("temperature").alias("std_temperature"),
         exact_mean("humidity").alias("avg_humidity"),
         F.avg("air_quality").alias("avg_air_quality"),
         F.avg("light").alias("avg_light"),
@@ -100,7 +106,7 @@ def z_score() -> Column:
     """
     std = F.col("std_temperature")
     return F.when(
-        std.isNotNull() & (std > 0),
+        std > 0,
         (F.col("max_temperature") - F.col("avg_temperature")) / std,
     ).otherwise(F.lit(0.0))
 
