@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 # The seven reading fields a device sends, in bronze column order.
 READING_SCHEMA = StructType(
@@ -27,15 +27,15 @@ def _value_is_text(text: Column, field: str) -> Column:
 
 
 def strict_sensor(value: Column, text: Column, field: str) -> Column:
-    """Null for a NaN or infinite sensor that the payload sent as a string.
+    """Null for an infinite sensor, and for a NaN that the payload sent as a string.
 
-    Spark's reader turns the strings ``"NaN"`` and ``"Infinity"`` into special
-    doubles; sensors must be JSON numbers (bare ``NaN`` included), so a quoted
-    value is null like any other string.  Only rows already holding a special
-    value look at the raw text.
+    Sensors must be JSON numbers or bare ``NaN``.  Spark's reader also takes
+    the string ``"NaN"`` and several spellings of infinity.  Only rows already
+    holding NaN look at the raw text.
     """
-    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(special & _value_is_text(text, field), F.lit(None).cast("double")).otherwise(value)
+    infinite = F.abs(value) == F.lit(float("inf"))
+    quoted = F.isnan(value) & _value_is_text(text, field)
+    return F.when(infinite | quoted, F.lit(None).cast("double")).otherwise(value)
 
 
 def strict_device_id(value: Column, text: Column) -> Column:
@@ -54,14 +54,15 @@ def strict_device_id(value: Column, text: Column) -> Column:
     literal = F.regexp_extract(text, '"device_id"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
     return (
         F.when(structural & ~quoted, F.lit(None).cast("string"))
-        .when(numeric & ~quoted, literal)
+        .when(numeric & ~quoted & (literal != ""), literal)
         .otherwise(value)
     )
 
 
-def ends_after_object(text: Column) -> Column:
-    """True when nothing but JSON white space follows the payload's closing brace."""
-    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+def _only_element(rows: Column, accepted: Column) -> Column:
+    """The element of a one-element array, if accepted; ``rows`` is evaluated once."""
+    single = F.transform(F.array(rows), lambda r: F.when((F.size(r) == 1) & accepted, F.get(r, F.lit(0))))
+    return F.get(single, F.lit(0))
 
 
 def payload_struct(payload: Column) -> Column:
@@ -79,4 +80,14 @@ def payload_struct(payload: Column) -> Column:
       of a number (``7`` gives ``"7"``).
     """
     text = payload.cast("string")
-    return F.when(ends_after_object(text), F.from_json(text, READING_SCHEMA))
+    strict = {"allowSingleQuotes": "false"}
+    # Between brackets, text after the object or a second object breaks the array
+    # or adds an element.  A bracket that closes the array early would hide what
+    # follows it; the few payloads with one must also parse as a field's value.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(READING_SCHEMA), strict)
+    as_field = StructType([StructField("reading", READING_SCHEMA)])
+    wrapped = F.from_json(F.concat(F.lit('{"reading":'), text, F.lit("}")), as_field, strict)
+    return F.when(
+        F.ltrim(text, F.lit(" \t\r\n")).startswith("{"),
+        _only_element(listed, ~text.contains("]") | wrapped["reading"].isNotNull()),
+    )

@@ -50,9 +50,43 @@ def test_field_types(spark):
     assert row.temperature is None and math.isnan(row.light) and row.device_id == "a-b"
 
 
+@pytest.mark.parametrize(
+    "payload",
+    [
+        b"{'temperature': 5}",
+        b'{"temperature": 1}{"temperature": 2}',
+        b'{"temperature": 1} junk}',
+        b'{"temperature": 1},{"temperature": 2}',
+        b'{"temperature": 1}],[{"temperature": 2}',
+        b'{"temperature": +INF}x',
+    ],
+)
+def test_more_or_less_than_one_object_decodes_to_null(spark, payload):
+    assert all(v is None for v in decode_one(spark, payload))
+
+
+def test_brackets_inside_an_object_are_fine(spark):
+    row = decode_one(spark, b' {"temperature": 1, "tags": [1, 2], "device_id": "a]b"}')
+    assert (row.temperature, row.device_id) == (1.0, "a]b")
+
+
+def test_nearly_constant_window_is_normal(spark):
+    """Differences beyond six decimals count in the mean as in the deviation."""
+    temps = [21.2999994] * 99 + [21.29999939]
+    payloads = [reading(ms=T0 + i * 1000, temp=t) for i, t in enumerate(temps)]
+    row = windows.device_stats(silver_of(spark, payloads)).collect()[0]
+    assert row.status == "NORMAL" and 0 < row.temperature_z_score < 0.2
+
+
+def test_constant_windows_have_no_deviation(spark):
+    payloads = [reading(ms=T0 + i * 100, temp=21.3 + i // 500 * 0.1, dev=f"d{i // 500}") for i in range(2000)]
+    rows = windows.device_stats(silver_of(spark, payloads).repartition(7)).collect()
+    assert len(rows) == 4 and all(r.std_temperature == 0 and r.temperature_z_score == 0 for r in rows)
+
+
 def test_quoted_special_numbers_and_non_text_ids_are_null(spark):
     row = decode_one(spark, b'{"temperature": "NaN", "humidity": "Infinity", "light": -Infinity, "device_id": true}')
-    assert row.temperature is None and row.humidity is None and row.light == float("-inf")
+    assert row.temperature is None and row.humidity is None and row.light is None
     assert row.device_id is None
     assert decode_one(spark, b'{"device_id": {"a": 1}}').device_id is None
     assert decode_one(spark, b'{"device_id": "true"}').device_id == "true"
