@@ -58,17 +58,19 @@ class LoanModel:
         customers_path: str,
         loans_path: str,
         max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS,
+        multi_line: bool = False,
     ) -> "LoanModel":
         """Load the three extracts from headered CSV files.
 
         Columns are read with declared types (ids and phone numbers as text,
         amounts as 64-bit integers), so no inference pass runs and leading
-        zeros survive; files must list the columns in the declared order.
+        zeros survive.  They are found by header name; extra columns are kept.
+        ``multi_line`` allows line breaks inside quoted fields.
         """
         return cls(
-            branches=tables.read_csv_table(spark, branches_path, tables.BRANCH_SCHEMA),
-            customers=tables.read_csv_table(spark, customers_path, tables.CUSTOMER_SCHEMA),
-            loans=tables.read_csv_table(spark, loans_path, tables.LOAN_SCHEMA),
+            branches=tables.read_csv_table(spark, branches_path, tables.BRANCH_SCHEMA, multi_line=multi_line),
+            customers=tables.read_csv_table(spark, customers_path, tables.CUSTOMER_SCHEMA, multi_line=multi_line),
+            loans=tables.read_csv_table(spark, loans_path, tables.LOAN_SCHEMA, multi_line=multi_line),
             max_broadcast_rows=max_broadcast_rows,
         )
 

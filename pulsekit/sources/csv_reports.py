@@ -31,4 +31,4 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Empty fields read as null and quoted empty fields (``""``) as empty text,
     the inverse of what :func:`write_csv` writes.
     """
-    return read_csv_table(spark, path, schema)
+    return read_csv_table(spark, path, schema, multi_line=True)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
+
+from pulsekit.functions.naming import normalize_name
 
 BRANCHES = "bank_branches"
 CUSTOMERS = "bank_customers"
@@ -75,12 +77,17 @@ def read_csv_table(
     path: str,
     schema: str | None = None,
     infer: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a headered CSV extract.
 
-    Pass ``schema`` (a DDL string in file column order) to skip inference;
+    ``schema`` (a DDL string) names the required columns and their types.
+    They are found by header name, tidied as :func:`normalize_columns` does, in
+    any order; other columns follow as text.  A missing one raises ValueError.
     ``infer=True`` reproduces type inference for exploratory use, at the cost
     of an extra pass and of numeric-looking ids losing leading zeros.
+    ``multi_line`` allows line breaks inside quoted fields; each file is then
+    read by one task.
     Surrounding white space inside fields is kept, an empty field reads as
     null and a quoted empty field (``""``) as empty text.
     """
@@ -88,15 +95,25 @@ def read_csv_table(
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("emptyValue", _EMPTY_MARKER)
     )
-    if schema:
-        reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", True)
-    raw = reader.csv(path)
+    raw = reader.option("inferSchema", infer and not schema).csv(path)
+    filled = _with_empty_text(raw)
+    if not schema:
+        return filled
+    declared = StructType.fromDDL(schema)
+    given = {normalize_name(c): c for c in filled.columns}
+    missing = [f.name for f in declared if normalize_name(f.name) not in given]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    required = [F.col(f"`{given.pop(normalize_name(f.name))}`").try_cast(f.dataType).alias(f.name) for f in declared]
+    return filled.select(*required, *(F.col(f"`{c}`") for c in given.values()))
+
+
+def _with_empty_text(raw: DataFrame) -> DataFrame:
+    """Turn the marker of quoted empty fields back into empty text."""
     return raw.select(
         *[
             F.when(F.col(f"`{f.name}`") == _EMPTY_MARKER, F.lit(""))

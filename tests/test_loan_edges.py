@@ -9,6 +9,7 @@ from pulsekit.functions.naming import normalize_columns, normalize_name
 from pulsekit.operators import reports
 from pulsekit.plans.loans.model import LoanModel, LoanReports
 from pulsekit.plans.loans.queries import REPORT_SCHEMAS
+from pulsekit.sources import tables
 from pulsekit.sources.csv_reports import read_csv, write_csv
 
 BRANCH_COLS = "BRANCH_ID STRING, BRANCH_NAME STRING, BRANCH_STATE STRING"
@@ -266,3 +267,14 @@ def test_hot_keys_are_bounded_and_sized(spark):
     assert hot["k0"] == 4 and all(hot[f"h{i}"] == 2 for i in range(9))
     uniform = spark.range(n).select((F.col("id") % 1000).cast("string").alias("key"))
     assert hot_keys(uniform, "key", 8).count() == 0
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    path = tmp_path / "loans.csv"
+    path.write_text("Loan-Id,branch_id,note,customer_id,loan_amount\nL1,B1,extra,C1,5\nL2,B2,,C2,bad\n")
+    rows = tables.read_csv_table(spark, str(path), tables.LOAN_SCHEMA)
+    assert rows.columns == ["loan_id", "customer_id", "branch_id", "loan_amount", "note"]
+    assert [tuple(r) for r in rows.collect()] == [("L1", "C1", "B1", 5, "extra"), ("L2", "C2", "B2", None, None)]
+    with pytest.raises(ValueError, match="customer_id"):
+        path.write_text("loan_id,branch_id,loan_amount\nL1,B1,5\n")
+        tables.read_csv_table(spark, str(path), tables.LOAN_SCHEMA)
