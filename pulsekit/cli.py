@@ -45,6 +45,7 @@ def _sensor_backfill(args: argparse.Namespace) -> int:
 
 def _sensor_streams(args: argparse.Namespace) -> int:
     from pulsekit.operators.alerts import WebhookSender
+    from pulsekit.sources.manual_windows import create_manual_table
     from pulsekit.streaming import jobs
 
     spark = build_session("pulsekit-sensor-streams")
@@ -68,7 +69,8 @@ def _sensor_streams(args: argparse.Namespace) -> int:
                                           f"{ckpt}/anomaly_log", fmt=args.table_format))
     if not args.no_alerts:
         deliveries = f"{db}.alert_deliveries"
-        manual = f"{db}.manual_windows" if spark.catalog.tableExists(f"{db}.manual_windows") else None
+        manual = f"{db}.manual_windows"
+        create_manual_table(spark, manual)
         started.append(jobs.start_alerts(spark, f"{db}.gold", manual, WebhookSender.from_env(),
                                          deliveries, f"{ckpt}/alerts", fmt=args.table_format))
     spark.streams.awaitAnyTermination()
@@ -78,6 +80,19 @@ def _sensor_streams(args: argparse.Namespace) -> int:
     return 1 if failed else 0
 
 
+def _manual_windows(args: argparse.Namespace) -> int:
+    from pulsekit.sources.manual_windows import append_rows, create_manual_table, delete_device_rows
+
+    spark, table = build_session("pulsekit-manual-windows"), f"{args.database}.manual_windows"
+    create_manual_table(spark, table)
+    if args.insert:
+        append_rows(spark, table, spark.read.option("header", True).csv(args.insert))
+    elif args.delete is not None:
+        delete_device_rows(spark, table, args.delete)
+    spark.table(table).orderBy("window_start", "device_id").show(args.rows, truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pulsekit", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -105,6 +120,14 @@ def main(argv: list[str] | None = None) -> int:
     streams.add_argument("--no-alerts", action="store_true")
     streams.set_defaults(run=_sensor_streams)
 
+    manual = commands.add_parser("manual-windows", help="list, insert or delete hand-typed windows")
+    manual.add_argument("--database", required=True)
+    change = manual.add_mutually_exclusive_group()
+    change.add_argument("--insert", metavar="CSV", help="headered CSV with the window columns in order")
+    change.add_argument("--delete", metavar="DEVICE", help="remove every row of this device")
+    manual.add_argument("--rows", type=int, default=20, help="rows to show")
+    manual.set_defaults(run=_manual_windows)
+
     args = parser.parse_args(argv)
     return args.run(args)
 

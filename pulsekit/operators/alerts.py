@@ -15,6 +15,7 @@ import urllib.request
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,22 +23,6 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.timeparts import utc_text
 
-# Alert text: the title line, then one line per field, label then value, in
-# this order; the window line joins its bounds with the separator, and the
-# two averages carry their units.
-ALERT_TITLE = "🚨 *Sensor Anomaly Detected!*"
-ALERT_LABELS = (
-    "*Device:* ",
-    "*Window:* ",
-    "*Avg Temp:* ",
-    "*Avg Humidity:* ",
-    "*Z-Score:* ",
-    "*Status:* ",
-)
-WINDOW_SEPARATOR = " → "
-TEMPERATURE_UNIT = " °C"
-HUMIDITY_UNIT = "%"
-
 WEBHOOK_URL_ENV = "PULSEKIT_WEBHOOK_URL"
 
 DELIVERY_SCHEMA = "device_id STRING, window_start TIMESTAMP, text STRING, alert_time TIMESTAMP"
@@ -65,20 +50,17 @@ def two_decimals(c: Column) -> Column:
 
 def alert_text() -> Column:
     """The seven-line alert of one window row."""
-    values = (
-        _or_null(F.col("device_id")),
-        F.concat(
-            _or_null(utc_text(F.col("window_start"))),
-            F.lit(WINDOW_SEPARATOR),
-            _or_null(utc_text(F.col("window_end"))),
-        ),
-        F.concat(two_decimals(F.col("avg_temperature")), F.lit(TEMPERATURE_UNIT)),
-        F.concat(two_decimals(F.col("avg_humidity")), F.lit(HUMIDITY_UNIT)),
-        two_decimals(F.col("temperature_z_score")),
-        _or_null(F.col("status")),
+    start, end = _or_null(utc_text(F.col("window_start"))), _or_null(utc_text(F.col("window_end")))
+    return F.concat_ws(
+        "\n",
+        F.lit("🚨 *Sensor Anomaly Detected!*"),
+        F.concat(F.lit("*Device:* "), _or_null(F.col("device_id"))),
+        F.concat(F.lit("*Window:* "), start, F.lit(" → "), end),
+        F.concat(F.lit("*Avg Temp:* "), two_decimals(F.col("avg_temperature")), F.lit(" °C")),
+        F.concat(F.lit("*Avg Humidity:* "), two_decimals(F.col("avg_humidity")), F.lit("%")),
+        F.concat(F.lit("*Z-Score:* "), two_decimals(F.col("temperature_z_score"))),
+        F.concat(F.lit("*Status:* "), _or_null(F.col("status"))),
     )
-    lines = [F.concat(F.lit(label), value) for label, value in zip(ALERT_LABELS, values)]
-    return F.concat_ws("\n", F.lit(ALERT_TITLE), *lines)
 
 
 def alert_messages(windows: DataFrame, alert_time: Column | None = None) -> DataFrame:
@@ -90,9 +72,15 @@ def alert_messages(windows: DataFrame, alert_time: Column | None = None) -> Data
     return with_text.withColumn("body", F.to_json(F.struct("text")))
 
 
-def alert_key(device_id: str | None, window_start) -> str:
-    """Key a receiver can use to drop repeated deliveries of one alert."""
-    return f"{device_id}|{window_start}"
+def alert_key(device_id: str | None, start_ms: float | None) -> str:
+    """Key a receiver can use to drop repeated deliveries of one alert.
+
+    The device id is percent-encoded, so that any id can travel in an HTTP
+    header, and the window start is given in epoch milliseconds, which name
+    one moment in every time zone.
+    """
+    start = "null" if pd.isna(start_ms) else int(start_ms)
+    return f"{quote(str(device_id), safe='')}|{start}"
 
 
 @dataclass(frozen=True)
@@ -172,7 +160,7 @@ def deliver(alerts: DataFrame, sender) -> DataFrame:
 
     def send_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = [alert_key(d, w) for d, w in zip(batch["device_id"], batch["window_start"])]
+            keys = [alert_key(d, w) for d, w in zip(batch["device_id"], batch["start_ms"])]
             sender(list(zip(keys, batch["body"].tolist())))
             sent_at = pd.Timestamp.now(tz="UTC")
             yield pd.DataFrame(
@@ -184,6 +172,7 @@ def deliver(alerts: DataFrame, sender) -> DataFrame:
                 }
             )
 
-    return alerts.select("device_id", "window_start", "text", "body").mapInPandas(
+    start_ms = F.unix_millis("window_start").alias("start_ms")
+    return alerts.select("device_id", "window_start", start_ms, "text", "body").mapInPandas(
         send_batches, DELIVERY_SCHEMA
     )

@@ -157,11 +157,13 @@ def temperature_humidity_points(spark: SparkSession, data_dir: str) -> DataFrame
 def _sender(streams: SensorStreams):
     """The webhook named by the environment, else an outbox folder in the run.
 
-    The outbox is written with plain file I/O, so it needs the shared folder
-    to be a mounted file system; elsewhere the webhook address is required.
+    The outbox is written with plain file I/O by the executors, so it is for
+    local sessions only; a cluster needs the webhook address.
     """
     if os.environ.get(alerts.WEBHOOK_URL_ENV):
         return alerts.WebhookSender.from_env()
+    if not streams.spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {alerts.WEBHOOK_URL_ENV} to the webhook address")
     folder = f"{streams.root}/outbox"
     if folder.startswith("file:"):
         folder = folder.removeprefix("file:")
@@ -192,7 +194,7 @@ def webhook_alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float = 300.0) -> DataFrame:
+def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float | None = None) -> DataFrame:
     """Run all five jobs on their production triggers until the input is processed.
 
     Bronze and silver use the default trigger; gold, the anomaly log and

@@ -66,16 +66,34 @@ def as_window_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def create_manual_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create an empty manual window table stored at ``location``."""
-    empty = spark.createDataFrame([], WINDOW_SCHEMA)
-    empty.write.format("parquet").option("path", location).saveAsTable(table)
+def inbox_of(table: str) -> str:
+    """The append-only table of everything ever typed into a manual table.
+
+    Alerts stream from it: deleting rows gives the manual table new files,
+    which a running stream would not see and a restarted one would refuse.
+    """
+    return f"{table}_inbox"
+
+
+def create_manual_table(spark: SparkSession, table: str, location: str | None = None) -> None:
+    """Create an empty manual window table and its inbox, unless they exist.
+
+    ``location`` is the table's folder; without one the database decides.
+    """
+    for name, path in ((table, location), (inbox_of(table), location and f"{location}_inbox")):
+        if not spark.catalog.tableExists(name):
+            writer = spark.createDataFrame([], WINDOW_SCHEMA).write.format("parquet")
+            (writer.option("path", path) if path else writer).saveAsTable(name)
 
 
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Append ``rows`` by column position; refuses a stream sink's table."""
+    """Append ``rows`` by column position, to the table and to its inbox if it
+    has one; refuses a stream sink's table."""
     refuse_stream_sink(spark, table)
-    as_window_rows(rows).write.insertInto(table)
+    typed = as_window_rows(rows)
+    typed.write.insertInto(table)
+    if spark.catalog.tableExists(inbox_of(table)):
+        typed.write.insertInto(inbox_of(table))
 
 
 def delete_device_rows(spark: SparkSession, table: str, device_id: str) -> None:

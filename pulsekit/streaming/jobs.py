@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators import alerts, anomalies, readings, windows
+from pulsekit.sources.manual_windows import inbox_of
 from pulsekit.sources.tables import RECORD_SCHEMA
 
 TEN_SECONDS = {"processingTime": "10 seconds"}
@@ -192,6 +193,9 @@ def start_alerts(
 ) -> StreamingQuery:
     """Send one webhook alert per flagged window of gold and the manual table.
 
+    Typed rows come from the manual table's inbox, so deleting rows from the
+    table disturbs neither a running nor a restarted stream.
+
     Messages are built and delivered from the executors inside the stream
     (see :func:`pulsekit.operators.alerts.deliver`), and one row per sent
     alert is appended to ``delivery_table`` by the file sink, whose commit
@@ -202,17 +206,17 @@ def start_alerts(
     """
     source = spark.readStream.table(gold_table)
     if manual_table:
-        source = source.unionByName(spark.readStream.table(manual_table))
+        source = source.unionByName(spark.readStream.table(inbox_of(manual_table)))
     flagged = anomalies.anomalous_windows(source)
     delivered = alerts.deliver(alerts.alert_messages(flagged), sender)
     return append_to_table(delivered, delivery_table, checkpoint, fmt, trigger, "alerts")
 
 
-def finish(query: StreamingQuery, timeout_s: float = 600.0) -> StreamingQuery:
+def finish(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` trigger to end.
 
-    Raises the query's error if it failed, or stops it and raises if it is
-    still running after ``timeout_s`` seconds.
+    Raises the query's error if it failed.  With ``timeout_s``, stops it and
+    raises if it is still running after so many seconds.
     """
     query.awaitTermination(timeout_s)
     if query.isActive:
@@ -224,7 +228,7 @@ def finish(query: StreamingQuery, timeout_s: float = 600.0) -> StreamingQuery:
     return query
 
 
-def wait_for_empty_batch(query: StreamingQuery, timeout_s: float = 120.0) -> None:
+def wait_for_empty_batch(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait until ``query`` runs a micro-batch with no new input.
 
     With a watermark, that batch is the one that emits the windows the last
@@ -232,7 +236,7 @@ def wait_for_empty_batch(query: StreamingQuery, timeout_s: float = 120.0) -> Non
     """
     query.processAllAvailable()
     seen = {p["batchId"] for p in query.recentProgress}
-    deadline = time.time() + timeout_s
+    deadline = float("inf") if timeout_s is None else time.time() + timeout_s
     while time.time() < deadline:
         progress = query.lastProgress
         if progress and progress["batchId"] not in seen and progress["numInputRows"] == 0:

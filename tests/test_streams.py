@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsekit.operators import alerts, lateness
+from pulsekit.operators.windows import GOLD_COLUMNS
 from pulsekit.plans.streams.medallion import SensorStreams
 from pulsekit.sources.catalog import is_stream_sink
 from pulsekit.sources.manual_windows import append_rows, create_manual_table, delete_device_rows
@@ -213,3 +214,29 @@ def test_alert_restart_sends_and_records_nothing_new(spark, small_dir, tmp_path)
     jobs.finish(streams.alerts(outbox))
     assert streams.read("alert_deliveries").count() == recorded == sent > 0
     assert sum(1 for f in os.listdir(tmp_path) for _ in open(tmp_path / f, encoding="utf-8")) == sent
+
+
+def test_alerts_survive_manual_edits(spark, small_dir, tmp_path):
+    """Insert, delete, insert again and restart: each flagged row is alerted once."""
+    streams = SensorStreams.create(spark, "test_manual_edits")
+    streams.run_medallion(small_dir)
+    table = streams.table("manual_windows")
+    create_manual_table(spark, table, f"{streams.root}/tables/manual_windows")
+
+    def typed(device):
+        row = f"'{device}', TIMESTAMP'2026-02-02', TIMESTAMP'2026-02-02', 1, 90, 90, 90, 0, 1, 1, 1, 1, 9.0D, true, 'ANOMALY'"
+        return spark.sql("SELECT " + row.replace("\n", "\\n")).toDF(*GOLD_COLUMNS)
+
+    sender = alerts.OutboxSender(str(tmp_path))
+    for device in ("test\n1", "tëst-2", "test-3"):
+        append_rows(spark, table, typed(device))
+        jobs.finish(streams.alerts(sender))
+        delete_device_rows(spark, table, device)
+    sent = [r.device_id for r in streams.read("alert_deliveries").where("device_id LIKE 't%st%'").collect()]
+    assert sorted(sent) == sorted(["test\n1", "tëst-2", "test-3"])
+    assert spark.table(table).count() == 0
+
+
+def test_alert_keys_fit_a_header():
+    assert alerts.alert_key("ä\nb", 1_770_000_000_000.0) == "%C3%A4%0Ab|1770000000000"
+    assert alerts.alert_key(None, None) == "None|null"
