@@ -61,11 +61,16 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", (F.col("n_words") - count(F.col("kept"))).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(text, domain) of the labelled documents."""
+def labelled_domains(spark: SparkSession, data_dir: str, max_rows: int = 10_000) -> DataFrame:
+    """(text, domain) of at most ``max_rows`` labelled documents, to train on.
+
+    The labels are picked by a hash of doc_id before any text is joined, so
+    they are few enough to broadcast.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low quality").otherwise("clean")
     labels = table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
-    return table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
