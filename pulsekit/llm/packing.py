@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ class WordEncoder:
     ``max_words`` words at most; then the memory starts anew.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000) -> None:
+    def __init__(self, path: str, max_words: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -53,12 +54,18 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """This process's encoder, so that a worker's later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int, batch: int = 256) -> DataFrame:
     """Tokenize whole texts and cut each into full windows and a remainder."""
     end = end_id.to_bytes(4, "little")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         for frame in frames:
             for at in range(0, len(frame), batch):
                 part, rows = frame.iloc[at : at + batch], []
