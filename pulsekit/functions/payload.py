@@ -83,11 +83,12 @@ def payload_struct(payload: Column) -> Column:
     strict = {"allowSingleQuotes": "false"}
     # Between brackets, text after the object or a second object breaks the array
     # or adds an element.  A bracket that closes the array early would hide what
-    # follows it; the few payloads with one must also parse as a field's value.
+    # follows it; in the few payloads with one, a field set after the object must
+    # be within reach.  That check knows only plain numbers.
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(READING_SCHEMA), strict)
-    as_field = StructType([StructField("reading", READING_SCHEMA)])
-    wrapped = F.from_json(F.concat(F.lit('{"reading":'), text, F.lit("}")), as_field, strict)
+    numbers = F.replace(F.replace(text, F.lit("NaN"), F.lit("0")), F.lit("Infinity"), F.lit("0"))
+    after = F.get_json_object(F.concat(F.lit('{"reading":'), numbers, F.lit(',"after":1}')), "$.after")
     return F.when(
         F.ltrim(text, F.lit(" \t\r\n")).startswith("{"),
-        _only_element(listed, ~text.contains("]") | wrapped["reading"].isNotNull()),
+        _only_element(listed, ~text.contains("]") | after.isNotNull()),
     )

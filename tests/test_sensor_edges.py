@@ -68,6 +68,8 @@ def test_more_or_less_than_one_object_decodes_to_null(spark, payload):
 def test_brackets_inside_an_object_are_fine(spark):
     row = decode_one(spark, b' {"temperature": 1, "tags": [1, 2], "device_id": "a]b"}')
     assert (row.temperature, row.device_id) == (1.0, "a]b")
+    row = decode_one(spark, b'{"light": NaN, "tags": [{"x": 1}], "humidity": 2}')
+    assert math.isnan(row.light) and row.humidity == 2.0
 
 
 def test_nearly_constant_window_is_normal(spark):
