@@ -28,7 +28,7 @@ def train_domains(labelled: DataFrame, max_rows: int = 10_000, features: int = 1
     Rows without text or domain are left out.
     """
     usable = labelled.where("text IS NOT NULL AND domain IS NOT NULL").select("text", "domain")
-    sample = staged(usable.orderBy(F.xxhash64("text"), "domain").limit(max_rows), "mix-labelled")
+    sample = staged(usable.orderBy(F.xxhash64("text"), "domain").limit(max_rows).repartition(32), "mix-labelled")
     domains = [row["domain"] for row in sample.select("domain").distinct().orderBy("domain").collect()]
     if not domains:
         raise ValueError("no labelled documents to learn the domains from")
@@ -45,38 +45,48 @@ def train_domains(labelled: DataFrame, max_rows: int = 10_000, features: int = 1
 def fit_rates(tokens: DataFrame, targets: np.ndarray, max_steps: int = 50, tolerance: float = 1e-3) -> list[np.ndarray]:
     """Steps of a projected-gradient least-squares fit, to be given to ``rates``.
 
-    ``tokens`` has n_tokens and posterior.  Rates start at one.  Each step is
-    one pass over the table that sums the expected tokens of each domain; the
-    miss against ``targets``, scaled by the inverse of the posteriors' second
-    moments, is the next step, and rates that would fall below zero stop there.
-    With this scaling a step of full length always brings the fit closer.
+    ``tokens`` has n_tokens and posterior.  Rates start at one.  Each pass over
+    the table sums the expected tokens of each domain, and the second moments
+    of the posteriors of documents whose rate is above zero.  The miss against
+    ``targets``, scaled by the inverse of these moments, is the next step;
+    rates that would fall below zero stop there.  A step that leads away from
+    the targets is replaced by one scaled by the moments of all documents,
+    which always brings the fit closer.
     """
     size = len(targets)
 
-    def total(steps: list[np.ndarray], moments: bool = False) -> np.ndarray:
+    def measure(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums = np.zeros((size, size) if moments else size)
+            reached, moments = np.zeros(size), np.zeros((size, size))
             for frame in frames:
                 if len(frame):
                     posterior = np.stack(frame["posterior"].to_list())
                     weights = frame["n_tokens"].to_numpy(dtype=float)
-                    if moments:
-                        sums += (posterior * weights[:, None]).T @ posterior
-                    else:
-                        sums += (weights * rates(posterior, steps)) @ posterior
-            yield pd.DataFrame({"at": np.arange(sums.size), "value": sums.ravel()})
+                    rate = rates(posterior, steps)
+                    reached += (weights * rate) @ posterior
+                    moments += (posterior * (weights * (rate > 0))[:, None]).T @ posterior
+            sums = np.concatenate([reached, moments.ravel()])
+            yield pd.DataFrame({"at": np.arange(sums.size), "value": sums})
 
         parts = tokens.select("n_tokens", "posterior").mapInPandas(add, "at int, value double")
         sums = {row["at"]: row["value"] for row in parts.groupBy("at").agg(F.sum("value").alias("value")).collect()}
-        return np.array([sums.get(i, 0.0) for i in range(size * size if moments else size)])
+        values = np.array([sums.get(i, 0.0) for i in range(size + size * size)])
+        return values[:size], values[size:].reshape(size, size)
 
-    scale = np.linalg.pinv(total([], moments=True).reshape(size, size))
     steps: list[np.ndarray] = []
+    safe_scale = last_miss = None
     for _ in range(max_steps):
-        miss = targets - total(steps)
+        reached, moments = measure(steps)
+        miss, scale = targets - reached, np.linalg.pinv(moments)
+        if safe_scale is None:
+            safe_scale = scale
         if np.abs(miss).max() <= tolerance * targets.sum():
             break
-        steps.append(scale @ miss)
+        if last_miss is not None and miss @ safe_scale @ miss >= last_miss @ safe_scale @ last_miss:
+            steps[-1], last_miss = safe_scale @ last_miss, None
+        else:
+            steps.append(scale @ miss)
+            last_miss = miss
     return steps
 
 
