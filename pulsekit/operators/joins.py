@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Rows of one key that a single join task takes; keys with more are split.
+TASK_ROWS = 1_000_000
 
 
 def within_rows(df: DataFrame, max_rows: int) -> bool:
@@ -23,19 +25,17 @@ def sized_dimension(dim: DataFrame, broadcast: bool) -> DataFrame:
     return F.broadcast(dim) if broadcast else dim
 
 
-def hot_keys(rows: DataFrame, key: str, parts: int) -> DataFrame:
-    """Keys holding more than 1/(4 * parts) of the keyed rows, with their salt count.
+def hot_keys(rows: DataFrame, key: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Keys holding more than ``task_rows`` rows, with their salt count.
 
-    At most ``4 * parts`` keys qualify, so the result is small by
-    construction.  ``_salts`` is about the number of partitions a key's rows
-    would fill (at least 2), so a hot key is spread over that many tasks.
-    Counting aggregates partially, so even the hottest key costs one row per
-    input split.
+    At most one key per ``task_rows`` input rows qualifies, so the result is
+    a millionth of the input or less by default.  ``_salts`` is the number of
+    tasks that a key's rows fill.  Counting aggregates partially, so even the
+    hottest key costs one row per input split, and one scan is enough.
     """
     per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = per_key.agg(F.sum("_n")).scalar()
-    salts = F.greatest(F.lit(2), F.ceil(F.col("_n") * F.lit(parts) / total)).cast("int")
-    return per_key.where(F.col("_n") * F.lit(4 * parts) > total).select(key, salts.alias("_salts"))
+    salts = F.ceil(F.col("_n") / F.lit(task_rows)).cast("int")
+    return per_key.where(F.col("_n") > task_rows).select(key, salts.alias("_salts"))
 
 
 def _salted(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,16 +64,13 @@ def _salted(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame) -> tuple[
     return f, d
 
 
-def _parts(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def orphans(
     fact: DataFrame,
     dim: DataFrame,
     key: str,
     broadcast: bool = False,
     hot_source: DataFrame | None = None,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Fact rows whose ``key`` matches no dimension row, fact columns only.
 
@@ -85,7 +82,7 @@ def orphans(
     keys = dim.select(key)
     if broadcast:
         return fact.join(F.broadcast(keys), key, "left_anti").select(*fact.columns)
-    hot = hot_keys(fact if hot_source is None else hot_source, key, _parts(fact))
+    hot = hot_keys(fact if hot_source is None else hot_source, key, task_rows)
     f, d = _salted(fact, keys, key, hot)
     return f.join(d, [key, "_salt"], "left_anti").select(*fact.columns)
 
@@ -96,6 +93,7 @@ def attach(
     key: str,
     broadcast: bool = False,
     hot_source: DataFrame | None = None,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Inner join on ``key``: key first, then fact columns, then dimension columns.
 
@@ -108,6 +106,6 @@ def attach(
     """
     if broadcast:
         return fact.join(F.broadcast(dim), key, "inner")
-    hot = hot_keys(fact if hot_source is None else hot_source, key, _parts(fact))
+    hot = hot_keys(fact if hot_source is None else hot_source, key, task_rows)
     f, d = _salted(fact, dim, key, hot)
     return f.join(d, [key, "_salt"], "inner").drop("_salt")

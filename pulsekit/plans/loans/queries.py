@@ -21,7 +21,12 @@ from pulsekit.operators.cleaning import fill_defaults as fill
 from pulsekit.plans.loans.model import LoanModel, LoanReports
 from pulsekit.plans.loans.report_job import REPORT_OUTPUTS, export_reports, run_loan_report
 from pulsekit.sources import tables
-from pulsekit.sources.csv_reports import read_csv
+from pulsekit.sources.csv_reports import read_csv, write_csv
+
+QUALITY_SUMMARY_SCHEMA = (
+    "table_name STRING, raw_rows BIGINT, null_key_rows BIGINT, duplicate_keys BIGINT, "
+    "clean_rows BIGINT, orphan_customer_loans BIGINT, orphan_branch_loans BIGINT"
+)
 
 
 def _model(spark: SparkSession, data_dir: str) -> LoanModel:
@@ -132,7 +137,10 @@ def loan_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).quality_summary
+    """Write the quality summary as CSV, as the report job does, and return what was written."""
+    path = f"{new_run_folder(spark, 'loan_report')}/loan_data_quality_summary"
+    write_csv(_model(spark, data_dir).quality_summary, path)
+    return read_csv(spark, path, QUALITY_SUMMARY_SCHEMA)
 
 
 def preview_master_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -37,9 +37,9 @@ def run_sensor_backfill(
         ]
     )
     bronze = spark.read.parquet(paths["bronze"])
-    readings.silver_readings(bronze).write.mode("overwrite").partitionBy("event_date").parquet(
-        paths["silver"]
-    )
+    # Rebalancing gathers each date in few files and splits dates too large for one task.
+    by_date = readings.silver_readings(bronze).hint("rebalance", "event_date")
+    by_date.write.mode("overwrite").partitionBy("event_date").parquet(paths["silver"])
     silver = spark.read.parquet(paths["silver"]).select(*readings.SILVER_COLUMNS)
     windows.device_stats(silver).write.mode("overwrite").parquet(paths["gold"])
     gold = spark.read.parquet(paths["gold"])

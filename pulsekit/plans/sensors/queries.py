@@ -33,6 +33,12 @@ def _clock(at: dt.datetime | None) -> F.Column:
     return F.lit(at or FIXED_CLOCK).cast("timestamp")
 
 
+def _run_database(spark: SparkSession, job: str) -> str:
+    """A new database whose tables live in a fresh run folder."""
+    folder = new_run_folder(spark, job)
+    return create_database(spark, f"pulsekit_{folder.rsplit('/', 1)[-1]}", f"{folder}/tables")
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_records(spark, data_dir)
 
@@ -67,9 +73,9 @@ def silver_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table of rejected records and return it."""
-    folder = new_run_folder(spark, "silver_rejects")
-    readings.silver_rejects(_records(spark, data_dir)).write.parquet(folder)
-    return spark.read.parquet(folder)
+    name = f"{_run_database(spark, 'silver_rejects')}.quarantine"
+    readings.silver_rejects(_records(spark, data_dir)).write.format("parquet").saveAsTable(name)
+    return spark.table(name)
 
 
 def redelivered_record_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +153,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def manual_table(spark: SparkSession, data_dir: str) -> str:
     """A fresh manual window table holding every typed row; returns its name."""
-    folder = new_run_folder(spark, "manual_windows")
-    database = create_database(spark, f"pulsekit_{folder.rsplit('/', 1)[-1]}", f"{folder}/tables")
-    name = f"{database}.manual_windows"
-    create_manual_table(spark, name, f"{folder}/tables/manual_windows")
+    name = f"{_run_database(spark, 'manual_windows')}.manual_windows"
+    create_manual_table(spark, name)
     append_rows(spark, name, tables.read_table(spark, data_dir, tables.MANUAL_WINDOWS))
     return name
 

@@ -13,7 +13,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekit.config import new_run_folder
 from pulsekit.operators import alerts, anomalies, lateness, readings, windows
+from pulsekit.plans.sensors import queries as batch
 from pulsekit.plans.streams.medallion import SensorStreams
 from pulsekit.sources import tables
 from pulsekit.streaming import jobs
@@ -107,10 +109,10 @@ def stream_batch_gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
     """Closed windows where stream gold and batch gold disagree, with the issue."""
     streams = _medallion(spark, data_dir, "stream_batch_gold_reconcile")
     stream = streams.read("gold")
-    batch = closed_batch_gold(streams.read("silver"))
+    expected = closed_batch_gold(streams.read("silver"))
     key = ["device_id", "window_start"]
     s = stream.select(*key, F.struct(*VALUE_COLUMNS).alias("s"))
-    b = batch.select(*key, F.struct(*VALUE_COLUMNS).alias("b"))
+    b = expected.select(*key, F.struct(*VALUE_COLUMNS).alias("b"))
     both = s.join(b, key, "full_outer")
 
     def differs(c: str) -> F.Column:
@@ -132,10 +134,12 @@ def stream_batch_gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def gold_with_manual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream gold rows followed by every typed manual row, matched by name."""
-    streams = _medallion(spark, data_dir, "gold_with_manual_rows")
-    manual = streams.manual_windows(data_dir)
-    return streams.read("gold").unionByName(spark.table(manual))
+    """Gold of every closed window followed by every typed row, matched by name.
+
+    Batch gold gives the stream's rows here without writing its tables.
+    """
+    gold = closed_batch_gold(batch.silver_readings(spark, data_dir))
+    return gold.unionByName(batch.typed_windows(spark, data_dir))
 
 
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +188,6 @@ def webhook_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def webhook_alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the alerts of batch gold and typed windows once; one row per alert."""
-    from pulsekit.plans.sensors import queries as batch
-
     streams = SensorStreams.create(spark, "webhook_alert_sink")
     typed = anomalies.anomalous_windows(batch.typed_windows(spark, data_dir))
     flagged = batch.anomalous_windows(spark, data_dir).unionByName(typed)
@@ -243,11 +245,16 @@ def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float | None =
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings a 10-second, 10-minute-watermark stream drops as too late."""
+    """Valid readings a 10-second, 10-minute-watermark stream drops as too late.
+
+    The decoded times are written once: the watermarks and the drops both need them.
+    """
     records = tables.read_records(spark, data_dir)
     decoded = readings.decode_json_events(records, keep=("arrival_time",))
     silver = readings.silver_readings(decoded, keep=("arrival_time",))
-    return lateness.watermark_drops(silver)
+    folder = new_run_folder(spark, "stream_late_data")
+    silver.select("device_id", "event_timestamp", "arrival_time").write.parquet(folder)
+    return lateness.watermark_drops(spark.read.parquet(folder))
 
 
 def late_drops_by_device(spark: SparkSession, data_dir: str) -> DataFrame:

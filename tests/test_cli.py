@@ -97,3 +97,22 @@ def test_loan_report_command_reads_csv_extracts(spark, small_dir, tmp_path):
     assert sorted(map(tuple, master.collect())) == sorted(
         map(tuple, queries.loan_master(spark, small_dir).collect())
     )
+
+
+def test_manual_windows_command_inserts_deletes_and_lists(spark, tmp_path, capsys):
+    from pulsekit.sources.manual_windows import WINDOW_SCHEMA, inbox_of
+
+    # Two typed windows made up for the test.
+    figures = "2026-02-09 10:00:00,2026-02-09 10:05:00,3,20,19,21,1,40,1,2,3,4.5,true,ANOMALY"
+    typed = tmp_path / "typed.csv"
+    typed.write_text(",".join(WINDOW_SCHEMA.names) + f"\ndesk-1,{figures}\ndesk-2,{figures}\n")
+    command = ["manual-windows", "--database", "cli_manual"]
+    spark.sql("CREATE DATABASE IF NOT EXISTS cli_manual")
+    assert main([*command, "--insert", str(typed)]) == 0
+    assert main([*command, "--delete", "desk-1"]) == 0
+    capsys.readouterr()
+    assert main(command) == 0
+    assert [tuple(r) for r in spark.table("cli_manual.manual_windows").select("device_id", "temperature_z_score").collect()] == [("desk-2", 4.5)]
+    assert spark.table(inbox_of("cli_manual.manual_windows")).count() == 2
+    listed = capsys.readouterr().out
+    assert "desk-2" in listed and "desk-1" not in listed

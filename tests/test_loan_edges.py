@@ -212,6 +212,14 @@ def test_hot_keys_keep_whole_results(spark):
     hot = [r for r in m.clean_loans.collect() if r.loan_id == "LHOT"]
     assert hot == [("LHOT", "C10", "B1", 8)]
     assert m.master.count() == 3001
+    # The same join with keys of over 100 rows split between tasks.
+    from pulsekit.operators import joins
+
+    split = joins.attach(m.clean_loans, m.clean_customers, "customer_id", task_rows=100)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, m.loan_customer.collect()))
+    known = m.clean_customers.where("customer_id <> 'C1'")
+    orphans = joins.orphans(m.clean_loans, known, "customer_id", task_rows=100)
+    assert orphans.count() == 1000 and orphans.where("customer_id <> 'C1'").isEmpty()
 
 
 def test_exported_csv_reads_back_exactly(spark, odd_dir, tmp_path):
@@ -262,11 +270,11 @@ def test_hot_keys_are_bounded_and_sized(spark):
         .otherwise(F.concat(F.lit("c"), (F.col("id") % 1000).cast("string")))
         .alias("key")
     )
-    hot = {r.key: r._salts for r in hot_keys(df, "key", 8).collect()}
+    hot = {r.key: r._salts for r in hot_keys(df, "key", 900).collect()}
     assert set(hot) == {"k0"} | {f"h{i}" for i in range(9)}
-    assert hot["k0"] == 4 and all(hot[f"h{i}"] == 2 for i in range(9))
+    assert hot["k0"] == 23 and all(hot[f"h{i}"] == 3 for i in range(9))
     uniform = spark.range(n).select((F.col("id") % 1000).cast("string").alias("key"))
-    assert hot_keys(uniform, "key", 8).count() == 0
+    assert hot_keys(uniform, "key", 900).count() == 0
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):

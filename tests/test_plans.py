@@ -6,7 +6,9 @@ import contextlib
 import io
 
 from pulsekit.plans.loans import queries as loans
+from pulsekit.plans.loans.model import LoanModel
 from pulsekit.plans.sensors import queries as sensors
+from pulsekit.plans.streams import queries as streams
 
 
 def physical_plan(df) -> str:
@@ -38,8 +40,11 @@ def test_window_statistics_aggregate_partially(spark, small_dir):
 
 
 def test_reports_use_no_nested_loop_joins(spark, small_dir):
+    def quality_summary(spark, data_dir):
+        return LoanModel.from_tables(spark, data_dir).quality_summary
+
     for query in (loans.loan_master, loans.loan_share_by_state, loans.loan_totals_reconcile,
-                  loans.loan_data_quality_summary, loans.top_customers):
+                  quality_summary, loans.top_customers):
         plan = physical_plan(query(spark, small_dir))
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, query.__name__
 
@@ -58,3 +63,8 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_hot_keys_are_salted_in_unbroadcast_joins(spark, small_dir):
     plan = physical_plan(loans.loan_customer(spark, small_dir))
     assert "_salt" in plan and "xxhash64" in plan
+
+
+def test_late_data_decodes_each_payload_once(spark, small_dir):
+    plan = physical_plan(streams.stream_late_data(spark, small_dir))
+    assert "from_json(" not in plan
