@@ -13,12 +13,20 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.llm.staging import staged
+from pulsekit.llm.words import WHITE_SPACE
+
+
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Add ``_words``, the lower-cased words of ``text``, and ``_terms``, each of them once."""
+    spaced = F.translate(F.lower("text"), WHITE_SPACE, " " * len(WHITE_SPACE))
+    words = texts.withColumn("_words", F.array_remove(F.split(spaced, " "), ""))
+    return words.withColumn("_terms", F.array_distinct("_words"))
 
 
 def train_domains(labelled: DataFrame, max_rows: int = 10_000, features: int = 1 << 14) -> tuple[PipelineModel, list[str]]:
@@ -33,13 +41,12 @@ def train_domains(labelled: DataFrame, max_rows: int = 10_000, features: int = 1
     if not domains:
         raise ValueError("no labelled documents to learn the domains from")
     label = F.array_position(F.lit(domains), F.col("domain")) - 1
-    words = RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[\x20\x09-\x0D]+")
-    counts = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features, binary=True)
+    counts = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=features, binary=True)
     model = LogisticRegression(
         featuresCol="_counts", labelCol="_label", probabilityCol="_probability", predictionCol="_prediction",
         rawPredictionCol="_raw", family="multinomial", regParam=0.01, maxIter=30,
     )
-    return Pipeline(stages=[words, counts, model]).fit(sample.withColumn("_label", label.cast("double"))), domains
+    return Pipeline(stages=[counts, model]).fit(_with_words(sample).withColumn("_label", label.cast("double"))), domains
 
 
 def fit_rates(tokens: DataFrame, targets: np.ndarray, max_steps: int = 50, tolerance: float = 1e-3) -> list[np.ndarray]:
@@ -119,7 +126,7 @@ def mixing_rates(
     if unknown:
         raise ValueError(f"no labelled documents for {sorted(unknown)}")
     prepared = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    scored = model.transform(prepared)
+    scored = model.transform(_with_words(prepared))
     tokens = staged(
         scored.select("doc_id", F.size("_words").cast("long").alias("n_tokens"), vector_to_array("_probability").alias("posterior")),
         "mix-posteriors",
