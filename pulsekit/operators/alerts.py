@@ -22,9 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.timeparts import utc_text
+from pulsekit.operators.joins import DEFAULT_BROADCAST_ROWS, sized_dimension, within_rows
 
 WEBHOOK_URL_ENV = "PULSEKIT_WEBHOOK_URL"
 
+ATTEMPT_SCHEMA = (
+    "device_id STRING, window_start TIMESTAMP, attempt BIGINT, outcome STRING, http_status INT, attempted_at TIMESTAMP"
+)
 DELIVERY_SCHEMA = "device_id STRING, window_start TIMESTAMP, text STRING, alert_time TIMESTAMP"
 
 
@@ -176,3 +180,48 @@ def deliver(alerts: DataFrame, sender) -> DataFrame:
     return alerts.select("device_id", "window_start", start_ms, "text", "body").mapInPandas(
         send_batches, DELIVERY_SCHEMA
     )
+
+
+def log_attempts(alerts: DataFrame, post, attempts: int = 3) -> DataFrame:
+    """Send each alert until it is delivered, ``attempts`` times at most; one row per attempt.
+
+    ``post(alert, attempt)`` sends one row of ``alerts`` and returns the HTTP
+    status, or None when no answer came in time.  An alert that fails for good
+    stays in the log and keeps no other from being sent.
+    """
+
+    def send_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            log = {name: [] for name in ("device_id", "window_start", "attempt", "outcome", "http_status", "attempted_at")}
+            for alert in batch.itertuples(index=False):
+                for attempt in range(1, attempts + 1):
+                    sent_at, status = pd.Timestamp.now(tz="UTC"), post(alert, attempt)
+                    outcome = "timeout" if status is None else "delivered" if 200 <= status < 300 else "rejected"
+                    row = (alert.device_id, alert.window_start, attempt, outcome, status, sent_at)
+                    for column, value in zip(log.values(), row):
+                        column.append(value)
+                    if outcome == "delivered":
+                        break
+            yield pd.DataFrame(log).astype({"http_status": "Int32"})
+
+    return alerts.mapInPandas(send_batches, ATTEMPT_SCHEMA)
+
+
+def with_recorded_answers(alerts: DataFrame, replies: DataFrame, attempts: int = 3, timeout_ms: int = 5000) -> DataFrame:
+    """Add ``answers``: the status that each attempt gets, 0 for none in time.
+
+    ``replies`` holds recorded answers by device and attempt; attempts without
+    one are answered 200.  With :func:`recorded_answer` a delivery can be
+    rehearsed without a webhook.
+    """
+    status = F.when(F.col("answer_ms") <= timeout_ms, F.col("http_status"))
+    given = [F.max(F.when(F.col("attempt") == n, F.coalesce(status, F.lit(0)))) for n in range(1, attempts + 1)]
+    recorded = replies.groupBy("device_id").agg(F.array(*[F.coalesce(g, F.lit(200)) for g in given]).alias("answers"))
+    small = within_rows(recorded, DEFAULT_BROADCAST_ROWS)
+    every_ok = F.array(*[F.lit(200)] * attempts)
+    return alerts.join(sized_dimension(recorded, small), "device_id", "left").withColumn("answers", F.coalesce("answers", every_ok))
+
+
+def recorded_answer(alert, attempt: int) -> int | None:
+    """The answer that :func:`with_recorded_answers` gave this attempt."""
+    return int(alert.answers[attempt - 1]) or None

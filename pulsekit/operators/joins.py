@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every executor.
@@ -109,3 +111,24 @@ def attach(
     hot = hot_keys(fact if hot_source is None else hot_source, key, task_rows)
     f, d = _salted(fact, dim, key, hot)
     return f.join(d, [key, "_salt"], "inner").drop("_salt")
+
+
+def folded_id(id_: Column) -> Column:
+    """An id without surrounding white space and with A to Z in lower case."""
+    return F.translate(F.btrim(id_, F.lit(" \t\r\n")), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def ids_meant(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Each distinct ``key`` of ``fact`` with ``matched_<key>``, the id of ``dim`` it means.
+
+    That is the equal id, else the only one that is equal once folded (see
+    :func:`folded_id`), else null.  ``dim`` holds one row per key.
+    """
+    typed = fact.select(key).distinct().withColumn("_folded", folded_id(F.col(key)))
+    known = dim.select(F.col(key).alias("_known"), folded_id(F.col(key)).alias("_folded"))
+    alike = known.groupBy("_folded").agg(F.count(F.lit(1)).alias("_n"), F.min("_known").alias("_only"))
+    exact = known.select(F.col("_known").alias(key), F.col("_known").alias("_exact"))
+    only = F.when(F.col("_n") == 1, F.col("_only"))
+    return typed.join(exact, key, "left").join(alike, "_folded", "left").select(
+        key, F.coalesce("_exact", only).alias(f"matched_{key}")
+    )

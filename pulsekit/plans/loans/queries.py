@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.config import new_run_folder
 from pulsekit.functions.naming import normalize_columns as normalize_names
-from pulsekit.operators import reports
+from pulsekit.operators import joins, reports
 from pulsekit.operators.cleaning import CUSTOMER, LOAN, drop_null_keys as drop_keys
 from pulsekit.operators.cleaning import fill_defaults as fill
 from pulsekit.plans.loans.model import LoanModel, LoanReports
@@ -143,6 +143,23 @@ def loan_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, QUALITY_SUMMARY_SCHEMA)
 
 
+def orphan_loan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans that no report counts, with the customer and branch ids probably meant.
+
+    The loans are written once, because both lookups and the result read them.
+    """
+    model = _model(spark, data_dir)
+    folder = new_run_folder(spark, "orphan_loans")
+    model.orphan_customer_loans.union(model.orphan_branch_loans).distinct().write.parquet(folder)
+    loans = spark.read.parquet(folder)
+    for key, known in (("customer_id", model.clean_customers), ("branch_id", model.clean_branches)):
+        loans = joins.attach(loans, joins.ids_meant(loans, known, key), key)
+    both = F.col("matched_customer_id").isNotNull() & F.col("matched_branch_id").isNotNull()
+    return loans.select(
+        "loan_id", "customer_id", "branch_id", "loan_amount", "matched_customer_id", "matched_branch_id", both.alias("repairable")
+    )
+
+
 def preview_master_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """A quick look at ``n`` master rows; which rows is left to Spark."""
     return _model(spark, data_dir).master.limit(n)

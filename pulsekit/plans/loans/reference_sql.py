@@ -204,6 +204,24 @@ SELECT state_key, spelling, branch_rows FROM sp
 WHERE state_key IN (SELECT state_key FROM sp GROUP BY state_key HAVING count(*) > 1)
 """
 
+def _id_meant(key: str, known: str) -> str:
+    folded = "translate(trim({}, ' ' || chr(9) || chr(10) || chr(13)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"""coalesce(
+        (SELECT min(k.{key}) FROM {known} k WHERE k.{key} = o.{key}),
+        (SELECT CASE WHEN count(*) = 1 THEN min(k.{key}) END FROM {known} k
+         WHERE {folded.format(f'k.{key}')} = {folded.format(f'o.{key}')}))"""
+
+
+ORPHAN_LOANS_REPAIRED = CLEAN_TABLES + f"""
+, matched AS (
+    SELECT o.*, {_id_meant('customer_id', 'cc')} AS matched_customer_id, {_id_meant('branch_id', 'cb')} AS matched_branch_id
+    FROM cl o WHERE o.loan_id NOT IN (SELECT loan_id FROM m)
+)
+SELECT loan_id, customer_id, branch_id, loan_amount, matched_customer_id, matched_branch_id,
+       matched_customer_id IS NOT NULL AND matched_branch_id IS NOT NULL AS repairable
+FROM matched
+"""
+
 # Query name -> reference statement.
 BY_QUERY = {
     "normalize_columns": NORMALIZED_BRANCH_COLUMNS,
@@ -232,4 +250,5 @@ BY_QUERY = {
     "branch_dedupe_choices": BRANCH_DEDUPE_CHOICES,
     "csv_report_export": CSV_REPORT_ROW_COUNTS,
     "state_spelling_variants": STATE_SPELLING_VARIANTS,
+    "orphan_loan_repair": ORPHAN_LOANS_REPAIRED,
 }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.config import new_run_folder
-from pulsekit.operators import alerts, anomalies, readings, windows
+from pulsekit.operators import alerts, anomalies, device_history, readings, windows
 from pulsekit.sources import tables
 from pulsekit.sources.catalog import create_database
 from pulsekit.sources.manual_windows import (
@@ -146,6 +146,16 @@ def approx_distinct_devices_by_day(spark: SparkSession, data_dir: str) -> DataFr
     return anomalies.approx_distinct_devices_by_day(silver_readings(spark, data_dir))
 
 
+def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than ten minutes, per device."""
+    return device_history.device_outages(silver_readings(spark, data_dir))
+
+
+def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single hot or cold readings that stand out from the five minutes before."""
+    return device_history.reading_outliers(silver_readings(spark, data_dir))
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """A quick look at ``n`` validated readings; which rows is left to Spark."""
     return silver_readings(spark, data_dir).limit(n)

@@ -252,6 +252,28 @@ SELECT device_id, window_start, alert_time, text, CAST(json_object('text', text)
 FROM texts
 """
 
+DEVICE_OUTAGES = SENSOR_LAYERS + """
+, moments AS (SELECT DISTINCT device_id, event_time_ms, event_timestamp FROM silver)
+, steps AS (
+    SELECT device_id, lag(event_timestamp) OVER w AS last_reading, event_timestamp AS next_reading,
+           event_time_ms - lag(event_time_ms) OVER w AS silent_ms
+    FROM moments WINDOW w AS (PARTITION BY device_id ORDER BY event_time_ms)
+)
+SELECT * FROM steps WHERE silent_ms > 600000
+"""
+
+READING_OUTLIERS = SENSOR_LAYERS + """
+, compared AS (
+    SELECT device_id, event_timestamp, temperature, count(*) OVER w AS baseline_count,
+           avg(temperature) OVER w AS baseline_avg,
+           CASE WHEN min(temperature) OVER w < max(temperature) OVER w THEN stddev_pop(temperature) OVER w ELSE 0.0 END AS baseline_std
+    FROM silver
+    WINDOW w AS (PARTITION BY device_id ORDER BY event_time_ms RANGE BETWEEN 300000 PRECEDING AND 1 PRECEDING)
+)
+SELECT *, (temperature - baseline_avg) / baseline_std AS z_score FROM compared
+WHERE baseline_count >= 10 AND baseline_std > 0 AND abs((temperature - baseline_avg) / baseline_std) > 3.0
+"""
+
 # Query name -> reference statement.
 BY_QUERY = {
     "decode_json_events": DECODED_EVENTS,
@@ -278,4 +300,6 @@ BY_QUERY = {
     "device_rows_delete": MANUAL_ROWS_WITHOUT_TEST_DEVICE,
     "alert_messages": ALERT_MESSAGES,
     "anomaly_rate_by_hour": ANOMALY_RATE_BY_HOUR,
+    "device_outages": DEVICE_OUTAGES,
+    "reading_outliers": READING_OUTLIERS,
 }

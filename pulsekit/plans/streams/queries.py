@@ -260,3 +260,33 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_drops_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, valid readings the watermarked stream drops as too late."""
     return lateness.late_drops_by_device(stream_late_data(spark, data_dir))
+
+
+def gold_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write gold corrected for readings the stream dropped as too late; report what changed.
+
+    The corrected table is a new one, so the stream's own gold stays as it is.
+    """
+    streams = SensorStreams.create(spark, "gold_late_corrections")
+    decoded = readings.decode_json_events(tables.read_records(spark, data_dir), keep=("arrival_time",))
+    folder = f"{streams.root}/timed_readings"
+    readings.silver_readings(decoded, keep=("arrival_time",)).write.parquet(folder)
+    silver = spark.read.parquet(folder)
+    windows.device_stats(silver).write.format("parquet").saveAsTable(streams.table("gold_corrected"))
+    return lateness.window_corrections(lateness.with_watermark(silver), streams.read("gold_corrected"))
+
+
+def alert_delivery_log(spark: SparkSession, data_dir: str, attempts: int = 3) -> DataFrame:
+    """Send every alert against recorded webhook answers and log each attempt.
+
+    The log is a table; ``alerts_failed`` beside it lists alerts that failed for good.
+    """
+    streams = SensorStreams.create(spark, "alert_delivery_log")
+    flagged = anomalies.anomalous_windows(gold_with_manual_rows(spark, data_dir)).select("device_id", "window_start")
+    replies = tables.read_table(spark, data_dir, tables.WEBHOOK_REPLIES)
+    answered = alerts.with_recorded_answers(flagged, replies, attempts)
+    log = alerts.log_attempts(answered, alerts.recorded_answer, attempts)
+    log.write.format("parquet").saveAsTable(streams.table("alert_attempts"))
+    failed = streams.read("alert_attempts").where((F.col("attempt") == attempts) & (F.col("outcome") != "delivered"))
+    failed.write.format("parquet").saveAsTable(streams.table("alerts_failed"))
+    return streams.read("alert_attempts")

@@ -18,6 +18,7 @@ CUSTOMERS = "bank_customers"
 LOANS = "bank_loans"
 SENSOR_RECORDS = "sensor_records"
 MANUAL_WINDOWS = "manual_windows"
+WEBHOOK_REPLIES = "webhook_replies"
 
 # Raw branch extract, with the upper-case header it is delivered with.
 BRANCH_SCHEMA = "BRANCH_ID STRING, BRANCH_NAME STRING, BRANCH_STATE STRING"

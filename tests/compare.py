@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("bank_branches", "bank_customers", "bank_loans", "sensor_records", "manual_windows")
+TABLES = ("bank_branches", "bank_customers", "bank_loans", "sensor_records", "manual_windows", "webhook_replies")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
