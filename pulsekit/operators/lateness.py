@@ -42,18 +42,18 @@ def with_watermark(
         "*",
         w.start.alias("window_start"),
         w.end.alias("window_end"),
-        batch.alias("_batch"),
+        batch.alias("_arrival_batch"),
     )
-    per_batch = rows.groupBy("_batch").agg(F.max("event_timestamp").alias("_max_event"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    per_batch = rows.groupBy("_arrival_batch").agg(F.max("event_timestamp").alias("_max_event"))
+    earlier = Window.orderBy("_arrival_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
-        "_batch",
+        "_arrival_batch",
         (F.max("_max_event").over(earlier) - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias(
             "watermark"
         ),
     )
     # Salted join: one trigger interval may carry a burst of readings.
-    return attach(rows, marks, "_batch").drop("_batch")
+    return attach(rows, marks, "_arrival_batch").drop("_arrival_batch")
 
 
 def too_late() -> Column:
