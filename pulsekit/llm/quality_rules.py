@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +37,12 @@ class LineRules:
 
     ``min_words``: a document has at least so many words.
     ``max_repeat_percent``: of its words in repeated eight-word windows.
+    ``phrase_words``: a line fails if it has a boilerplate phrase for every so
+    many words or fewer; a long text may mention a few.
     ``max_separators``: of ``|`` in a line; menus and flattened tables have more.
     ``shout_marks``: doubled exclamation marks in a line that count as shouting.
+    ``mark_words``: separators and shouting fail a line only if it has one for
+    every so many words or fewer.
     ``least_symbols``: in a line, from which it fails if it has more than one
     for every two words.
     ``max_lost_percent``: of a document's word characters on removed lines.
@@ -46,8 +50,10 @@ class LineRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
+    phrase_words: int = 20
     max_separators: int = 2
     shout_marks: int = 3
+    mark_words: int = 10
     least_symbols: int = 3
     max_lost_percent: int = 40
 
@@ -103,12 +109,18 @@ def _repeated_words(words: Column, window: int = 8) -> Column:
 
 
 def _line_passes(line: Column, rules: LineRules) -> Column:
-    """Blank lines pass: they hold no text to judge."""
+    """Blank lines pass: they hold no text to judge.
+
+    Marks count in proportion to the line, as a text without line breaks is one.
+    """
     symbols = F.char_length(line) - F.char_length(without(line, SYMBOLS))
+    words, lower = F.size(word_array(line)), F.lower(line)
+    phrases = reduce(add, (_count(lower, phrase) for phrase in BOILERPLATE))
+    separators, shouts = _count(line, "|"), _count(line, "!!")
     return ~(
-        _any_phrase(F.lower(line))
-        | (_count(line, "|") > rules.max_separators)
-        | (_count(line, "!!") >= rules.shout_marks)
+        (_any_phrase(lower) & (rules.phrase_words * phrases >= words))
+        | ((separators > rules.max_separators) & (rules.mark_words * separators >= words))
+        | ((shouts >= rules.shout_marks) & (rules.mark_words * shouts >= words))
         | ((symbols >= rules.least_symbols) & (2 * symbols > _count(line, " ") + 1))
     )
 

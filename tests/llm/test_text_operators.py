@@ -12,7 +12,7 @@ import pytest
 
 from pulsekit.llm.minhash_dedup import NearCopies, near_duplicates
 from pulsekit.llm.packing import WordEncoder, fullest, pack_documents, window_plan
-from pulsekit.llm.quality_rules import judge_documents
+from pulsekit.llm.quality_rules import BOILERPLATE, judge_documents
 from pulsekit.llm.sharding import balanced_shards, longest_first
 from pulsekit.llm.substring_dedup import remove_repeated_passages
 from pulsekit.llm.token_counts import SpanEncoder, allocate, count_section_tokens
@@ -97,6 +97,21 @@ def test_failing_lines_go_and_sound_lines_stay(spark):
     assert not rows[2]["kept"]
 
 
+def test_long_line_may_mention_boilerplate(spark):
+    """One-line texts made up for the test: an article, the same with a few marks, and a menu."""
+    article = [f"word{i}" for i in range(900)]
+    mentions = list(article)
+    for i, phrase in enumerate(BOILERPLATE):
+        mentions[100 * i] = phrase
+    marks = [w + " |" * (i % 200 == 0) + "!!" * (i % 200 == 100) for i, w in enumerate(article)]
+    menu = [f"item{i} |  " for i in range(60)]
+    footer = [f"Read our privacy policy and terms of use, part {i}." for i in range(9)]
+    texts = [" ".join(words) for words in (mentions, marks, menu, footer)]
+    rows = judge_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r["doc_id"]: (r["kept"], r["cleaned_text"]) for r in rows}
+    assert found == {0: (True, texts[0]), 1: (True, texts[1]), 2: (False, ""), 3: (False, "")}
+
+
 def test_packed_tokens_come_back(table):
     from tokenizers import Tokenizer
 
