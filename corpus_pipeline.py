@@ -38,9 +38,10 @@ def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that domains reach their target shares.
+    """Thin unwanted domains to their target shares.
 
-    The mix is sized so that clean documents are seen about once, each at least once.
+    The mix is sized so that clean documents are seen about once, each at least
+    once.  Documents of other domains are never repeated.
     """
     mixed = mixing_rates(docs, labelled_domains(spark, data_dir), DOMAIN_SHARES, whole="clean")
     changed = staged(mixed.where("copies <> 1").select("doc_id", "copies"), "pipeline-copies")

@@ -98,6 +98,14 @@ def rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     return rate
 
 
+def thinned_shares(wanted: np.ndarray, present: np.ndarray, whole: int) -> np.ndarray:
+    """Target shares no higher than the present ones; domain ``whole`` gets the rest."""
+    shares = np.minimum(wanted, present)
+    shares[whole] = 0
+    shares[whole] = 1 - shares.sum()
+    return shares
+
+
 def mixing_rates(
     documents: DataFrame, labelled: DataFrame, shares: dict[str, float], whole: str | None = None
 ) -> DataFrame:
@@ -111,8 +119,10 @@ def mixing_rates(
 
     The mix has as many words as the documents.  With ``whole``, it has as many
     as give that domain's words a rate of about one, and each document most
-    likely of that domain has one copy at least.  Null and blank texts have no words: they get
-    the posterior of an empty text, and weigh nothing in the fit.
+    likely of that domain has one copy at least.  The other domains are then
+    only thinned: a target share above the present one is lowered to it, and
+    their documents have one copy at most.  Null and blank texts have no words:
+    they get the posterior of an empty text, and weigh nothing in the fit.
     """
     model, domains = train_domains(labelled)
     unknown = set(shares) - set(domains)
@@ -125,12 +135,19 @@ def mixing_rates(
         "mix-posteriors",
     )
     wanted = np.array([shares.get(domain, 0.0) for domain in domains])
+    wanted = wanted / wanted.sum()
     if whole is not None and not shares.get(whole):
         raise ValueError(f"{whole!r} has no target share")
-    at = domains.index(whole) if whole else None
-    counted = F.col("n_tokens") if whole is None else F.col("n_tokens") * F.get("posterior", F.lit(at)) / (shares[whole] / sum(shares.values()))
-    amount = tokens.agg(F.sum(counted)).first()[0] or 0
-    steps = fit_rates(tokens, wanted / wanted.sum() * amount) if amount else []
+    if whole is None:
+        amount = tokens.agg(F.sum("n_tokens")).first()[0] or 0
+    else:
+        at = domains.index(whole)
+        sums = tokens.agg(*(F.sum(F.col("n_tokens") * F.get("posterior", F.lit(i))) for i in range(len(domains)))).first()
+        present = np.array([value or 0.0 for value in sums])
+        if present.any():
+            wanted = thinned_shares(wanted, present / present.sum(), at)
+        amount = present[at] / wanted[at]
+    steps = fit_rates(tokens, wanted * amount) if amount else []
 
     rate = F.lit(1.0)
     moved = F.aggregate(
@@ -144,7 +161,8 @@ def mixing_rates(
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     copies = F.floor(F.col("rate") + draw).cast("int")
     if whole is not None:
-        copies = F.when(F.get("posterior", F.lit(at)) == F.array_max("posterior"), F.greatest(copies, F.lit(1))).otherwise(copies)
+        likely = F.get("posterior", F.lit(at)) == F.array_max("posterior")
+        copies = F.when(likely, F.greatest(copies, F.lit(1))).otherwise(F.least(copies, F.lit(1)))
     return tokens.withColumn("rate", moved).select(
         "doc_id",
         "n_tokens",

@@ -130,6 +130,23 @@ def test_mix_meets_targets(spark, mid_dir):
     assert written == pytest.approx(total, rel=0.1)
 
 
+def test_rare_unwanted_documents_are_not_repeated(spark):
+    """Made-up texts: one poor document among 200 sound ones, and far more toxic ones than wanted."""
+    text = lambda kind, i: " ".join(f"{kind}{(i * 7 + k) % 40}" for k in range(30))
+    kinds = {"clean": range(200), "low quality": range(200, 201), "toxic": range(201, 281)}
+    rows = [(i, text(kind[:3], i)) for kind, ids in kinds.items() for i in ids]
+    labelled = [(text(kind[:3], i), kind) for kind in kinds for i in range(40)]
+    mixed = mixing_rates(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labelled, "text string, domain string"),
+        {"clean": 0.8, "low quality": 0.15, "toxic": 0.05}, whole="clean",
+    )
+    copies = {r["doc_id"]: r["copies"] for r in mixed.collect()}
+    assert all(copies[i] >= 1 for i in kinds["clean"])
+    assert copies[200] <= 1 and max(copies[i] for i in kinds["toxic"]) <= 1
+    assert sum(copies[i] for i in kinds["toxic"]) < 40
+    assert sum(copies.values()) < 260
+
+
 def test_mix_of_odd_texts(spark, odd_texts):
     labelled = spark.createDataFrame([("good plain text", "a"), ("bad text", "b"), (None, "a"), ("x", None)], "text string, domain string")
     assert mixing_rates(odd_texts, labelled, {"a": 1}).count() == odd_texts.count()
