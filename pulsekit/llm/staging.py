@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.config import new_run_folder
@@ -26,3 +26,13 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     Beyond ``max_rows`` (some tens of MB) Spark joins it by shuffling.
     """
     return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
+def broadcast_below(table: DataFrame, row_bytes: Column, max_bytes: int) -> DataFrame:
+    """Mark a staged table with rows of any length for broadcast if it is small.
+
+    ``row_bytes`` gives a row's size in memory.  Above ``max_bytes`` in all,
+    Spark joins it by shuffling, however small its compressed files are.
+    """
+    total = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if total <= max_bytes else table.hint("merge")

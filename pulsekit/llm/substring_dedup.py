@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.llm.staging import broadcast_if_small, staged
-from pulsekit.llm.words import run_hashes, split_words
+from pulsekit.llm.staging import broadcast_below, broadcast_if_small, staged
+from pulsekit.llm.words import let, run_hashes, split_words
 
 SKETCH_ROWS = (0xA24BAED4963EE407, 0x9FB21C651E98DF25)
 SEGMENT_BITS = 20
@@ -157,25 +157,38 @@ def repeated_windows(documents: DataFrame, window: int = 50, gram: int = 16, bit
     return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
-def cut_windows(text: str, starts: np.ndarray, window: int) -> str:
-    """The text without the words of the given windows.
+def merged_ranges(windows: DataFrame, window: int) -> DataFrame:
+    """(doc_id, begins, ends): the word ranges that the windows at ``starts`` cover.
+
+    Windows that overlap or touch are one range, so a near copy of any length
+    has a few.
+    """
+
+    def edges(starts: Column) -> Column:
+        begins = F.filter(starts, lambda at, i: (i == 0) | (at - F.get(starts, i - 1) > window))
+        lasts = F.filter(starts, lambda at, i: F.coalesce(F.get(starts, i + 1) - at > window, F.lit(True)))
+        return F.struct(begins.alias("begins"), F.transform(lasts, lambda at: at + window).alias("ends"))
+
+    return windows.select("doc_id", let(F.array_sort("starts"), edges).alias("_edges")).select("doc_id", "_edges.*")
+
+
+def cut_ranges(text: str, begins: np.ndarray, ends: np.ndarray) -> str:
+    """The text without the words of the given ranges.
 
     What is left keeps its own white space; a line feed stands where words
     were taken out between two parts.
     """
     data = text.encode("utf-8", "replace")
     spans = np.array([match.span() for match in re.finditer(rb"[^\x20\x09-\x0D]+", data)])
-    starts = np.asarray(starts)
-    starts = starts[starts + window <= len(spans)]
     change = np.zeros(len(spans) + 1, dtype=np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + window, -1)
+    np.add.at(change, np.minimum(begins, len(spans)), 1)
+    np.add.at(change, np.minimum(ends, len(spans)), -1)
     kept = np.concatenate([[False], np.cumsum(change[:-1]) == 0, [False]])
     edges = np.flatnonzero(kept[1:] != kept[:-1]).reshape(-1, 2)
     return b"\n".join(data[spans[first][0] : spans[last - 1][1]] for first, last in edges).decode()
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 50, broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Documents with ``text`` cut to what no smaller doc_id already holds.
 
     A word goes if any window of ``window`` words over it also starts in a
@@ -183,6 +196,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     without such a window, null ones included, stay as they are; a text that
     is repeated entirely becomes empty.  Other columns are kept, whatever their
     names.  Rows without a doc_id have no place in the order and stay as they are.
+    The ranges to cut are broadcast up to ``broadcast_bytes``.
     """
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
@@ -195,11 +209,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         "passage-copies",
     )
     copies = broadcast_if_small(copies)
-    spans = staged(repeated_windows(documents.join(copies, "doc_id", "left_anti"), window), "passage-spans")
+    windows = repeated_windows(documents.join(copies, "doc_id", "left_anti"), window)
+    spans = staged(merged_ranges(windows, window), "passage-spans")
+    # A row's fixed part, and two positions of four bytes for each range.
+    spans = broadcast_below(spans, F.lit(80) + 8 * F.size("begins"), broadcast_bytes)
 
     cut = F.pandas_udf(
-        lambda texts, starts: pd.Series(
-            [None if s is None else cut_windows(t, s, window) for t, s in zip(texts, starts)], dtype=object
+        lambda texts, begins, ends: pd.Series(
+            [None if b is None else cut_ranges(t, b, e) for t, b, e in zip(texts, begins, ends)], dtype=object
         ),
         "string",
     )
@@ -207,8 +224,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     left = F.when(whole_copy, F.lit("")).otherwise(F.coalesce("_cut", "text"))
     return (
         rows.join(copies.withColumn("_copy", F.lit(True)), "doc_id", "left")
-        .join(broadcast_if_small(spans, 500_000), "doc_id", "left")
-        .withColumn("_cut", cut(F.when(F.col("starts").isNotNull(), F.col("text")), "starts"))
+        .join(spans, "doc_id", "left")
+        .withColumn("_cut", cut(F.when(F.col("begins").isNotNull(), F.col("text")), "begins", "ends"))
         .select(F.col("row").withField("text", left).alias("row"))
         .select("row.*")
     )

@@ -14,7 +14,7 @@ from pulsekit.llm.minhash_dedup import NearCopies, near_duplicates
 from pulsekit.llm.packing import WordEncoder, fullest, pack_documents, window_plan
 from pulsekit.llm.quality_rules import BOILERPLATE, judge_documents
 from pulsekit.llm.sharding import balanced_shards, longest_first
-from pulsekit.llm.substring_dedup import remove_repeated_passages
+from pulsekit.llm.substring_dedup import merged_ranges, remove_repeated_passages
 from pulsekit.llm.token_counts import SpanEncoder, allocate, count_section_tokens
 from pulsekit.llm.words import run_hashes
 
@@ -76,6 +76,20 @@ def test_full_sketch_changes_no_result(documents):
     assert spans(20) == spans(27)
 
 
+def test_near_copy_is_one_range(spark):
+    """Its many repeated windows are stored as the range they cover."""
+    windows = spark.createDataFrame([(1, list(range(340, -1, -1))), (2, [0, 50, 101, 7, 7])], "doc_id long, starts array<int>")
+    found = {r["doc_id"]: (r["begins"], r["ends"]) for r in merged_ranges(windows, 50).collect()}
+    assert found == {1: ([0], [390]), 2: ([0, 101], [100, 151])}
+
+
+def test_ranges_above_the_limit_are_shuffled(table):
+    expected = plain.without_repeats(texts_of(table), 50)
+    cut = remove_repeated_passages(table, broadcast_bytes=-1)
+    assert "SortMergeJoin" in cut._jdf.queryExecution().executedPlan().toString()
+    assert {i: plain.words_of(t) for i, t in texts_of(cut).items()} == expected
+
+
 def test_quality_figures(table):
     judged = judge_documents(table)
     assert set(table.columns) <= set(judged.columns)
