@@ -38,7 +38,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
 

@@ -130,7 +130,6 @@ def test_packed_tokens_come_back(table):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(table, TOKENIZER).collect()
     pieces, sequences = defaultdict(set), defaultdict(list)
     for r in rows:
@@ -187,6 +186,11 @@ def test_word_ids_equal_whole_text_ids():
             assert ids == struct.pack(f"<{len(whole)}I", *whole)
 
 
+def test_special_token_in_a_text_is_one_id():
+    ids = WordEncoder(TOKENIZER).encode(["<|endoftext|>", "a<|endoftext|>b"])
+    assert ids[0] == struct.pack("<I", 49407) and len(ids[1]) == 12
+
+
 def test_shards_are_even_and_keep_copies_together(table):
     rows = balanced_shards(table, shards=4).collect()
     texts = texts_of(table)
