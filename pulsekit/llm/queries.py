@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from pulsekit.config import new_run_folder
 from pulsekit.llm.capture_index import archive_and_read_back
+from pulsekit.llm.language_id import identify_languages
 from pulsekit.llm.minhash_dedup import NearCopies, near_duplicates
 from pulsekit.llm.mixing import mixing_rates
 from pulsekit.llm.packing import pack_documents
+from pulsekit.llm.periodic_runs import periodic_runs
 from pulsekit.llm.quality_rules import judge_documents
 from pulsekit.llm.sharding import balanced_shards
+from pulsekit.llm.source_audit import source_divergence
 from pulsekit.llm.substring_dedup import remove_repeated_passages
 from pulsekit.llm.token_counts import count_section_tokens
 from pulsekit.llm.vector_dedup import linked_vectors
@@ -98,3 +101,37 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of the whole."""
     return count_section_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the longest one, and digests of
+    all runs and of the text with each run cut to its first period."""
+    found = periodic_runs(documents)
+    key = lambda run: F.struct(-run["length"], run["start"], run["period"])
+    longest = F.reduce("runs", F.element_at("runs", 1), lambda best, run: F.when(key(run) < key(best), run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return (
+        found.withColumn("_run", F.when(F.size("runs") > 0, longest))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "_run.start",
+            "_run.length",
+            "_run.period",
+            F.floor(1000 * F.col("_run.length") / F.col("_run.period")).alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of them."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return identify_languages(documents, documents.where(~held_out)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
