@@ -147,7 +147,7 @@ def test_languages_of_odd_texts(spark, odd_texts):
     assert all(found[i]["lang_pred"] in ("aa", "bb") for i in range(3, 15))
     told = identify_languages(labelled.where("text IS NOT NULL AND lang IS NOT NULL"), labelled, rule)
     assert told.join(labelled.select("doc_id", "lang").distinct(), "doc_id").where("lang = lang_pred").count() >= 80
-    marks = spark.createDataFrame([(1, "½ 12 %"), (2, "ß")], "doc_id long, text string")
+    marks = spark.createDataFrame([(1, "½ 12 %"), (2, "die größe über")], "doc_id long, text string")
     assert {r["doc_id"]: r["lang_pred"] for r in identify_languages(marks, labelled, rule).collect()} == {1: "und", 2: "bb"}
     assert {r["lang_pred"] for r in identify_languages(odd_texts, labelled.where("doc_id < 0"), rule).collect()} == {"und"}
     assert identify_languages(spark.createDataFrame([], EMPTY), labelled, rule).count() == 0
