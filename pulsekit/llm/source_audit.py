@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pulsekit.llm.staging import staged
 
 STRIPES = "lang string, term string, documents long, sources array<string>, counts array<long>"
+COLUMNS = ["lang", "term", "documents", "sources", "counts"]
 DIFFERENCES = "lang string, source string, part string, item string, value long"
 
 # Letters of ASCII in lower case, bytes of other characters as they are, all else a gap.
@@ -53,65 +54,65 @@ def shares(counts: np.ndarray, totals: np.ndarray | int, terms: int, added: int
     return share + 1
 
 
-def term_stripes(documents: DataFrame, min_documents: int, spill_bytes: int = 200_000_000) -> DataFrame:
-    """One merged stripe for every term in at least ``min_documents`` documents of a language."""
+def term_stripes(documents: DataFrame, min_documents: int, spill_terms: int = 2_000_000) -> DataFrame:
+    """One merged stripe for every term in at least ``min_documents`` documents of a language.
 
-    def rows(stripes: dict) -> pd.DataFrame:
-        found = [
-            (lang, term.decode("utf-8", "replace"), stripe[None], [s for s in stripe if s is not None], [n for s, n in stripe.items() if s is not None])
-            for lang, terms in stripes.items()
-            for term, stripe in terms.items()
-        ]
-        return pd.DataFrame(found, columns=["lang", "term", "documents", "sources", "counts"])
+    A task holds about ``spill_terms`` counts before it passes its stripes on.
+    """
 
     def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stripes, held = defaultdict(dict), 0
+        counts, found, held = defaultdict(Counter), defaultdict(Counter), 0
         for frame in frames:
             for lang, source, text in zip(frame["lang"], frame["source"], frame["text"]):
-                terms = stripes[lang]
-                for term, count in Counter(terms_of(text)).items():
-                    stripe = terms.get(term)
-                    if stripe is None:
-                        stripe = terms[term] = {None: 0}
-                        held += 300 + len(term)
-                    stripe[None] += 1
-                    if source in stripe:
-                        stripe[source] += count
-                    else:
-                        stripe[source] = count
-                        held += 100
-                if held > spill_bytes:
-                    yield rows(stripes)
-                    stripes, held = defaultdict(dict), 0
-        yield rows(stripes)
+                terms, counted = terms_of(text), counts[lang, source]
+                held -= len(counted)
+                counted.update(terms)
+                held += len(counted)
+                found[lang].update(set(terms))
+                if held > spill_terms:
+                    yield _stripes(counts, found)
+                    counts, found, held = defaultdict(Counter), defaultdict(Counter), 0
+        yield _stripes(counts, found)
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Equal terms follow each other, so only one merged stripe is open at a time."""
-        key, stripe = None, Counter()
+        """Equal terms follow each other; the last one of a frame may go on in the next."""
+        last = pd.DataFrame(columns=COLUMNS)
         for frame in frames:
-            done = []
-            for lang, term, found, sources, counts in frame.itertuples(index=False, name=None):
-                if key != (lang, term):
-                    if stripe[None] >= min_documents:
-                        done.append((*key, stripe))
-                    key, stripe = (lang, term), Counter()
-                stripe[None] += found
-                for source, count in zip(sources, counts):
-                    stripe[source] += count
-            yield rows(_nested(done))
-        if stripe[None] >= min_documents:
-            yield rows(_nested([(*key, stripe)]))
+            rows = pd.concat([last, frame], ignore_index=True) if len(last) else frame
+            if len(rows):
+                terms, langs = rows["term"].to_numpy(), rows["lang"].to_numpy()
+                starts = np.concatenate([[0], 1 + np.flatnonzero((terms[1:] != terms[:-1]) | (langs[1:] != langs[:-1])), [len(rows)]])
+                documents = np.add.reduceat(rows["documents"].to_numpy(dtype=np.int64), starts[:-1])
+                kept = np.flatnonzero(documents[:-1] >= min_documents)
+                yield pd.DataFrame([_merged(rows.iloc[starts[i] : starts[i + 1]]) for i in kept], columns=COLUMNS)
+                last = pd.DataFrame([_merged(rows.iloc[starts[-2] :])], columns=COLUMNS)
+        yield last[last["documents"] >= min_documents]
 
     folded = documents.select("lang", "source", "text").mapInPandas(fold, STRIPES)
     ordered = folded.repartition("lang", "term").sortWithinPartitions("lang", "term")
     return staged(ordered.mapInPandas(merge, STRIPES), "audit-stripes")
 
 
-def _nested(stripes: list[tuple]) -> dict:
-    by_lang = defaultdict(dict)
-    for lang, term, stripe in stripes:
-        by_lang[lang][term.encode()] = stripe
-    return by_lang
+def _stripes(counts: dict[tuple[str, str], Counter], found: dict[str, Counter]) -> pd.DataFrame:
+    """A row for every term of a language: its documents, and its occurrences by source."""
+    stripes = {lang: {term: (n, [], []) for term, n in terms.items()} for lang, terms in found.items()}
+    for (lang, source), terms in counts.items():
+        of_lang = stripes[lang]
+        for term, count in terms.items():
+            _, sources, numbers = of_lang[term]
+            sources.append(source)
+            numbers.append(count)
+    rows = [(lang, term.decode("utf-8", "replace"), *stripe) for lang, terms in stripes.items() for term, stripe in terms.items()]
+    return pd.DataFrame(rows, columns=COLUMNS)
+
+
+def _merged(rows: pd.DataFrame) -> tuple:
+    """The stripes of one term as one."""
+    stripe = Counter()
+    for sources, counts in zip(rows["sources"], rows["counts"]):
+        for source, count in zip(sources, counts):
+            stripe[source] += int(count)
+    return rows["lang"].iat[0], rows["term"].iat[0], rows["documents"].sum(), list(stripe), list(stripe.values())
 
 
 def _differences(stripes: DataFrame, vocabularies: dict[str, Vocabulary], cells: int = 2_000_000) -> DataFrame:

@@ -50,7 +50,7 @@ def test_spilled_stripes_change_nothing(documents):
     spilled = lambda size: sorted(
         (r["lang"], r["term"], r["documents"], sorted(zip(r["sources"], r["counts"]))) for r in term_stripes(documents, 3, size).collect()
     )
-    assert spilled(5_000) == spilled(200_000_000)
+    assert spilled(500) == spilled(2_000_000)
 
 
 def test_shares_are_exact():
