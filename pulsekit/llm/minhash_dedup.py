@@ -1,13 +1,17 @@
 """Near-duplicate texts by an inverted join over MinHash signature coordinates.
 
-Documents are posted under each (coordinate, value) of their signature.  Texts
-that share enough values are compared on their full shingle sets; links are
-closed into components.
+Documents are posted under each (coordinate, value) of their signature.  Every
+list of texts is first compared with its most central one, which joins nearly
+all copies of a text at once.  What a list still holds in separate components
+is then compared across components, but only where two texts share one of
+their rarest shingles.  Links are confirmed on full shingle sets and closed
+into components.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -86,21 +90,27 @@ def _features(documents: DataFrame, rule: NearCopies) -> DataFrame:
 
 
 def _postings(texts: DataFrame, rule: NearCopies) -> DataFrame:
-    """(value, lead, size, doc) for the values that several texts share.
+    """(value, doc, center) for the values that several texts share.
 
     Texts that agree on ``matches`` values share one at least outside the
     ``matches - 1`` longest lists of each, so a text leaves those lists out.
+    A list's center is the text whose own lists are longest together: the
+    original of a group of edited copies shares most values with the others.
     """
     posted = texts.select(F.col("doc_id").alias("doc"), F.posexplode("signature").alias("_at", "_value")).select(
         "doc", F.xxhash64("_at", "_value").alias("value")
     )
-    lists = posted.groupBy("value").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("lead")).where("size > 1")
-    shared = staged(posted.join(staged(lists, "near-lists"), "value"), "near-shared")
-    longest = Window.partitionBy("doc").orderBy(F.desc("size"), F.desc("value"))
-    return staged(
-        shared.withColumn("_rank", F.row_number().over(longest)).where(F.col("_rank") >= rule.matches).drop("_rank"),
-        "near-postings",
+    lists = posted.groupBy("value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    of_doc = Window.partitionBy("doc")
+    listed = posted.join(lists, "value").select(
+        "doc",
+        "value",
+        F.row_number().over(of_doc.orderBy(F.desc("size"), F.desc("value"))).alias("_rank"),
+        F.sum("size").over(of_doc).alias("_weight"),
     )
+    kept = staged(listed.where(F.col("_rank") >= rule.matches), "near-listed")
+    centers = kept.groupBy("value").agg(F.max_by("doc", F.struct("_weight", -F.col("doc"))).alias("center"), F.count(F.lit(1)).alias("_size"))
+    return staged(kept.join(centers.where("_size > 1"), "value").select("value", "doc", "center"), "near-postings")
 
 
 def _shingle_sets(documents: DataFrame, features: DataFrame, postings: DataFrame, rule: NearCopies) -> DataFrame:
@@ -115,12 +125,11 @@ def _shingle_sets(documents: DataFrame, features: DataFrame, postings: DataFrame
     )
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
-    """(a, b, share, linked) of the candidate pairs that agree on their signatures.
+def _links(pairs: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
+    """The candidate pairs (a, b) that are near copies.
 
-    The signatures are looked up rather than merged from the lists, and sort
-    out most false candidates before any full set is moved.  share is the
-    similarity of the full sets.
+    Signatures are looked up rather than merged from the lists, and sort out
+    most false candidates before any full set is moved.
     """
     signed = lambda name: sets.select(
         F.col("doc_id").alias(name), F.col("signature").alias(f"_s{name}"), F.size("shingles").alias(f"_n{name}")
@@ -134,17 +143,57 @@ def _compared(pairs: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
     full = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"_{name}"))
     common = F.size(F.array_intersect("_a", "_b"))
     measured = likely.join(full("a"), "a").join(full("b"), "b").select("a", "b", common.alias("_common"), (F.size("_a") + F.size("_b")).alias("_all"))
-    either = F.col("_all") - F.col("_common")
-    return staged(
-        measured.select("a", "b", (F.col("_common") / either).alias("share"), (100 * F.col("_common") >= rule.percent * either).alias("linked")),
-        "near-links",
+    return staged(measured.where(100 * F.col("_common") >= rule.percent * (F.col("_all") - F.col("_common"))).select("a", "b"), "near-links")
+
+
+def _across_components(members: DataFrame, sets: DataFrame, rule: NearCopies) -> DataFrame:
+    """Pairs (a, b) of ``members`` (doc, component, weight) that may link two components.
+
+    With all shingles in one order, rare ones first, two near copies share a
+    shingle so early in both that enough others follow.  A text is posted under
+    its early shingles, once for each class of sizes that its partner may have
+    there.  In a group of copies the early shingles are a text's own edits, so
+    lists stay short: common shingles come early only in texts close to the
+    original, which are in one component already.
+    """
+    share = rule.percent / 100
+    size_class = lambda size: F.floor(F.log(size) / math.log(1.05))
+    held = sets.join(broadcast_if_small(members), sets["doc_id"] == members["doc"]).select(
+        "doc", "component", "weight", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    known = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("_texts"), (F.min("component") < F.max("component")).alias("_mixed"))
+    known = staged(known.where("_texts > 1"), "near-shingles")
+    rare_first = Window.partitionBy("doc").orderBy(F.coalesce("_texts", F.lit(1)), "shingle")
+    placed = held.join(broadcast_if_small(known, 500_000), "shingle", "left").withColumn("left", F.col("size") - F.row_number().over(rare_first) + 1)
+    # Of both texts' shingles together, this share is common to two near copies at least.
+    overlap = share / (1 + share) * (1 - 1e-9)
+    least, most = F.col("size") * share, F.least(F.col("left") / overlap - F.col("size"), F.col("size") / share)
+    partner = F.explode(F.sequence(size_class(least * (1 - 1e-9)), size_class(most * (1 + 1e-9))))
+    own = size_class(F.col("size"))
+    posted = (
+        placed.where(F.col("_mixed") & (most >= least * (1 - 1e-9)))
+        .withColumn("_partner", partner)
+        .select("doc", "component", "weight", "size", "left", F.xxhash64("shingle", F.least(own, "_partner"), F.greatest(own, "_partner")).alias("key"))
+    )
+    posted = staged(posted, "near-rare")
+    # The heaviest component of a key is only compared with the others, never with itself.
+    ends = posted.groupBy("key").agg(
+        F.max(F.struct("weight", "component")).alias("_top"), F.min("component").alias("_low"), F.max("component").alias("_high")
+    )
+    main = ends.where("_low < _high").select("key", F.col("_top.component").alias("_main"))
+    mixed = staged(posted.join(main, "key"), "near-mixed")
+    other = mixed.where("component <> _main").select("key", *[F.col(c).alias(f"_{c}") for c in ("doc", "component", "size", "left")])
+    enough = F.least("left", "_left") >= overlap * (F.col("size") + F.col("_size"))
+    return (
+        mixed.join(other, "key")
+        .where((F.col("component") != F.col("_component")) & enough)
+        .select(F.least("doc", "_doc").alias("a"), F.greatest("doc", "_doc").alias("b"))
+        .distinct()
     )
 
 
-def _joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Components (node, component) after adding ``links`` (a, b) to ``roots``."""
-    if roots is None:
-        return connected_components(links)
     root = lambda name: roots.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
     between = links.join(root("a"), "a", "left").join(root("b"), "b", "left").select(
         F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")
@@ -155,22 +204,16 @@ def _joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     return staged(known.union(found.join(roots, "node", "left_anti").select("node", "component")), "near-roots")
 
 
-def near_duplicates(documents: DataFrame, rule: NearCopies = NearCopies(), leaders: int = 16) -> DataFrame:
+def near_duplicates(documents: DataFrame, rule: NearCopies = NearCopies()) -> DataFrame:
     """Return doc_id, n_shingles, component_id and kept for every document.
 
     component_id is the smallest doc_id reachable over links; kept marks that
     document.  Documents without words are linked with nothing; rows without
     a doc_id are left out.
 
-    Equal shingle sets are merged first.  Then every list of texts that share
-    a signature value is compared with its first text.  Lists that still hold
-    texts of different components go on: ``leaders`` of their texts, then
-    ``leaders`` times as many each pass, are compared with the texts of other
-    components.  A list ends when all its texts are connected or all have been
-    compared, so no link between components is lost, while a large group of
-    copies costs about as many comparisons as it has texts.  Two texts whose
-    similarities to the first text of their list differ by more than a link
-    allows are not compared: distances of sets obey the triangle inequality.
+    Equal shingle sets are merged first.  Links inside a component that is
+    already connected are not looked for; no link between two components is
+    lost, however large a group of copies is.
     """
     documents = documents.where("doc_id IS NOT NULL")
     features = _features(documents, rule)
@@ -179,42 +222,16 @@ def near_duplicates(documents: DataFrame, rule: NearCopies = NearCopies(), leade
     )
     postings = _postings(features.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id"), rule)
     sets = _shingle_sets(documents, features, postings, rule)
-    # Each text's place in the order in which a list's texts are compared with all others.
-    turn = (F.xxhash64(F.lit("turn"), "doc").bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))) * F.col("size")
-
-    roots, tried = None, 0
-    pairs = postings.where("doc <> lead").select(F.col("lead").alias("a"), F.col("doc").alias("b")).distinct()
-    while True:
-        compared = _compared(pairs, sets, rule)
-        if not tried:
-            to_lead = compared.select(F.col("a").alias("lead"), F.col("b").alias("doc"), "share")
-            share = F.when(F.col("doc") == F.col("lead"), 1.0).otherwise(F.col("share"))
-            postings = staged(postings.join(to_lead, ["lead", "doc"], "left").withColumn("share", share), "near-postings")
-        roots = _joined(roots, compared.where("linked").select("a", "b"))
-        placed = staged(
-            postings.where(F.col("size") > tried)
-            .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-            .select("value", "size", "doc", "share", F.coalesce("component", "doc").alias("component")),
-            "near-placed",
-        )
-        ends = placed.groupBy("value").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-        unsettled = staged(ends.where("_low <> _high").select("value"), "near-unsettled")
-        if unsettled.isEmpty():
-            break
-        postings = staged(placed.join(unsettled, "value"), "near-postings")
-        reach = max(tried, 1) * leaders
-        leading = postings.where((turn >= tried) & (turn < reach)).select(
-            "value", F.col("doc").alias("_doc"), F.col("component").alias("_component"), F.col("share").alias("_share")
-        )
-        too_far = F.abs(F.col("share") - F.col("_share")) > 1 - rule.percent / 100 + 1e-9
-        pairs = (
-            postings.select("value", "doc", "component", "share")
-            .join(leading, "value")
-            .where((F.col("component") != F.col("_component")) & ~F.coalesce(too_far, F.lit(False)))
-            .select(F.least("doc", "_doc").alias("a"), F.greatest("doc", "_doc").alias("b"))
-            .distinct()
-        )
-        postings, tried = postings.drop("component"), reach
+    central = postings.where("doc <> center").select(F.col("center").alias("a"), F.col("doc").alias("b")).distinct()
+    roots = connected_components(_links(central, sets, rule))
+
+    placed = postings.join(roots.withColumnRenamed("node", "doc"), "doc", "left").select("value", "doc", F.coalesce("component", "doc").alias("component"))
+    placed = staged(placed, "near-placed")
+    ends = placed.groupBy("value").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    members = staged(placed.join(ends.where("_low < _high").select("value"), "value", "left_semi").select("doc", "component").distinct(), "near-apart")
+    weights = members.groupBy("component").agg(F.count(F.lit(1)).alias("weight"))
+    members = staged(members.join(weights, "component"), "near-members")
+    roots = _joined(roots, _links(_across_components(members, sets, rule), sets, rule))
 
     named = classes.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left")
     named = staged(named.select("set_id", F.coalesce("component", "first_id").alias("component_id")), "near-named")

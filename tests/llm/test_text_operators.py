@@ -54,7 +54,7 @@ def test_near_copies_of_a_large_group(spark):
     base = [f"w{i}" for i in range(120)]
     rows = [(i, " ".join(f"edit{k}" if k < i else w for k, w in enumerate(base))) for i in range(60)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(table, leaders=2).collect()}
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(table).collect()}
     assert set(found.values()) == {0} and len(found) == 60
 
 
@@ -186,6 +186,18 @@ def test_word_ids_equal_whole_text_ids():
             assert ids == struct.pack(f"<{len(whole)}I", *whole)
 
 
+def test_halves_of_words_give_the_same_ids(documents):
+    """All words of the sample, and some made up from letters and marks next to each other."""
+    encoder = WordEncoder(TOKENIZER)
+    assert encoder.parted
+    words = {w for text in texts_of(documents).values() for w in plain.words_of(text)}
+    pieces = ["a", "É", "ß", "Don", "_", "'s", "'", "...", "<|", "7", "x\u0301", "İ", "µ", "ŉ", "`~", ",\"", "\x00"]
+    words |= {f"{a}{b}{c}".encode() for a in pieces for b in pieces for c in pieces}
+    words = [w.decode() for w in words]
+    whole = encoder.tokenizer.encode_batch(words, add_special_tokens=False)
+    assert encoder.encode(words) == [struct.pack(f"<{len(w.ids)}I", *w.ids) for w in whole]
+
+
 def test_special_token_in_a_text_is_one_id():
     ids = WordEncoder(TOKENIZER).encode(["<|endoftext|>", "a<|endoftext|>b"])
     assert ids[0] == struct.pack("<I", 49407) and len(ids[1]) == 12
