@@ -9,6 +9,8 @@ by their rank among the pieces of equal length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,32 +27,74 @@ PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long"
 PLAN = "length int, first_rank long, end_rank long, uses int, first_sequence long, first_offset long"
 
 
+# Letters of ASCII and Latin-1, then ASCII marks without the apostrophe, which may start a contraction.
+PLAIN_WORD = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+
+
 class WordEncoder:
     """Token ids of texts under a tokenizer that encodes each word by itself.
 
     For tokenizers that drop white space, a text's ids are its words' ids in
     order.  Ids of words seen before are kept as little-endian bytes, for
     ``max_words`` words at most; then the memory starts anew.
+
+    Most new words are letters followed by marks.  If the tokenizer lower-cases
+    and parts these, as tried on a few words, both halves go straight to its
+    merges: that takes a third of the time, and halves recur more than words.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges, self.spelled = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
         self.max_words = max_words
-        self.known: dict[bytes, bytes] = {}
+        self.known = KnownWords(self)
+        self.halves: dict[str, bytes] = {"": b""}
+        tried = ["Words", "Éß,", "a-", "(%)", "Zürich!?"]
+        self.parted = [self._from_halves(word) for word in tried] == self._from_tokenizer(tried)
+
+    def _from_tokenizer(self, words: list[str]) -> list[bytes]:
+        return [_as_bytes(coded.ids) for coded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _from_halves(self, word: str) -> bytes | None:
+        """The ids of letters followed by marks; None for other words."""
+        shape = PLAIN_WORD.fullmatch(word)
+        return shape and self._half(shape[1].lower()) + self._half(shape[2])
+
+    def _half(self, half: str) -> bytes:
+        ids = self.halves.get(half)
+        if ids is None:
+            spelled = half if half.isascii() else self.spelled.pre_tokenize_str(half)[0][0]
+            ids = self.halves[half] = _as_bytes([token.id for token in self.merges.tokenize(spelled)])
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, four bytes each."""
-        split = [split_words(text) for text in texts]
         if len(self.known) > self.max_words:
-            self.known = {}
-        new = list({word for words in split for word in words if word not in self.known})
-        coded_words = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, coded in zip(new, coded_words):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known, self.halves = KnownWords(self), {"": b""}
+        return [b"".join(map(self.known.__getitem__, split_words(text))) for text in texts]
+
+
+class KnownWords(dict):
+    """Ids of words, found at their first use."""
+
+    def __init__(self, encoder: WordEncoder) -> None:
+        self.encoder = encoder
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        ids = self.encoder._from_halves(text) if self.encoder.parted else None
+        if ids is None:
+            ids = self.encoder._from_tokenizer([text])[0]
+        self[word] = ids
+        return ids
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
