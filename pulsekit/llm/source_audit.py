@@ -10,31 +10,25 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.llm.staging import staged
 
-STRIPES = "lang string, term string, documents long, sources array<string>, counts array<long>"
-COLUMNS = ["lang", "term", "documents", "sources", "counts"]
+# A stripe names sources by their place among the sorted sources of the language.
+STRIPES = "lang string, term string, documents long, sources array<int>, counts array<long>"
 DIFFERENCES = "lang string, source string, part string, item string, value long"
 
 # Letters of ASCII in lower case, bytes of other characters as they are, all else a gap.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
-class Vocabulary(NamedTuple):
-    """A language's sources, their occurrences of kept terms, and its number of kept terms."""
-
-    sources: list[str]
-    totals: np.ndarray
-    terms: int
-
-
 def terms_of(text: str) -> list[bytes]:
     """Runs of letters and of characters beyond ASCII, A-Z lower-cased."""
     return text.encode("utf-8", "replace").translate(_TERM_BYTES).split()
@@ -54,84 +48,101 @@ def shares(counts: np.ndarray, totals: np.ndarray | int, terms: int, added: int
     return share + 1
 
 
-def term_stripes(documents: DataFrame, min_documents: int, spill_terms: int = 2_000_000) -> DataFrame:
+def term_stripes(documents: DataFrame, sources: dict[str, list[str]], min_documents: int, spill_terms: int = 2_000_000) -> DataFrame:
     """One merged stripe for every term in at least ``min_documents`` documents of a language.
 
-    A task holds about ``spill_terms`` counts before it passes its stripes on.
+    ``sources`` lists the sources of each language.  A task holds about
+    ``spill_terms`` counts before it passes its stripes on.
     """
 
-    def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, found, held = defaultdict(Counter), defaultdict(Counter), 0
-        for frame in frames:
-            for lang, source, text in zip(frame["lang"], frame["source"], frame["text"]):
-                terms, counted = terms_of(text), counts[lang, source]
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, counts, held = defaultdict(Counter), defaultdict(lambda: defaultdict(Counter)), 0
+        for batch in batches:
+            for lang, source, text in zip(*[column.to_pylist() for column in batch.columns]):
+                terms, counted = terms_of(text), counts[lang][source]
                 held -= len(counted)
                 counted.update(terms)
                 held += len(counted)
                 found[lang].update(set(terms))
                 if held > spill_terms:
-                    yield _stripes(counts, found)
-                    counts, found, held = defaultdict(Counter), defaultdict(Counter), 0
-        yield _stripes(counts, found)
-
-    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Equal terms follow each other; the last one of a frame may go on in the next."""
-        last = pd.DataFrame(columns=COLUMNS)
-        for frame in frames:
-            rows = pd.concat([last, frame], ignore_index=True) if len(last) else frame
-            if len(rows):
-                terms, langs = rows["term"].to_numpy(), rows["lang"].to_numpy()
-                starts = np.concatenate([[0], 1 + np.flatnonzero((terms[1:] != terms[:-1]) | (langs[1:] != langs[:-1])), [len(rows)]])
-                documents = np.add.reduceat(rows["documents"].to_numpy(dtype=np.int64), starts[:-1])
-                kept = np.flatnonzero(documents[:-1] >= min_documents)
-                yield pd.DataFrame([_merged(rows.iloc[starts[i] : starts[i + 1]]) for i in kept], columns=COLUMNS)
-                last = pd.DataFrame([_merged(rows.iloc[starts[-2] :])], columns=COLUMNS)
-        yield last[last["documents"] >= min_documents]
-
-    folded = documents.select("lang", "source", "text").mapInPandas(fold, STRIPES)
+                    yield from (_stripes(lang, found[lang], counts[lang], sources[lang]) for lang in found)
+                    found, counts, held = defaultdict(Counter), defaultdict(lambda: defaultdict(Counter)), 0
+        yield from (_stripes(lang, found[lang], counts[lang], sources[lang]) for lang in found)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Equal terms follow each other; the last one of a batch may go on in the next."""
+        last = None
+        for batch in batches:
+            rows = pa.concat_batches([last, batch]) if last else batch
+            if rows.num_rows:
+                differs = [pc.not_equal(rows[c].slice(1), rows[c].slice(0, rows.num_rows - 1)).to_numpy(zero_copy_only=False) for c in ("lang", "term")]
+                group = np.concatenate([[0], np.cumsum(differs[0] | differs[1])])
+                total = np.zeros(group[-1] + 1, dtype=np.int64)
+                np.add.at(total, group, rows["documents"].to_numpy())
+                yield _merged(rows, group, np.flatnonzero(total[:-1] >= min_documents), total)
+                last = _merged(rows, group, group[-1:], total)
+        if last and last["documents"][0].as_py() >= min_documents:
+            yield last
+
+    folded = documents.select("lang", "source", "text").mapInArrow(fold, STRIPES)
     ordered = folded.repartition("lang", "term").sortWithinPartitions("lang", "term")
-    return staged(ordered.mapInPandas(merge, STRIPES), "audit-stripes")
-
-
-def _stripes(counts: dict[tuple[str, str], Counter], found: dict[str, Counter]) -> pd.DataFrame:
-    """A row for every term of a language: its documents, and its occurrences by source."""
-    stripes = {lang: {term: (n, [], []) for term, n in terms.items()} for lang, terms in found.items()}
-    for (lang, source), terms in counts.items():
-        of_lang = stripes[lang]
-        for term, count in terms.items():
-            _, sources, numbers = of_lang[term]
-            sources.append(source)
-            numbers.append(count)
-    rows = [(lang, term.decode("utf-8", "replace"), *stripe) for lang, terms in stripes.items() for term, stripe in terms.items()]
-    return pd.DataFrame(rows, columns=COLUMNS)
-
-
-def _merged(rows: pd.DataFrame) -> tuple:
-    """The stripes of one term as one."""
-    stripe = Counter()
-    for sources, counts in zip(rows["sources"], rows["counts"]):
-        for source, count in zip(sources, counts):
-            stripe[source] += int(count)
-    return rows["lang"].iat[0], rows["term"].iat[0], rows["documents"].sum(), list(stripe), list(stripe.values())
-
-
-def _differences(stripes: DataFrame, vocabularies: dict[str, Vocabulary], cells: int = 2_000_000) -> DataFrame:
+    return staged(ordered.mapInArrow(merge, STRIPES), "audit-stripes")
+
+
+def _stripes(lang: str, found: Counter, counts: dict[str, Counter], sources: list[str]) -> pa.RecordBatch:
+    """A row for every term: its documents, and its occurrences by source."""
+    # Numbered by first appearance, so the terms of ``found`` are 0, 1, 2, ...
+    numbered = pa.array(chain(found, *counts.values()), pa.binary()).dictionary_encode()
+    term = numbered.indices.to_numpy()[len(found) :]
+    order = np.argsort(term, kind="stable")
+    place = {source: i for i, source in enumerate(sources)}
+    owner = np.repeat([place[source] for source in counts], [len(terms) for terms in counts.values()])
+    number = np.fromiter(chain.from_iterable(terms.values() for terms in counts.values()), dtype=np.int64, count=len(term))
+    ends = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(found)))])
+    return _batch(pa.repeat(lang, len(found)), numbered.dictionary.cast(pa.string()), list(found.values()), ends, owner[order], number[order])
+
+
+def _merged(rows: pa.RecordBatch, group: np.ndarray, wanted: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
+    """One stripe for each of the ``wanted`` groups of rows."""
+    rows = rows.take(pa.array(np.flatnonzero(np.isin(group, wanted))))
+    of = np.searchsorted(wanted, group[np.isin(group, wanted)])
+    owner = np.repeat(of, pc.list_value_length(rows["sources"]).to_numpy())
+    places = rows["sources"].flatten().to_numpy().astype(np.int64)
+    width = places.max(initial=0) + 1
+    cells, at = np.unique(owner * width + places, return_inverse=True)
+    counts = np.zeros(len(cells), dtype=np.int64)
+    np.add.at(counts, at, rows["counts"].flatten().to_numpy())
+    first = pa.array(np.searchsorted(of, np.arange(len(wanted))))
+    ends = np.searchsorted(cells // width, np.arange(len(wanted) + 1))
+    return _batch(rows["lang"].take(first), rows["term"].take(first), documents[wanted], ends, cells % width, counts)
+
+
+def _batch(lang, term, documents, ends: np.ndarray, sources: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
+    columns = [lang, term, pa.array(documents, pa.int64()), lists(sources, pa.int32()), lists(counts, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "term", "documents", "sources", "counts"])
+
+
+def _differences(stripes: DataFrame, sources: dict[str, list[str]], cells: int = 2_000_000) -> DataFrame:
     """Partial sums between sources (part pair) and terms above the language's share (part term)."""
+    counted = stripes.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("of"))
+    terms = {row["lang"]: row["count"] for row in stripes.groupBy("lang").count().collect()}
+    totals = {lang: np.zeros(len(names), dtype=np.int64) for lang, names in sources.items()}
+    for lang, source, total in counted.groupBy("lang", "of.sources").agg(F.sum("of.counts")).collect():
+        totals[lang][source] = total
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, rows in frame.groupby("lang"):
-                known = vocabularies[lang]
-                names = np.array(known.sources, dtype=object)
-                place = {source: i for i, source in enumerate(known.sources)}
+                names = np.array(sources[lang], dtype=object)
                 step = max(1, cells // len(names))
                 for at in range(0, len(rows), step):
                     part = rows.iloc[at : at + step]
                     counts = np.zeros((len(part), len(names)), dtype=np.int64)
                     row = np.repeat(np.arange(len(part)), part["sources"].map(len))
-                    counts[row, [place[s] for found in part["sources"] for s in found]] = np.concatenate(part["counts"].to_numpy())
-                    share = shares(counts, known.totals, known.terms)
-                    usual = shares(counts.sum(axis=1), known.totals.sum(), known.terms)[:, None]
+                    counts[row, np.concatenate(part["sources"].to_numpy())] = np.concatenate(part["counts"].to_numpy())
+                    share = shares(counts, totals[lang], terms[lang])
+                    usual = shares(counts.sum(axis=1), totals[lang].sum(), terms[lang])[:, None]
                     row, column = np.nonzero((counts > 0) & (share > usual))
                     above = (share - usual)[row, column]
                     yield pd.DataFrame({"lang": lang, "source": names[column], "part": "term", "item": part["term"].to_numpy()[row], "value": above})
@@ -143,19 +154,6 @@ def _differences(stripes: DataFrame, vocabularies: dict[str, Vocabulary], cells:
     return staged(stripes.mapInPandas(compare, DIFFERENCES), "audit-differences")
 
 
-def _vocabularies(groups: DataFrame, stripes: DataFrame) -> dict[str, Vocabulary]:
-    counted = stripes.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("of"))
-    totals = counted.groupBy("lang", F.col("of.sources").alias("source")).agg(F.sum("of.counts").alias("total"))
-    terms = {row["lang"]: row["count"] for row in stripes.groupBy("lang").count().collect()}
-    known = defaultdict(list)
-    for lang, source, total in groups.join(totals, ["lang", "source"], "left").orderBy("lang", "source").collect():
-        known[lang].append((source, total or 0))
-    return {
-        lang: Vocabulary([s for s, _ in found], np.array([n for _, n in found], dtype=np.int64), terms.get(lang, 0))
-        for lang, found in known.items()
-    }
-
-
 def source_divergence(documents: DataFrame, min_documents: int = 30, top_terms: int = 50) -> DataFrame:
     """Return lang, source, part, item, value and rank.
 
@@ -168,13 +166,15 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, top_terms:
     A null lang, source or text counts as an empty one.  Sources without terms
     are compared like others; in a language without kept terms all distances
     are 0.  Repeated documents count as often as they occur.  The driver holds
-    one number for each source of a language, far less than the result, which
+    the name and one number for each source of a language, far less than the result, which
     has a row for every two of them.
     """
     filled = documents.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")])
     groups = staged(filled.select("lang", "source").distinct(), "audit-groups")
-    stripes = term_stripes(filled, min_documents)
-    found = _differences(stripes, _vocabularies(groups, stripes))
+    sources = defaultdict(list)
+    for lang, source in groups.orderBy("lang", "source").collect():
+        sources[lang].append(source)
+    found = _differences(term_stripes(filled, sources, min_documents), sources)
 
     others = groups.select("lang", F.col("source").alias("item"))
     none = groups.join(others, "lang").where("source <> item").select("lang", "source", "item", F.lit(0).cast("long").alias("value"))

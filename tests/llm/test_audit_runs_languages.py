@@ -47,10 +47,9 @@ def test_source_audit_of_odd_rows(spark):
 
 
 def test_spilled_stripes_change_nothing(documents):
-    spilled = lambda size: sorted(
-        (r["lang"], r["term"], r["documents"], sorted(zip(r["sources"], r["counts"]))) for r in term_stripes(documents, 3, size).collect()
-    )
-    assert spilled(500) == spilled(2_000_000)
+    sources = {lang: [f"src{i}" for i in range(20)] for lang in ("de", "en", "es", "fr")}
+    stripes = lambda size: sorted(map(tuple, term_stripes(documents, sources, 3, size).collect()))
+    assert len(stripes(2_000_000)) > 100 and stripes(500) == stripes(2_000_000)
 
 
 def test_shares_are_exact():
