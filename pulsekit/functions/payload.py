@@ -21,20 +21,21 @@ READING_SCHEMA = StructType(
 SENSOR_COLUMNS = ["temperature", "humidity", "air_quality", "light", "loudness"]
 
 
-def _value_is_text(text: Column, field: str) -> Column:
-    """True when ``field`` appears in the raw JSON with a quoted (string) value."""
-    return text.rlike(f'"{field}"\\s*:\\s*"')
+def _sent(text: Column, field: str, kind: str) -> Column:
+    """The top-level ``field`` of the payload, read anew as another type."""
+    return F.from_json(text, f"{field} {kind}")[field]
 
 
 def strict_sensor(value: Column, text: Column, field: str) -> Column:
     """Null for an infinite sensor, and for a NaN that the payload sent as a string.
 
     Sensors must be JSON numbers or bare ``NaN``.  Spark's reader also takes
-    the string ``"NaN"`` and several spellings of infinity.  Only rows already
-    holding NaN look at the raw text.
+    the string ``"NaN"`` and several spellings of infinity.  Read as text, a
+    bare NaN keeps quotes and a quoted one loses them.  Only rows already
+    holding NaN are read again.
     """
     infinite = F.abs(value) == F.lit(float("inf"))
-    quoted = F.isnan(value) & _value_is_text(text, field)
+    quoted = F.isnan(value) & (_sent(text, field, "string") == "NaN")
     return F.when(infinite | quoted, F.lit(None).cast("double")).otherwise(value)
 
 
@@ -44,18 +45,17 @@ def strict_device_id(value: Column, text: Column) -> Column:
     Spark's reader returns a boolean, object or array as its JSON text and
     re-prints numbers (``7.50`` as ``7.5``); only strings and numbers are
     ids, and a number keeps the digits the device wrote.  Only values that
-    look like those cases consult the raw text.
+    look like those cases are read again, as a variant that knows its type.
     """
-    quoted = _value_is_text(text, "device_id")
-    structural = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
     first = F.substring(value, 1, 1)
-    second = F.substring(value, 2, 1)
-    numeric = first.between("0", "9") | ((first == "-") & second.between("0", "9"))
-    literal = F.regexp_extract(text, '"device_id"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    numeric = first.between("0", "9") | ((first == "-") & F.substring(value, 2, 1).between("0", "9"))
+    unclear = numeric | value.isin("true", "false", '"NaN"') | (first == "{") | (first == "[")
+    kind = F.schema_of_variant(_sent(text, "device_id", "variant"))
+    written = F.regexp_extract_all(text, F.lit('"device_id"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
     return (
-        F.when(structural & ~quoted, F.lit(None).cast("string"))
-        .when(numeric & ~quoted & (literal != ""), literal)
-        .otherwise(value)
+        F.when(~unclear | (kind == "STRING"), value)
+        .when(numeric & kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.coalesce(F.try_element_at(same, F.lit(-1)), value))
     )
 
 

@@ -57,7 +57,7 @@ def alert_text() -> Column:
     start, end = _or_null(utc_text(F.col("window_start"))), _or_null(utc_text(F.col("window_end")))
     return F.concat_ws(
         "\n",
-        F.lit("🚨 *Sensor Anomaly Detected!*"),
+        F.lit("🚨 *IoT Sensor Anomaly Detected!*"),
         F.concat(F.lit("*Device:* "), _or_null(F.col("device_id"))),
         F.concat(F.lit("*Window:* "), start, F.lit(" → "), end),
         F.concat(F.lit("*Avg Temp:* "), two_decimals(F.col("avg_temperature")), F.lit(" °C")),

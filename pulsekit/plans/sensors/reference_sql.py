@@ -238,7 +238,7 @@ ALERT_MESSAGES = SENSOR_LAYERS + f"""
     SELECT device_id, window_start,
            TIMESTAMP '2026-02-09 00:00:00' AS alert_time,
            concat_ws(chr(10),
-               '🚨 *Sensor Anomaly Detected!*',
+               '🚨 *IoT Sensor Anomaly Detected!*',
                '*Device:* ' || coalesce(device_id, 'null'),
                '*Window:* ' || coalesce(strftime(window_start, '%Y-%m-%d %H:%M:%S'), 'null')
                    || ' → ' || coalesce(strftime(window_end, '%Y-%m-%d %H:%M:%S'), 'null'),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pulsekit.operators import alerts, anomalies, lateness, readings, windows
 from pulsekit.plans.sensors import queries as batch
 from pulsekit.plans.streams.medallion import SensorStreams
 from pulsekit.sources import tables
+from pulsekit.sources.manual_windows import append_rows, delete_rows, inbox_of
 from pulsekit.streaming import jobs
 
 STREAM_TABLES = ("bronze", "silver", "gold", "anomaly_log")
@@ -196,6 +198,34 @@ def webhook_alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def manual_alert_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type in windows to test the alerts of a running installation.
+
+    While alerts run, the rows of test devices are typed in and deleted again
+    once alerted, then all other rows follow; at last the alerts restart.  Per
+    device: rows typed in, rows left in the manual table, and alerts sent.
+    """
+    streams = SensorStreams.create(spark, "manual_alert_session")
+    manual = streams.empty_tables()
+    typed = tables.read_table(spark, data_dir, tables.MANUAL_WINDOWS)
+    of_test = F.coalesce(F.col("device_id").startswith("test-device-"), F.lit(False))
+    sender = _sender(streams)
+    running = streams.alerts(sender, trigger=None)
+    try:
+        append_rows(spark, manual, typed.where(of_test))
+        running.processAllAvailable()
+        delete_rows(spark, manual, of_test)
+        append_rows(spark, manual, typed.where(~of_test))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    jobs.finish(streams.alerts(sender))
+
+    counted = {"inserted": spark.table(inbox_of(manual)), "remaining": spark.table(manual), "alerts": streams.read("alert_deliveries")}
+    rows = [df.select("device_id", F.lit(name).alias("_table")) for name, df in counted.items()]
+    return reduce(DataFrame.union, rows).groupBy("device_id").agg(*[F.count_if(F.col("_table") == name).alias(name) for name in counted])
+
+
 def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float | None = None) -> DataFrame:
     """Run all five jobs on their production triggers until the input is processed.
 

@@ -7,7 +7,7 @@ invisible to its readers.  They go into this separate table instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -96,12 +96,14 @@ def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
         typed.write.insertInto(inbox_of(table))
 
 
-def delete_device_rows(spark: SparkSession, table: str, device_id: str) -> None:
-    """Remove every row whose device id equals ``device_id`` exactly.
+def delete_rows(spark: SparkSession, table: str, condition: Column) -> None:
+    """Remove the rows for which ``condition`` is true; null keeps a row.
 
-    Rows with a null device id stay.  The table is rewritten into a new
-    version folder (see :func:`rewrite_table`).
+    The table is rewritten into a new version folder (see :func:`rewrite_table`).
     """
-    current = spark.table(table)
-    keep = ~F.coalesce(F.col("device_id") == F.lit(device_id), F.lit(False))
-    rewrite_table(spark, table, current.where(keep))
+    rewrite_table(spark, table, spark.table(table).where(~F.coalesce(condition, F.lit(False))))
+
+
+def delete_device_rows(spark: SparkSession, table: str, device_id: str) -> None:
+    """Remove every row whose device id equals ``device_id`` exactly."""
+    delete_rows(spark, table, F.col("device_id") == F.lit(device_id))

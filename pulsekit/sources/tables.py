@@ -7,9 +7,13 @@ column pruning and predicate pushdown from Catalyst for free.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from pulsekit.functions.naming import normalize_name
 
@@ -72,6 +76,9 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # otherwise; it is read as this marker and turned back into empty text.
 _EMPTY_MARKER = "\u0000"
 
+# Column that names the file a line was read from.
+FILE_NAME = "file_name"
+
 
 def read_csv_table(
     spark: SparkSession,
@@ -80,11 +87,14 @@ def read_csv_table(
     infer: bool = False,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read a headered CSV extract.
+    """Read headered CSV: one file, or a folder whose files may differ in column order.
 
     ``schema`` (a DDL string) names the required columns and their types.
-    They are found by header name, tidied as :func:`normalize_columns` does, in
-    any order; other columns follow as text.  A missing one raises ValueError.
+    They are found by each file's own header, tidied as
+    :func:`normalize_columns` does; other columns follow as text.  A file
+    without one of them raises ValueError.  In a column of whole numbers,
+    ``1500.0`` is 1500, and text that is no whole number fails the job: see
+    :func:`read_csv_text` to set such lines aside instead.
     ``infer=True`` reproduces type inference for exploratory use, at the cost
     of an extra pass and of numeric-looking ids losing leading zeros.
     ``multi_line`` allows line breaks inside quoted fields; each file is then
@@ -92,7 +102,51 @@ def read_csv_table(
     Surrounding white space inside fields is kept, an empty field reads as
     null and a quoted empty field (``""``) as empty text.
     """
-    reader = (
+    if not schema:
+        return _with_empty_text(_csv_reader(spark, multi_line).option("inferSchema", infer).csv(path))
+    lines = read_csv_text(spark, path, schema, multi_line)
+    typed = {
+        f.name: _checked(F.col(f"`{f.name}`"), f).alias(f.name)
+        for f in StructType.fromDDL(schema)
+        if not isinstance(f.dataType, StringType)
+    }
+    return lines.select(*[typed.get(c, F.col(f"`{c}`")) for c in lines.columns if c != FILE_NAME])
+
+
+def read_csv_text(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+    """The columns of ``schema`` and any others as text, and ``FILE_NAME`` last.
+
+    Files are grouped by header, and each group is read at once.  All headers
+    are checked before any line is read.
+    """
+    reader = _csv_reader(spark, multi_line)
+    files = [unquote(name) for name in reader.csv(path).inputFiles()]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = list(pool.map(lambda name: tuple(reader.csv(name).columns), files))
+    if not files:
+        raise ValueError(f"{path} holds no CSV file")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for name, header in zip(files, headers):
+        groups.setdefault(header, []).append(name)
+    read = [_by_header(reader, names, StructType.fromDDL(schema)) for names in groups.values()]
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), read)
+    return rows.select(*[f"`{c}`" for c in rows.columns if c != FILE_NAME], FILE_NAME)
+
+
+def _by_header(reader: DataFrameReader, files: list[str], schema: StructType) -> DataFrame:
+    """Files of one header, with the columns of ``schema`` first and under its names."""
+    rows = reader.csv(files)
+    given = {normalize_name(c): c for c in rows.columns}
+    missing = [f.name for f in schema if normalize_name(f.name) not in given]
+    if missing:
+        raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+    named = [F.col(f"`{given.pop(normalize_name(f.name))}`").alias(f.name) for f in schema]
+    others = [F.col(f"`{c}`") for c in given.values()]
+    return _with_empty_text(rows.select(*named, *others, F.col("_metadata.file_path").alias(FILE_NAME)))
+
+
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return (
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -100,17 +154,25 @@ def read_csv_table(
         .option("escape", '"')
         .option("emptyValue", _EMPTY_MARKER)
     )
-    raw = reader.option("inferSchema", infer and not schema).csv(path)
-    filled = _with_empty_text(raw)
-    if not schema:
-        return filled
-    declared = StructType.fromDDL(schema)
-    given = {normalize_name(c): c for c in filled.columns}
-    missing = [f.name for f in declared if normalize_name(f.name) not in given]
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    required = [F.col(f"`{given.pop(normalize_name(f.name))}`").try_cast(f.dataType).alias(f.name) for f in declared]
-    return filled.select(*required, *(F.col(f"`{c}`") for c in given.values()))
+
+
+def whole_number(text: Column) -> Column:
+    """The whole number that ``text`` spells, with or without a zero fraction; else null."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+([.]0*)?$"), F.split_part(text, F.lit("."), F.lit(1)).try_cast("long"))
+
+
+def is_unreadable(text: Column) -> Column:
+    """True for text that is there but spells no whole number; never null."""
+    return F.coalesce(text != "", F.lit(False)) & whole_number(text).isNull()
+
+
+def _checked(text: Column, field: StructField) -> Column:
+    """``text`` as the field's type; text that is there but cannot be read fails the job."""
+    whole = isinstance(field.dataType, IntegralType)
+    value = (whole_number(text) if whole else text).try_cast(field.dataType)
+    kind = "whole number" if whole else field.dataType.simpleString()
+    failure = F.raise_error(F.concat(F.lit(f"{field.name} is no {kind}: "), text))
+    return F.when(F.coalesce(text != "", F.lit(False)) & value.isNull(), failure.cast(field.dataType)).otherwise(value)
 
 
 def _with_empty_text(raw: DataFrame) -> DataFrame:

@@ -279,7 +279,7 @@ def test_hot_keys_are_bounded_and_sized(spark):
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "loans.csv"
-    path.write_text("Loan-Id,branch_id,note,customer_id,loan_amount\nL1,B1,extra,C1,5\nL2,B2,,C2,bad\n")
+    path.write_text("Loan-Id,branch_id,note,customer_id,loan_amount\nL1,B1,extra,C1,5\nL2,B2,,C2,\n")
     rows = tables.read_csv_table(spark, str(path), tables.LOAN_SCHEMA)
     assert rows.columns == ["loan_id", "customer_id", "branch_id", "loan_amount", "note"]
     assert [tuple(r) for r in rows.collect()] == [("L1", "C1", "B1", 5, "extra"), ("L2", "C2", "B2", None, None)]

@@ -111,6 +111,13 @@ def test_unusable_times_dropped_without_error(spark):
     assert seconds.event_timestamp.year == 1970
 
 
+def test_nested_fields_do_not_change_outer_ones(spark):
+    assert decode_one(spark, b'{"meta": {"device_id": 5}, "device_id": 7.50}').device_id == "7.50"
+    assert decode_one(spark, b'{"device_id": true, "meta": {"device_id": "x"}}').device_id is None
+    assert math.isnan(decode_one(spark, b'{"light": NaN, "meta": {"light": "x"}}').light)
+    assert decode_one(spark, b'{"light": "NaN", "meta": {"light": NaN}}').light is None
+
+
 def test_device_id_trimming(spark):
     payloads = [reading(dev=None), reading(dev="  "), reading(dev=" a "), reading(dev="\ta")]
     out = readings.clean_device_id(readings.decode_json_events(records(spark, payloads)))
@@ -213,7 +220,7 @@ def test_alert_text_lines(spark):
     )
     msg = alert_messages(row, F.lit(dt.datetime(2026, 2, 9))).collect()[0]
     assert msg.text.split("\n") == [
-        "🚨 *Sensor Anomaly Detected!*",
+        "🚨 *IoT Sensor Anomaly Detected!*",
         "*Device:* d1",
         "*Window:* 2026-02-03 04:05:06 → 2026-02-03 04:10:06",
         "*Avg Temp:* 2.68 °C",
