@@ -21,7 +21,7 @@ from pulsekit.llm.source_audit import source_divergence
 from pulsekit.llm.substring_dedup import remove_repeated_passages
 from pulsekit.llm.token_counts import count_section_tokens
 from pulsekit.llm.vector_dedup import linked_vectors
-from pulsekit.llm.words import WHITE_SPACE, WHITE_SPACE_RUN
+from pulsekit.llm.words import word_array
 
 DOMAIN_SHARES = {"clean": 0.96, "low quality": 0.03, "toxic": 0.01}
 
@@ -57,11 +57,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages of earlier ones are cut."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    words = lambda name: F.regexp_replace(F.btrim(F.coalesce(name, F.lit("")), F.lit(WHITE_SPACE)), WHITE_SPACE_RUN, " ")
-    count = lambda text: F.when(text == "", 0).otherwise(F.char_length(text) - F.char_length(F.translate(text, " ", "")) + 1).cast("long")
-    cut = remove_repeated_passages(documents.withColumn("n_words", count(words("text"))))
-    kept = cut.select("doc_id", "n_words", words("text").alias("kept"))
-    return kept.select("doc_id", "n_words", (F.col("n_words") - count(F.col("kept"))).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+    count = lambda name: F.size(word_array(F.coalesce(name, F.lit("")))).cast("long")
+    cut = remove_repeated_passages(documents.withColumn("n_words", count("text")))
+    kept = cut.select("doc_id", "n_words", word_array(F.coalesce("text", F.lit(""))).alias("kept"))
+    n_removed = (F.col("n_words") - F.size("kept")).alias("n_removed")
+    return kept.select("doc_id", "n_words", n_removed, F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"))
 
 
 def labelled_domains(spark: SparkSession, data_dir: str, max_rows: int = 10_000) -> DataFrame:

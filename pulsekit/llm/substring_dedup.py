@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.llm.staging import broadcast_below, broadcast_if_small, staged
-from pulsekit.llm.words import let, run_hashes, split_words
+from pulsekit.llm.words import let, run_hashes, split_words, word_array
 
 SKETCH_ROWS = (0xA24BAED4963EE407, 0x9FB21C651E98DF25)
 SEGMENT_BITS = 20
@@ -98,11 +98,14 @@ def repeated_anchor_sketch(documents: DataFrame, window: int, gram: int, bits: i
         left = -(-left // MERGED_AT_ONCE)
         grouped = parts.withColumn("part", F.pmod(F.xxhash64("part", F.lit(left)), F.lit(left)))
         parts = staged(grouped.groupBy("row", "segment", "part").applyInPandas(merge, CELLS), "passage-sketch")
-    maps = np.zeros((len(SKETCH_ROWS), 1 << bits), dtype=bool)
+    size = 1 << min(bits, SEGMENT_BITS)
+    maps = np.zeros((len(SKETCH_ROWS), (1 << bits) // size, size // 8), dtype=np.uint8)
     for piece in parts.toLocalIterator():
         cells, twice = _merge([piece["cells"]])
-        maps[piece["row"], (piece["segment"] << SEGMENT_BITS) + cells[twice].astype(np.int64)] = True
-    return np.packbits(maps, axis=1)
+        segment = np.zeros(size, dtype=bool)
+        segment[cells[twice]] = True
+        maps[piece["row"], piece["segment"]] = np.packbits(segment)
+    return maps.reshape(len(SKETCH_ROWS), -1)
 
 
 def _marked(maps: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
@@ -114,6 +117,15 @@ def _marked(maps: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
     return found
 
 
+def sketch_bits(text_bytes: int) -> int:
+    """Bits for a sketch with some eight cells an anchor, which comes about every 100 bytes.
+
+    From 13 GB of text on the sketch keeps its size of 256 MB and fills up;
+    more single windows then go through to the exact grouping.
+    """
+    return min(30, max(20, (text_bytes // 12).bit_length()))
+
+
 def repeated_windows(documents: DataFrame, window: int = 50, gram: int = 16, bits: int = 26) -> DataFrame:
     """Return (doc_id, starts): windows that also start in a smaller doc_id.
 
@@ -201,15 +213,17 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, broadcast_b
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     text = F.coalesce(F.col("text"), F.lit(""))
-    marks = documents.select("doc_id", F.xxhash64(text).alias("_one"), F.xxhash64(F.lit("two"), text).alias("_two"))
+    hashes = [F.xxhash64(text).alias("_one"), F.xxhash64(F.lit("two"), text).alias("_two")]
+    marks = staged(documents.select("doc_id", *hashes, F.octet_length(text).alias("_bytes")), "passage-marks")
     copied = marks.groupBy("_one", "_two").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     copies = staged(
-        staged(marks, "passage-marks").join(staged(copied, "passage-copied"), ["_one", "_two"])
+        marks.join(staged(copied, "passage-copied"), ["_one", "_two"])
         .where("doc_id > _first").select("doc_id").distinct(),
         "passage-copies",
     )
     copies = broadcast_if_small(copies)
-    windows = repeated_windows(documents.join(copies, "doc_id", "left_anti"), window)
+    bits = sketch_bits(marks.agg(F.sum("_bytes")).first()[0] or 0)
+    windows = repeated_windows(documents.join(copies, "doc_id", "left_anti"), window, bits=bits)
     spans = staged(merged_ranges(windows, window), "passage-spans")
     # A row's fixed part, and two positions of four bytes for each range.
     spans = broadcast_below(spans, F.lit(80) + 8 * F.size("begins"), broadcast_bytes)
@@ -220,7 +234,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, broadcast_b
         ),
         "string",
     )
-    whole_copy = F.col("_copy") & (F.size(F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")) >= window)
+    whole_copy = F.when(F.col("_copy"), F.size(word_array(F.col("text"))) >= window)
     left = F.when(whole_copy, F.lit("")).otherwise(F.coalesce("_cut", "text"))
     return (
         rows.join(copies.withColumn("_copy", F.lit(True)), "doc_id", "left")
