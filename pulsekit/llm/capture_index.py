@@ -206,8 +206,12 @@ def look_up(requests: DataFrame, folder: str, top: list[tuple[str, int, str]]) -
     return keyed.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id").mapInPandas(find, LOCATION)
 
 
-def read_records(locations: DataFrame, folder: str) -> DataFrame:
-    """Read the records at the given locations, in the order they lie in the files."""
+def read_records(locations: DataFrame, folder: str, task_bytes: int = 64 << 20) -> DataFrame:
+    """Read the records at the given locations, in the order they lie in the files.
+
+    The work is cut by archive bytes, ``task_bytes`` a task at most, and over
+    all cores at least: Spark would size tasks by the short location rows.
+    """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = open_store(folder)
@@ -220,7 +224,10 @@ def read_records(locations: DataFrame, folder: str) -> DataFrame:
             yield out.astype({"refers_to": "Int64"})
 
     columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    ordered = locations.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    locations = staged(locations, "capture-locations")
+    total = locations.agg(F.sum("length")).first()[0] or 0
+    tasks = max(locations.sparkSession.sparkContext.defaultParallelism, -(-total // task_bytes))
+    ordered = locations.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.select("file", "offset", "length").mapInPandas(read, columns)
 
 
