@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 from pulsekit.llm.components import connected_components
 from pulsekit.llm.staging import staged
 
-LEADING = ["p0", "p1", "p2", "p3"]
+# The leading coordinates, and the length of what they leave out: both bound the distance.
+LEADING = ["p0", "p1", "p2", "p3", "rest"]
 
 
 def principal_axes(vectors: DataFrame, sample_rows: int = 5000) -> np.ndarray:
     """Principal axes of a bounded sample; they steer the order, not the result."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toPandas()
     unit = _unit(np.stack(rows["embedding"].to_list()).astype(np.float64))
+    if len(unit) < 2:
+        return np.eye(unit.shape[1])
     return np.linalg.svd(np.cov(unit, rowvar=False).reshape(unit.shape[1], -1))[0]
 
 
@@ -98,13 +102,14 @@ class IntervalJoin:
 
 
 def _in_grid_order(vectors: DataFrame, axes: np.ndarray, cell: float) -> DataFrame:
-    """Add p0..p3, the leading principal coordinates, and each vector's place
-    (from 0) in the order of their grid cells."""
+    """Add the leading principal coordinates and the length of the rest, and each
+    vector's place (from 0) in the order of their grid cells."""
     def project(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             given = np.stack(frame["embedding"].to_list())
-            leading = _unit(given.astype(np.float64)) @ axes[:, : len(LEADING)]
-            leading = np.pad(leading, ((0, 0), (0, len(LEADING) - leading.shape[1])))
+            leading = _unit(given.astype(np.float64)) @ axes[:, : len(LEADING) - 1]
+            rest = np.sqrt(np.maximum(0, 1 - (leading * leading).sum(axis=1, keepdims=True)))
+            leading = np.hstack([leading, np.zeros((len(leading), len(LEADING) - 1 - leading.shape[1])), rest])
             yield pd.DataFrame({
                 "vec_id": frame["vec_id"], "copies": frame["copies"], "vector": [row.tobytes() for row in given],
                 **dict(zip(LEADING, leading.T)),
@@ -147,43 +152,53 @@ def _near_intervals(placed: DataFrame, cell: float, reach: float) -> DataFrame:
     )
 
 
-def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9, interval_rows: int = 3000) -> DataFrame:
+def interval_size(rows: int, length: int) -> int:
+    """Vectors in an interval: more for larger tables, up to 100 MB of them.
+
+    Interval pairs grow with the square of their number, and each moves both
+    intervals, so intervals grow with the square root of the rows.
+    """
+    return min(max(3000, 13 * math.isqrt(rows)), max(3000, 100_000_000 // (8 * length)))
+
+
+def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9, interval_rows: int | None = None) -> DataFrame:
     """Return vec_id, n_links, component_id and kept for every vector.
 
-    Two vectors are linked if their cosine, in double precision, is at least
-    ``least_cosine``.  Null, empty and zero vectors, those with null or
-    non-finite components, and those of another length than most are linked
-    with nothing.  Repeated rows count as vectors of their own.
+    Two vectors of equal length are linked if their cosine, in double
+    precision, is at least ``least_cosine``.  Null, empty and zero vectors and
+    those with null or non-finite components are linked with nothing.  Repeated
+    rows count as vectors of their own.  Lengths are joined one after the other.
 
     Equal vectors are merged first and counted.  A task joins two intervals of
-    ``interval_rows`` vectors and returns a count and at most one link for each
-    vector, however many pairs are close.  Every pair of intervals that may be
-    close is joined, so the result is exact.  On data without structure in its
-    leading coordinates that is most pairs; ``interval_rows`` should then grow
-    with the square root of the rows.
+    ``interval_rows`` vectors (see :func:`interval_size`) and returns a count
+    and at most one link for each vector, however many pairs are close.  Every
+    pair of intervals that may be close is joined, so the result is exact.  On
+    data without structure in its leading coordinates that is most pairs.
     """
     unusable = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     fit = F.coalesce(~unusable & F.exists("embedding", lambda x: x != 0), F.lit(False))
     vectors = vectors.select("vec_id", "embedding")
-    common = vectors.where(fit).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    fit = fit & (F.size("embedding") == (common["n"] if common else 0))
     usable, alone = vectors.where(fit), vectors.where(~fit).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
     )
+    lengths = sorted(row[0] for row in usable.select(F.size("embedding")).distinct().collect())
+    linked = [_linked(usable.where(F.size("embedding") == length), length, least_cosine, interval_rows) for length in lengths]
+    return reduce(DataFrame.union, linked, alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def _linked(usable: DataFrame, length: int, least_cosine: float, interval_rows: int | None) -> DataFrame:
+    """vec_id, n_links and component_id of usable vectors of one length."""
     merged = staged(
         usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
         "vector-distinct",
     )
-    kept = F.col("vec_id") == F.col("component_id")
-    if common is None:
-        return alone.withColumn("kept", kept)
-
     distinct = merged.withColumnRenamed("first_id", "vec_id")
+    interval_rows = interval_rows or interval_size(distinct.count(), length)
     axes, cell, reach = principal_axes(distinct), math.sqrt(2 - 2 * least_cosine), 2 - 2 * least_cosine + 1e-9
     placed = _in_grid_order(distinct, axes, cell).withColumn("interval", F.floor(F.col("place") / interval_rows))
     pairs = staged(_near_intervals(placed, cell, reach), "vector-pairs")
     sides = pairs.withColumn("interval", F.explode(F.array_distinct(F.array("first", "second"))))
-    number = np.float32 if "float" in dict(vectors.dtypes)["embedding"] else np.float64
+    number = np.float32 if "float" in dict(usable.dtypes)["embedding"] else np.float64
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("place", ignore_index=True)
@@ -210,5 +225,4 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9, interval_rows:
         ),
         "vector-classes",
     )
-    linked = usable.join(classes, "embedding").select("vec_id", "n_links", "component_id")
-    return linked.union(alone).withColumn("kept", kept)
+    return usable.join(classes, "embedding").select("vec_id", "n_links", "component_id")
