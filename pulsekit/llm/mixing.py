@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.llm.staging import staged
+from pulsekit.llm.words import word_array
 
 
 def train_domains(labelled: DataFrame, max_rows: int = 10_000, features: int = 1 << 14) -> tuple[PipelineModel, list[str]]:
@@ -123,7 +124,17 @@ def mixing_rates(
     only thinned: a target share above the present one is lowered to it, and
     their documents have one copy at most.  Null and blank texts have no words:
     they get the posterior of an empty text, and weigh nothing in the fit.
+    Where nothing is labelled, as in an empty table, every document is seen
+    once and has no posterior.
     """
+    if labelled.isEmpty():
+        return documents.select(
+            "doc_id",
+            F.size(word_array(F.coalesce("text", F.lit("")))).cast("long").alias("n_tokens"),
+            F.lit(None).cast("map<string,double>").alias("posterior"),
+            F.lit(1.0).alias("rate"),
+            F.lit(1).alias("copies"),
+        )
     model, domains = train_domains(labelled)
     unknown = set(shares) - set(domains)
     if unknown:

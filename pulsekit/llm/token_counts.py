@@ -8,6 +8,7 @@ the sections' spans.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 
 # The word pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# More white space at once than the pattern's look-ahead can take; its last character opens the next token.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 SECTIONS = "doc_id long, section long, start_byte long, end_byte long, n_tokens long, n_shared long"
 
 
@@ -29,12 +32,22 @@ class SpanEncoder:
             pairs = [line.split() for line in file]
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
 
+    def encode(self, text: str) -> list[int]:
+        """Token ids of the text, which may hold any amount of white space."""
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at : run.start()]) + self.unsplit.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:])
+
     def token_ends(self, text: str) -> np.ndarray:
-        return np.cumsum(self.lengths[self.encoding.encode_ordinary(text)])
+        return np.cumsum(self.lengths[self.encode(text)])
 
 
 def allocate(token_ends: np.ndarray, section_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

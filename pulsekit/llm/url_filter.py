@@ -95,8 +95,8 @@ def _with_suffixes(urls: DataFrame, suffixes: DataFrame, rate: float) -> DataFra
     return urls.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_rate": rate, "suffix_weight": 0.0})
 
 
-def train_judge(labelled: DataFrame, max_rows: int = 20_000, trees: int = 15, depth: int = 4) -> UrlJudge:
-    """Fit the trees on (url, blocked), with ``max_rows`` rows at most.
+def train_judge(labelled: DataFrame, max_rows: int = 20_000, trees: int = 15, depth: int = 4) -> UrlJudge | None:
+    """Fit the trees on (url, blocked), with ``max_rows`` rows at most; None without any.
 
     The rows are picked by a hash of the URL.  Suffix statistics (share blocked,
     drawn to the overall share where a suffix is rare, and log count) come
@@ -106,7 +106,7 @@ def train_judge(labelled: DataFrame, max_rows: int = 20_000, trees: int = 15, de
     sample = staged(lexical_features(usable.orderBy(F.xxhash64("url"), "url").limit(max_rows)), "url-labelled")
     rate = sample.agg(F.avg("blocked")).first()[0]
     if rate is None:
-        raise ValueError("no labelled URLs to train on")
+        return None
     suffixes = staged(
         sample.groupBy("suffix").agg(
             ((F.sum("blocked") + 10 * rate) / (F.count(F.lit(1)) + 10)).alias("suffix_rate"),
@@ -129,8 +129,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[UrlRule]) -> D
 
     Of the rules that fit, the longest decides and is named; without one, rule
     is null and the trained judge decides.  Null URLs are judged as empty ones.
+    Where nothing is labelled, pages without a rule are allowed.
     """
-    judged = train_judge(labelled).score(pages.select("page_id", "url"))
+    judge, urls = train_judge(labelled), pages.select("page_id", "url")
+    judged = judge.score(urls) if judge else with_host_and_path(urls).withColumn("judged", F.lit("allow"))
     rule = verdict = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: (len(r.name), r.name)):
         fits = ((F.col("host") == r.host) | F.endswith("host", F.lit("." + r.host))) & F.startswith("path", F.lit(r.path))
