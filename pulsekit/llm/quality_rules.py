@@ -29,6 +29,8 @@ BOILERPLATE = (
     "terms of use",
     "this site uses cookies",
 )
+# Characters that end a sentence or the quotation or bracket around it.
+LINE_ENDS = ".!?…:;,\"'”’»)]"
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,8 @@ class LineRules:
     ``max_repeat_percent``: of its words in repeated eight-word windows.
     ``phrase_words``: a line fails if it has a boilerplate phrase for every so
     many words or fewer; a long text may mention a few.
+    ``min_line_words``: a line with fewer words fails if no mark ends it, as
+    entries of menus and footers do; a text loses its headings with them.
     ``max_separators``: of ``|`` in a line; menus and flattened tables have more.
     ``shout_marks``: doubled exclamation marks in a line that count as shouting.
     ``mark_words``: separators and shouting fail a line only if it has one for
@@ -51,6 +55,7 @@ class LineRules:
     min_words: int = 20
     max_repeat_percent: int = 30
     phrase_words: int = 20
+    min_line_words: int = 4
     max_separators: int = 2
     shout_marks: int = 3
     mark_words: int = 10
@@ -117,20 +122,29 @@ def _line_passes(line: Column, rules: LineRules) -> Column:
     words, lower = F.size(word_array(line)), F.lower(line)
     phrases = reduce(add, (_count(lower, phrase) for phrase in BOILERPLATE))
     separators, shouts = _count(line, "|"), _count(line, "!!")
+    last = F.substring(F.rtrim(line, F.lit(WHITE_SPACE)), -1, 1)
     return ~(
-        (_any_phrase(lower) & (rules.phrase_words * phrases >= words))
+        ((words > 0) & (words < rules.min_line_words) & ~F.contains(F.lit(LINE_ENDS), last))
+        | (_any_phrase(lower) & (rules.phrase_words * phrases >= words))
         | ((separators > rules.max_separators) & (rules.mark_words * separators >= words))
         | ((shouts >= rules.shout_marks) & (rules.mark_words * shouts >= words))
         | ((symbols >= rules.least_symbols) & (2 * symbols > _count(line, " ") + 1))
     )
 
 
+def _short_line(words: int) -> str:
+    """Pattern of a line with fewer words and no mark at its end."""
+    ends = "".join(f"\\{c}" for c in LINE_ENDS)
+    return rf"(?:^|\n)[ \t\x0B\f\r]*(?:[^ \t-\r]+[ \t\x0B\f\r]+){{0,{words - 2}}}[^ \t-\r]*[^ \t-\r{ends}][ \t\x0B\f\r]*(?:\n|$)"
+
+
 def _passing_lines(text: Column, rules: LineRules) -> Column:
     """Count and text of the lines that pass; most texts have nothing to look into."""
     suspect = (
         F.contains(text, F.lit("!!"))
         | (F.octet_length(without(text, SYMBOLS)) < F.octet_length(text))
         | _any_phrase(F.lower(text))
+        | F.rlike(text, F.lit(_short_line(rules.min_line_words)))
     )
     lines = F.filter(F.split(text, "\n"), lambda line: _line_passes(line, rules))
     result = lambda count, kept: F.struct(count.cast("long").alias("lines"), kept.alias("text"))

@@ -111,6 +111,17 @@ def test_failing_lines_go_and_sound_lines_stay(spark):
     assert not rows[2]["kept"]
 
 
+def test_menus_fail_by_their_short_lines(spark):
+    """Texts made up for the test: an article under a menu and over a footer, and a menu alone."""
+    prose = ["Short.", "He said \"no\"", "A line of prose may end without a mark", "Another one ends with one, as most of them do.", "", "Why?"] * 3
+    menu, footer = ["Home", "About us", " Sign in\t", "News and sport"], ["Contact", "Careers", "Site map"]
+    texts = ["\n".join([*menu, *prose, *footer]), "\n".join(menu * 9), "\n".join(prose)]
+    rows = {r["doc_id"]: r for r in judge_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert rows[0]["cleaned_text"] == "\n".join(prose) and rows[0]["n_removed_lines"] == 7
+    assert rows[1]["cleaned_text"] == "" and not rows[1]["kept"]
+    assert rows[2]["cleaned_text"] == texts[2] and rows[2]["n_removed_lines"] == 0
+
+
 def test_long_line_may_mention_boilerplate(spark):
     """One-line texts made up for the test: an article, the same with a few marks, and a menu."""
     article = [f"word{i}" for i in range(900)]
