@@ -35,15 +35,15 @@ class WordEncoder:
     """Token ids of texts under a tokenizer that encodes each word by itself.
 
     For tokenizers that drop white space, a text's ids are its words' ids in
-    order.  Ids of words seen before are kept as little-endian bytes, for
-    ``max_words`` words at most; then the memory starts anew.
+    order.  Ids of words and their halves seen before are kept as little-endian
+    bytes, ``max_words`` in all (some 120 MB); then the memory starts anew.
 
     Most new words are letters followed by marks.  If the tokenizer lower-cases
     and parts these, as tried on a few words, both halves go straight to its
     merges: that takes a third of the time, and halves recur more than words.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000) -> None:
+    def __init__(self, path: str, max_words: int = 800_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -73,7 +73,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, four bytes each."""
-        if len(self.known) > self.max_words:
+        if len(self.known) + len(self.halves) > self.max_words:
             self.known, self.halves = KnownWords(self), {"": b""}
         return [b"".join(map(self.known.__getitem__, split_words(text))) for text in texts]
 
