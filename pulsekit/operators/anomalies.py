@@ -130,3 +130,27 @@ def anomaly_rate_by_hour(gold: DataFrame) -> DataFrame:
         F.count(F.when(flagged, F.lit(1))).alias("anomalies"),
     )
     return counts.withColumn("anomaly_share", F.col("anomalies") / F.col("windows"))
+
+
+def anomaly_incidents(flagged: DataFrame) -> DataFrame:
+    """Flagged windows of one device that follow each other without a gap, as one incident.
+
+    A window belongs to the incident of the one before if it starts exactly
+    when that one ends.  Returns each incident's bounds, its windows and
+    readings, and its highest temperature and z-score.
+    """
+    in_order = Window.partitionBy("device_id").orderBy("window_start")
+    begins = ~F.lag("window_end").over(in_order).eqNullSafe(F.col("window_start"))
+    numbered = flagged.withColumn("_begins", begins).withColumn("_incident", F.count_if("_begins").over(in_order))
+    return (
+        numbered.groupBy("device_id", "_incident")
+        .agg(
+            F.min("window_start").alias("started_at"),
+            F.max("window_end").alias("ended_at"),
+            F.count(F.lit(1)).alias("windows"),
+            F.sum("event_count").alias("readings"),
+            F.max("max_temperature").alias("peak_temperature"),
+            F.max("temperature_z_score").alias("peak_z_score"),
+        )
+        .drop("_incident")
+    )

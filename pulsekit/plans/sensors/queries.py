@@ -181,6 +181,11 @@ def device_rows_delete(spark: SparkSession, data_dir: str, device_id: str = TEST
     return spark.table(name)
 
 
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting faults: successive flagged windows of one device as one entry."""
+    return anomalies.anomaly_incidents(anomalous_windows(spark, data_dir))
+
+
 def typed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed window rows as the manual table holds them, without writing it."""
     return as_window_rows(tables.read_table(spark, data_dir, tables.MANUAL_WINDOWS))

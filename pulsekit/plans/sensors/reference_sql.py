@@ -186,6 +186,17 @@ DEVICE_STATS = SENSOR_LAYERS + f"SELECT {GOLD_COLUMNS} FROM gold"
 
 ANOMALOUS_WINDOWS = SENSOR_LAYERS + f"SELECT {GOLD_COLUMNS} FROM gold WHERE is_anomaly"
 
+ANOMALY_INCIDENTS = SENSOR_LAYERS + """, begun AS (
+    SELECT *, window_start IS DISTINCT FROM lag(window_end) OVER (PARTITION BY device_id ORDER BY window_start) AS begins
+    FROM gold WHERE is_anomaly
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY device_id ORDER BY window_start) AS incident FROM begun
+)
+SELECT device_id, min(window_start) AS started_at, max(window_end) AS ended_at, count(*) AS windows,
+       sum(event_count)::BIGINT AS readings, max(max_temperature) AS peak_temperature, max(temperature_z_score) AS peak_z_score
+FROM numbered GROUP BY device_id, incident
+"""
+
 ANOMALY_LOG = SENSOR_LAYERS + f"""
 SELECT {GOLD_COLUMNS}, TIMESTAMP '2026-02-09 00:00:00' AS logged_at FROM gold WHERE is_anomaly
 """
@@ -292,6 +303,7 @@ BY_QUERY = {
     "flag_anomalies": WINDOW_FLAGS,
     "device_stats": DEVICE_STATS,
     "anomalous_windows": ANOMALOUS_WINDOWS,
+    "anomaly_incidents": ANOMALY_INCIDENTS,
     "anomaly_log": ANOMALY_LOG,
     "anomaly_timeline": ANOMALY_TIMELINE,
     "z_score_histogram": Z_SCORE_HISTOGRAM,

@@ -283,3 +283,12 @@ def test_alert_window_text_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert "*Window:* 2026-02-03 23:55:00 → 2026-02-04 00:00:00" in text.split("\n")
+
+
+def test_incidents_join_touching_windows(spark):
+    """Made-up windows: a fault across midnight, a gap, and another device at the same time."""
+    at = lambda minute: dt.datetime(2026, 2, 3, 23, 50) + dt.timedelta(minutes=minute)
+    rows = [("a", at(m), at(m + 5), 2, float(m), 3.0 + m) for m in (0, 5, 10, 20)] + [("b", at(5), at(10), 1, 9.0, 4.0)]
+    schema = "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, event_count BIGINT, max_temperature DOUBLE, temperature_z_score DOUBLE"
+    found = anomalies.anomaly_incidents(spark.createDataFrame(rows, schema)).select("device_id", "windows", "readings", "peak_temperature", "peak_z_score")
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 2, 20.0, 23.0), ("a", 3, 6, 10.0, 13.0), ("b", 1, 1, 9.0, 4.0)]
