@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 # The seven reading fields a device sends, in bronze column order.
 READING_SCHEMA = StructType(
@@ -19,6 +29,8 @@ READING_SCHEMA = StructType(
     ]
 )
 SENSOR_COLUMNS = ["temperature", "humidity", "air_quality", "light", "loudness"]
+# Any JSON object: its fields by name, each value knowing its own type.
+FIELD_MAP = MapType(StringType(), VariantType())
 
 
 def _sent(text: Column, field: str, kind: str) -> Column:
@@ -39,6 +51,16 @@ def strict_sensor(value: Column, text: Column, field: str) -> Column:
     return F.when(infinite | quoted, F.lit(None).cast("double")).otherwise(value)
 
 
+def number_as_written(value: Column, text: Column, name: str) -> Column:
+    """The digits that the payload holds for a number, as readers re-print them.
+
+    ``name`` is the pattern of the field's name.
+    """
+    written = F.regexp_extract_all(text, F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
+
+
 def strict_device_id(value: Column, text: Column) -> Column:
     """Device id as sent: a string, or the literal text of a number.
 
@@ -51,11 +73,9 @@ def strict_device_id(value: Column, text: Column) -> Column:
     numeric = first.between("0", "9") | ((first == "-") & F.substring(value, 2, 1).between("0", "9"))
     unclear = numeric | value.isin("true", "false", '"NaN"') | (first == "{") | (first == "[")
     kind = F.schema_of_variant(_sent(text, "device_id", "variant"))
-    written = F.regexp_extract_all(text, F.lit('"device_id"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'))
-    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
     return (
         F.when(~unclear | (kind == "STRING"), value)
-        .when(numeric & kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.coalesce(F.try_element_at(same, F.lit(-1)), value))
+        .when(numeric & kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), number_as_written(value, text, "device_id"))
     )
 
 
@@ -79,16 +99,30 @@ def payload_struct(payload: Column) -> Column:
     * ``device_id`` keeps a string as written after unescaping, and the text
       of a number (``7`` gives ``"7"``).
     """
-    text = payload.cast("string")
+    return _only_value(payload.cast("string"), READING_SCHEMA, "{")
+
+
+def payload_fields(payload: Column) -> Column:
+    """All top-level fields of a payload that is one JSON object, as :data:`FIELD_MAP`."""
+    return _only_value(payload.cast("string"), FIELD_MAP, "{")
+
+
+def wrapped_payload_fields(payload: Column) -> Column:
+    """The same for a payload that is an array of exactly one object."""
+    return _only_element(_only_value(payload.cast("string"), ArrayType(FIELD_MAP), "["), F.lit(True))
+
+
+def _only_value(text: Column, schema: DataType, opening: str) -> Column:
+    """The JSON value that is the whole text and starts with ``opening``; else null."""
     strict = {"allowSingleQuotes": "false"}
     # Between brackets, text after the object or a second object breaks the array
     # or adds an element.  A bracket that closes the array early would hide what
     # follows it; in the few payloads with one, a field set after the object must
     # be within reach.  That check knows only plain numbers.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(READING_SCHEMA), strict)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), strict)
     numbers = F.replace(F.replace(text, F.lit("NaN"), F.lit("0")), F.lit("Infinity"), F.lit("0"))
     after = F.get_json_object(F.concat(F.lit('{"reading":'), numbers, F.lit(',"after":1}')), "$.after")
     return F.when(
-        F.ltrim(text, F.lit(" \t\r\n")).startswith("{"),
+        F.ltrim(text, F.lit(" \t\r\n")).startswith(opening),
         _only_element(listed, ~text.contains("]") | after.isNotNull()),
     )

@@ -136,22 +136,22 @@ def dedupe_choices(df: DataFrame, entity: Entity) -> DataFrame:
     """Every row of a repeated key, with ``kept`` true on the row cleaning keeps.
 
     Expects rows already past :func:`drop_null_keys` and :func:`fill_defaults`.
-    Exact copies of the kept row show ``kept`` false after the first.  Per-key
-    winners come from a partial aggregation and are joined back with hot keys
-    salted, so a hot key is never gathered into one task.
+    Exact copies of the kept row show ``kept`` false after the first.  Copies
+    are counted first, and per-key winners come from a partial aggregation and
+    are joined back with hot keys salted, so a hot key is never gathered into
+    one task.
     """
     cols = df.columns
-    tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
+    ranked = F.struct(*entity.order, *[c for c in cols if c not in entity.order])
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     winners = (
-        tagged.groupBy(F.col(entity.key).alias("_wkey"))
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.min(F.struct(*[F.col(c) for c in entity.order], F.col("_row_id"))).alias(
-                "_first"
-            ),
-        )
+        counted.groupBy(F.col(entity.key).alias("_wkey"))
+        .agg(F.sum("_copies").alias("_rows"), F.min(ranked).alias("_first"))
         .where(F.col("_rows") > 1)
-        .select(F.col("_wkey").alias(entity.key), F.col("_first._row_id").alias("_kept_id"))
+        .select(F.col("_wkey").alias(entity.key), "_first")
     )
-    joined = attach(tagged, winners, entity.key)
-    return joined.select(*cols, (F.col("_row_id") == F.col("_kept_id")).alias("kept"))
+    rows = attach(counted, winners, entity.key).withColumn("_wins", ranked.eqNullSafe(F.col("_first")))
+    # Copies come back in blocks, so that no row holds a list as long as their number.
+    blocks = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_copies"), F.lit(10_000))))
+    nth = F.explode(F.sequence("_from", F.least(F.col("_from") + 9_999, F.col("_copies"))))
+    return blocks.withColumn("_nth", nth).select(*cols, (F.col("_wins") & (F.col("_nth") == 1)).alias("kept"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.config import new_run_folder
-from pulsekit.operators import alerts, anomalies, device_history, readings, windows
+from pulsekit.operators import alerts, anomalies, device_history, payload_audit, readings, windows
 from pulsekit.sources import tables
 from pulsekit.sources.catalog import create_database
 from pulsekit.sources.manual_windows import (
@@ -78,6 +78,18 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def reading_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of rejected readings that could be repaired and return it."""
+    name = f"{_run_database(spark, 'reading_repair')}.repaired_readings"
+    payload_audit.repaired_readings(_records(spark, data_dir)).write.format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and types devices send, and how often bronze loses them."""
+    return payload_audit.payload_field_profile(_records(spark, data_dir))
+
+
 def redelivered_record_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.redelivered_record_dedupe(_records(spark, data_dir))
 

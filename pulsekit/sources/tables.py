@@ -47,13 +47,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# Inputs of more splits than this (a few GB) are never spread: shuffling them costs more than idle cores.
+FEW_SPLITS = 16
+
+
 def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Use every core on an input that arrives in fewer splits than cores.
 
     A scan yields one task per file split; a small table stored as one large
-    row group would otherwise be decoded by a single task.  Inputs that are
-    already split at least as finely as the session's parallelism (any large
-    table) are returned unchanged, so no shuffle is added at scale.  With
+    row group would otherwise be decoded by a single task.  Inputs that have
+    a split for every core, or :data:`FEW_SPLITS` and more, are returned
+    unchanged, so no shuffle is added at scale, however many cores there are.  With
     ``keys`` (a unique or near-unique key) rows are hash-spread on them,
     which needs no sort to be repeatable and already groups copies of a row.
     """
@@ -62,7 +66,7 @@ def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
         return df
-    if splits >= cores:
+    if splits >= min(cores, FEW_SPLITS):
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
