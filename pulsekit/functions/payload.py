@@ -33,22 +33,21 @@ SENSOR_COLUMNS = ["temperature", "humidity", "air_quality", "light", "loudness"]
 FIELD_MAP = MapType(StringType(), VariantType())
 
 
-def _sent(text: Column, field: str, kind: str) -> Column:
-    """The top-level ``field`` of the payload, read anew as another type."""
-    return F.from_json(text, f"{field} {kind}")[field]
+# How they are parsed: a variant tells numbers, strings and other types apart.
+SENT_SCHEMA = StructType(
+    [StructField(f.name, f.dataType if f.name == "event_time" else VariantType()) for f in READING_SCHEMA]
+)
 
 
-def strict_sensor(value: Column, text: Column, field: str) -> Column:
-    """Null for an infinite sensor, and for a NaN that the payload sent as a string.
+def is_number(value: Column) -> Column:
+    """Whether a variant holds a JSON number or a bare ``NaN`` or infinity."""
+    return F.left(F.schema_of_variant(value), F.lit(3)).isin("BIG", "DEC", "DOU", "FLO")
 
-    Sensors must be JSON numbers or bare ``NaN``.  Spark's reader also takes
-    the string ``"NaN"`` and several spellings of infinity.  Read as text, a
-    bare NaN keeps quotes and a quoted one loses them.  Only rows already
-    holding NaN are read again.
-    """
-    infinite = F.abs(value) == F.lit(float("inf"))
-    quoted = F.isnan(value) & (_sent(text, field, "string") == "NaN")
-    return F.when(infinite | quoted, F.lit(None).cast("double")).otherwise(value)
+
+def strict_sensor(value: Column) -> Column:
+    """A sensor's variant as double: JSON numbers and bare ``NaN`` only, no infinity."""
+    number = F.try_variant_get(value, "$", "double")
+    return F.when(is_number(value) & (F.abs(number) != float("inf")), number)
 
 
 def number_as_written(value: Column, text: Column, name: str) -> Column:
@@ -61,22 +60,15 @@ def number_as_written(value: Column, text: Column, name: str) -> Column:
     return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
 
 
-def strict_device_id(value: Column, text: Column) -> Column:
-    """Device id as sent: a string, or the literal text of a number.
+def strict_device_id(value: Column, text: Column, name: str = "device_id") -> Column:
+    """A device id's variant as sent: a string, or the literal text of a number.
 
-    Spark's reader returns a boolean, object or array as its JSON text and
-    re-prints numbers (``7.50`` as ``7.5``); only strings and numbers are
-    ids, and a number keeps the digits the device wrote.  Only values that
-    look like those cases are read again, as a variant that knows its type.
+    Readers re-print numbers (``7.50`` as ``7.5``); a number keeps the digits
+    that the device wrote.  Other types are no ids.
     """
-    first = F.substring(value, 1, 1)
-    numeric = first.between("0", "9") | ((first == "-") & F.substring(value, 2, 1).between("0", "9"))
-    unclear = numeric | value.isin("true", "false", '"NaN"') | (first == "{") | (first == "[")
-    kind = F.schema_of_variant(_sent(text, "device_id", "variant"))
-    return (
-        F.when(~unclear | (kind == "STRING"), value)
-        .when(numeric & kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), number_as_written(value, text, "device_id"))
-    )
+    sent = F.try_variant_get(value, "$", "string")
+    digits = F.when(is_number(value) & sent.rlike("^-?[0-9]"), number_as_written(sent, text, name))
+    return F.when(F.schema_of_variant(value) == "STRING", sent).otherwise(digits)
 
 
 def _only_element(rows: Column, accepted: Column) -> Column:
@@ -86,7 +78,7 @@ def _only_element(rows: Column, accepted: Column) -> Column:
 
 
 def payload_struct(payload: Column) -> Column:
-    """Parse a binary or text payload into a struct of the reading fields.
+    """Parse a binary or text payload into a struct of the fields in ``SENT_SCHEMA``.
 
     Runs in the JVM with Spark's JSON reader in permissive mode:
 
@@ -94,12 +86,11 @@ def payload_struct(payload: Column) -> Column:
       scalar, ``null``, empty or blank text, or text after the object) gives
       no struct;
     * fields match by exact, case-sensitive name; others are ignored;
-    * a field of the wrong JSON type is null on its own, the rest stay:
-      ``event_time`` needs an integer, sensors need a number or ``NaN``;
-    * ``device_id`` keeps a string as written after unescaping, and the text
-      of a number (``7`` gives ``"7"``).
+    * an ``event_time`` that is no integer is null on its own, the rest stay;
+    * sensors and ``device_id`` keep their type, for :func:`strict_sensor` and
+      :func:`strict_device_id` to judge.
     """
-    return _only_value(payload.cast("string"), READING_SCHEMA, "{")
+    return _only_value(payload.cast("string"), SENT_SCHEMA, "{")
 
 
 def payload_fields(payload: Column) -> Column:

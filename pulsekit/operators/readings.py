@@ -58,7 +58,7 @@ def decode_json_events(records: DataFrame, payload: str = "data", keep: tuple[st
     return records.select(*keep, raw, parsed).select(
         *keep,
         "event_time",
-        *[strict_sensor(F.col(c), text, c).alias(c) for c in SENSOR_COLUMNS],
+        *[strict_sensor(F.col(c)).alias(c) for c in SENSOR_COLUMNS],
         strict_device_id(F.col("device_id"), text).alias("device_id"),
     )
 
