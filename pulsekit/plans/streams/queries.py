@@ -160,32 +160,19 @@ def temperature_humidity_points(spark: SparkSession, data_dir: str) -> DataFrame
     return anomalies.temperature_humidity_points(gold_with_manual_rows(spark, data_dir))
 
 
-def _sender(streams: SensorStreams):
-    """The webhook named by the environment, else an outbox folder in the run.
-
-    The outbox is written with plain file I/O by the executors, so it is for
-    local sessions only; a cluster needs the webhook address.
-    """
+def _sender():
+    """The webhook named by the environment, else the outbox column of the delivery rows."""
     if os.environ.get(alerts.WEBHOOK_URL_ENV):
         return alerts.WebhookSender.from_env()
-    if not streams.spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {alerts.WEBHOOK_URL_ENV} to the webhook address")
-    folder = f"{streams.root}/outbox"
-    if folder.startswith("file:"):
-        folder = folder.removeprefix("file:")
-    if "://" in folder or not folder.startswith("/"):
-        raise RuntimeError(
-            f"set {alerts.WEBHOOK_URL_ENV}: the shared folder {streams.root} is not a mounted file system"
-        )
-    return alerts.OutboxSender(folder)
+    return alerts.OutboxColumn()
 
 
 def webhook_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One delivery row per alert sent for flagged gold and typed windows."""
     streams = _medallion(spark, data_dir, "webhook_alerts_stream")
     streams.manual_windows(data_dir)
-    jobs.finish(streams.alerts(_sender(streams)))
-    return streams.read("alert_deliveries").select("device_id", "window_start", "text", "alert_time")
+    jobs.finish(streams.alerts(_sender()))
+    return streams.read("alert_deliveries").select(*alerts.DELIVERY_COLUMNS)
 
 
 def webhook_alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +181,8 @@ def webhook_alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = anomalies.anomalous_windows(batch.typed_windows(spark, data_dir))
     flagged = batch.anomalous_windows(spark, data_dir).unionByName(typed)
     out = f"{streams.root}/deliveries"
-    alerts.deliver(alerts.alert_messages(flagged), _sender(streams)).write.parquet(out)
-    return spark.read.parquet(out)
+    alerts.deliver(alerts.alert_messages(flagged), _sender()).write.parquet(out)
+    return spark.read.parquet(out).select(*alerts.DELIVERY_COLUMNS)
 
 
 def manual_alert_session(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +196,7 @@ def manual_alert_session(spark: SparkSession, data_dir: str) -> DataFrame:
     manual = streams.empty_tables()
     typed = tables.read_table(spark, data_dir, tables.MANUAL_WINDOWS)
     of_test = F.coalesce(F.col("device_id").startswith("test-device-"), F.lit(False))
-    sender = _sender(streams)
+    sender = _sender()
     running = streams.alerts(sender, trigger=None)
     try:
         append_rows(spark, manual, typed.where(of_test))
@@ -243,7 +230,7 @@ def stream_trigger(spark: SparkSession, data_dir: str, timeout_s: float | None =
         "silver": (streams.silver(trigger=None), "default"),
         "gold": (streams.gold(trigger=jobs.TEN_SECONDS), "10 seconds"),
         "anomaly_log": (streams.anomaly_log(trigger=jobs.TEN_SECONDS), "10 seconds"),
-        "alerts": (streams.alerts(_sender(streams), trigger=jobs.TEN_SECONDS), "10 seconds"),
+        "alerts": (streams.alerts(_sender(), trigger=jobs.TEN_SECONDS), "10 seconds"),
     }
     try:
         started["bronze"][0].processAllAvailable()
